@@ -12,8 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickwell import schemas
 from clickwell.plans import behaviour, catalog, events, history, serving
-from clickwell.sources import raw
+from clickwell.sources import raw, versions
+from clickwell.sources.workspace import Workspace
+from clickwell.streaming import jobs, live
 
 
 # --- shared inputs -------------------------------------------------------------
@@ -271,3 +274,102 @@ def events_category_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unavailable_item_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.unavailable_item_views(_clean(spark, tables_dir), _history(spark, tables_dir))
+
+
+# --- streaming jobs ----------------------------------------------------------------
+# Each call runs the jobs until caught up in a fresh workspace under the
+# cluster's spark.checkpoint.dir and returns the table they wrote.
+
+def _workspace(spark: SparkSession) -> Workspace:
+    return Workspace.under_checkpoint_dir(spark)
+
+
+def _records(tables_dir: str) -> str:
+    return raw.table_path(tables_dir, "event_records")
+
+
+def _speed(spark: SparkSession, tables_dir: str) -> Workspace:
+    ws = _workspace(spark)
+    jobs.ingest_events(spark, _records(tables_dir), ws)
+    jobs.clean_events(spark, ws)
+    return ws
+
+
+def ingest_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _workspace(spark)
+    jobs.ingest_events(spark, _records(tables_dir), ws)
+    return jobs.read_table(spark, ws.bronze_events, schemas.BRONZE_EVENT_SCHEMA)
+
+
+def clean_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _speed(spark, tables_dir)
+    return jobs.read_table(spark, ws.silver_events, schemas.CLEAN_EVENT_SCHEMA)
+
+
+def item_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _speed(spark, tables_dir)
+    jobs.item_performance(spark, ws)
+    return jobs.read_table(spark, ws.gold_item_performance, schemas.ITEM_PERFORMANCE_SCHEMA)
+
+
+def run_event_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _workspace(spark)
+    jobs.run_event_streams(spark, _records(tables_dir), ws)
+    return jobs.read_table(spark, ws.gold_item_performance, schemas.ITEM_PERFORMANCE_SCHEMA)
+
+
+def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _speed(spark, tables_dir)
+    jobs.user_activity(spark, ws)
+    return jobs.activity_table(spark, ws)
+
+
+def backfill_clean_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _workspace(spark)
+    jobs.ingest_events(spark, _records(tables_dir), ws)
+    return jobs.backfill_clean_events(spark, ws)
+
+
+def sliding_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _speed(spark, tables_dir)
+    live.run_sliding_traffic(spark, ws)
+    return jobs.read_table(spark, live.live_table(ws, "sliding_traffic"), schemas.SLIDING_TRAFFIC_SCHEMA)
+
+
+def rate_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _speed(spark, tables_dir)
+    live.run_rate_alerts(spark, ws)
+    return jobs.read_table(spark, live.live_table(ws, "rate_alerts"), schemas.RATE_ALERT_SCHEMA)
+
+
+def stream_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _speed(spark, tables_dir)
+    live.run_stream_sessions(spark, ws)
+    return jobs.read_table(spark, live.live_table(ws, "stream_sessions"), schemas.STREAM_SESSION_SCHEMA)
+
+
+def running_event_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _speed(spark, tables_dir)
+    live.run_running_totals(spark, ws)
+    return versions.read_current(spark, live.live_table(ws, "running_event_totals"))
+
+
+def stream_enriched_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _speed(spark, tables_dir)
+    products = product_dimension(spark, tables_dir)
+    live.run_enriched_events(spark, ws, products)
+    return jobs.read_table(spark, live.live_table(ws, "enriched_events"), schemas.ENRICHED_EVENT_SCHEMA)
+
+
+def cart_to_purchase_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _speed(spark, tables_dir)
+    live.run_cart_to_purchase(spark, ws)
+    pairs = jobs.read_table(spark, live.live_table(ws, "cart_purchase_pairs"), schemas.CART_PAIR_SCHEMA)
+    return live.first_purchase_per_cart(pairs)
+
+
+def realtime_top_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _speed(spark, tables_dir)
+    jobs.item_performance(spark, ws)
+    live.run_realtime_top_items(spark, ws)
+    return jobs.read_batches(spark, live.live_table(ws, "realtime_top_items"), schemas.TOP_ITEMS_SCHEMA)
