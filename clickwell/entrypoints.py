@@ -129,6 +129,18 @@ def product_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.product_leaderboard(_clean(spark, tables_dir), products, cats)
 
 
+def report_funnel_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return serving.report_funnel_items(serving.sales_funnel(_clean(spark, tables_dir)))
+
+
+def report_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return serving.report_leaderboard(product_leaderboard(spark, tables_dir))
+
+
+def report_activity_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return serving.report_activity_totals(serving.user_activity(_clean(spark, tables_dir)))
+
+
 def funnel_dropoff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.funnel_dropoff(serving.sales_funnel(_clean(spark, tables_dir)))
 

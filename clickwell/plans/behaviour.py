@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwell.functions.funnel import percent_half_up
+from clickwell.plans import sql_common
 from clickwell.operators.graph import stationary_rank
 from clickwell.operators.ordered import with_previous, with_row_number, with_running_max
 from clickwell.settings import SESSION_GAP_SECONDS
@@ -306,3 +307,175 @@ def undescribed_items(clean: DataFrame, current: DataFrame) -> DataFrame:
         F.min("event_time").alias("first_seen"),
         F.max("event_time").alias("last_seen"))
     return g.join(current.select("itemid").distinct(), "itemid", "left_anti")
+
+
+# --- reference SQL (DuckDB) over the raw tables ------------------------------------
+
+_CLEAN = sql_common.CLEAN_EVENTS_SQL
+_TIMED = f"(SELECT * FROM ({_CLEAN}) WHERE event_time IS NOT NULL)"
+
+VISITOR_SUMMARY_SQL = f"""
+SELECT visitorid, count(*) AS events, count(*) FILTER (WHERE event = 'view') AS views,
+       count(*) FILTER (WHERE event = 'addtocart') AS carts, count(*) FILTER (WHERE event = 'transaction') AS purchases,
+       count(DISTINCT itemid) AS items, count(DISTINCT transactionid) FILTER (WHERE event = 'transaction') AS transactions,
+       min(event_time) AS first_seen, max(event_time) AS last_seen,
+       count(DISTINCT CAST(event_time AS DATE)) AS active_days
+FROM ({_CLEAN}) GROUP BY visitorid
+"""
+
+ABANDONED_CARTS_SQL = f"""
+WITH c AS {_TIMED}, t AS (SELECT max(event_time) AS top FROM c),
+carts AS (SELECT visitorid, itemid, max(event_time) AS last_cart_time, count(*) AS carts
+          FROM c WHERE event = 'addtocart' GROUP BY ALL)
+SELECT visitorid, itemid, last_cart_time, carts FROM carts, t
+WHERE last_cart_time <= top - INTERVAL 24 HOUR
+  AND NOT EXISTS (SELECT 1 FROM c p WHERE p.event = 'transaction' AND p.visitorid = carts.visitorid
+                  AND p.itemid = carts.itemid AND p.event_time >= carts.last_cart_time)
+"""
+
+TIME_TO_PURCHASE_SQL = f"""
+WITH c AS {_TIMED}
+SELECT *, (epoch_us(purchase_time) - epoch_us(first_view_time)) / 1e6 AS seconds_to_purchase FROM (
+  SELECT p.visitorid, p.itemid, p.transactionid, p.event_time AS purchase_time,
+         (SELECT min(v.event_time) FROM c v WHERE v.event = 'view' AND v.visitorid = p.visitorid
+            AND v.itemid = p.itemid AND v.event_time <= p.event_time) AS first_view_time
+  FROM c p WHERE p.event = 'transaction')
+"""
+
+_SESSIONS = f"""
+SELECT *, max(CASE WHEN prev IS NULL OR epoch_us(event_time) - epoch_us(prev) > 1800000000 THEN event_time END)
+            OVER (PARTITION BY visitorid ORDER BY event_time RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+            AS session_start
+FROM (SELECT *, lag(event_time) OVER (PARTITION BY visitorid ORDER BY event_time) AS prev FROM {_TIMED})
+"""
+
+VISITOR_SESSIONS_SQL = f"""
+SELECT visitorid, session_start, max(event_time) AS session_end, count(*) AS events,
+       count(*) FILTER (WHERE event = 'view') AS views, count(*) FILTER (WHERE event = 'addtocart') AS carts,
+       count(*) FILTER (WHERE event = 'transaction') AS purchases, count(DISTINCT itemid) AS items
+FROM ({_SESSIONS}) GROUP BY visitorid, session_start
+"""
+
+
+def _stages_sql(rows: str, unit: str) -> str:
+    """Per unit: reached view; cart at or after the first view; purchase at
+    or after the first such cart."""
+    return f"""
+SELECT {unit}, fv IS NOT NULL AS s1, fc IS NOT NULL AS s2, coalesce(lt >= fc, false) AS s3
+FROM (SELECT {unit}, fv,
+             min(event_time) FILTER (WHERE event = 'addtocart' AND event_time >= fv) AS fc,
+             max(event_time) FILTER (WHERE event = 'transaction') AS lt
+      FROM ({rows}) r
+      JOIN (SELECT {unit}, min(event_time) FILTER (WHERE event = 'view') AS fv FROM ({rows}) GROUP BY ALL) f
+      USING ({unit})
+      GROUP BY ALL)
+"""
+
+
+SESSION_FUNNEL_SQL = f"""
+WITH u AS ({_stages_sql(_SESSIONS, "visitorid, session_start")}),
+t AS (SELECT count(*) AS total, count(*) FILTER (WHERE s1) AS c1, count(*) FILTER (WHERE s2) AS c2,
+             count(*) FILTER (WHERE s3) AS c3 FROM u)
+SELECT funnel_stage, stage_label, sessions, CASE WHEN total > 0 THEN CAST(sessions AS DOUBLE) / total END
+         AS share_of_sessions,
+       CASE WHEN funnel_stage = 1 THEN CASE WHEN sessions > 0 THEN 1.0 END
+            WHEN prev > 0 THEN CAST(sessions AS DOUBLE) / prev END AS step_rate
+FROM (SELECT 1 AS funnel_stage, 'view' AS stage_label, c1 AS sessions, NULL AS prev, total FROM t
+      UNION ALL SELECT 2, 'addtocart', c2, c1, total FROM t
+      UNION ALL SELECT 3, 'transaction', c3, c2, total FROM t)
+"""
+
+VISITOR_FUNNEL_SQL = f"""
+WITH u AS ({_stages_sql(_TIMED, "visitorid")}),
+t AS (SELECT count(*) FILTER (WHERE s1) AS c1, count(*) FILTER (WHERE s2) AS c2,
+             count(*) FILTER (WHERE s3) AS c3 FROM u)
+SELECT funnel_stage, stage_label, visitors, {sql_common.percent_sql("visitors", "c1")} AS rate_from_view
+FROM (SELECT 1 AS funnel_stage, 'view' AS stage_label, c1 AS visitors, c1 FROM t
+      UNION ALL SELECT 2, 'addtocart', c2, c1 FROM t UNION ALL SELECT 3, 'transaction', c3, c1 FROM t)
+"""
+
+REPEAT_BUYERS_SQL = f"""
+SELECT *, (epoch_us(last_purchase) - epoch_us(first_purchase)) / 1e6 / 86400.0 AS days_between FROM (
+  SELECT visitorid, count(DISTINCT transactionid) AS transactions, count(DISTINCT itemid) AS items,
+         min(event_time) AS first_purchase, max(event_time) AS last_purchase
+  FROM {_TIMED} WHERE event = 'transaction' AND transactionid IS NOT NULL GROUP BY visitorid)
+WHERE transactions >= 2
+"""
+
+TRANSACTION_BASKETS_SQL = f"""
+SELECT transactionid, count(DISTINCT visitorid) AS visitors, min(visitorid) AS visitorid,
+       list_sort(list_distinct(list(itemid))) AS items, count(DISTINCT itemid) AS item_count,
+       min(event_time) AS first_time, max(event_time) AS last_time
+FROM ({_CLEAN}) WHERE event = 'transaction' AND transactionid IS NOT NULL GROUP BY transactionid
+"""
+
+BASKET_PAIRS_SQL = f"""
+WITH l AS (SELECT DISTINCT transactionid, itemid FROM ({_CLEAN})
+           WHERE event = 'transaction' AND transactionid IS NOT NULL),
+m AS (SELECT count(*) AS multi FROM (SELECT transactionid FROM l GROUP BY 1 HAVING count(*) >= 2)),
+per AS (SELECT itemid, count(*) AS n FROM l GROUP BY itemid),
+p AS (SELECT a.itemid AS item_a, b.itemid AS item_b, count(*) AS baskets
+      FROM l a JOIN l b ON a.transactionid = b.transactionid AND a.itemid < b.itemid GROUP BY ALL)
+SELECT item_a, item_b, baskets, CAST(baskets AS DOUBLE) / multi AS support,
+       CAST(baskets AS DOUBLE) / pa.n AS confidence_a_to_b, CAST(baskets AS DOUBLE) / pb.n AS confidence_b_to_a
+FROM p, m, per pa, per pb WHERE pa.itemid = p.item_a AND pb.itemid = p.item_b
+"""
+
+VIEW_TRANSITIONS_SQL = f"""
+SELECT prev_item AS from_item, itemid AS to_item, count(*) AS transitions, count(DISTINCT visitorid) AS visitors
+FROM (SELECT *, lag(itemid) OVER w AS prev_item, lag(event_time) OVER w AS prev_time
+      FROM {_TIMED} WHERE event = 'view' WINDOW w AS (PARTITION BY visitorid ORDER BY event_time, itemid))
+WHERE prev_item IS NOT NULL AND prev_item <> itemid AND epoch_us(event_time) - epoch_us(prev_time) <= 1800000000
+GROUP BY ALL
+"""
+
+SIMILAR_ITEMS_SQL = f"""
+WITH t AS ({VIEW_TRANSITIONS_SQL}),
+co AS (SELECT a, b, CAST(sum(n) AS BIGINT) AS co FROM (
+         SELECT from_item AS a, to_item AS b, transitions AS n FROM t
+         UNION ALL SELECT to_item, from_item, transitions FROM t) GROUP BY a, b),
+deg AS (SELECT a, sum(co) AS d FROM co GROUP BY a)
+SELECT itemid, rank, neighbor, co, similarity FROM (
+  SELECT co.a AS itemid, co.b AS neighbor, co.co, co.co / sqrt(da.d * db.d) AS similarity,
+         CAST(row_number() OVER (PARTITION BY co.a ORDER BY co.co / sqrt(da.d * db.d) DESC, co.co DESC, co.b)
+              AS INTEGER) AS rank
+  FROM co JOIN deg da ON co.a = da.a JOIN deg db ON co.b = db.a)
+WHERE rank <= 10
+"""
+
+DAILY_VISITORS_SQL = f"""
+WITH d AS (SELECT visitorid, CAST(event_time AS DATE) AS event_date, bool_or(event = 'transaction') AS bought
+           FROM {_TIMED} GROUP BY ALL),
+f AS (SELECT visitorid, min(event_date) AS first_day FROM d GROUP BY visitorid)
+SELECT event_date, count(*) AS active, count(*) FILTER (WHERE event_date = first_day) AS new,
+       count(*) - count(*) FILTER (WHERE event_date = first_day) AS returning,
+       count(*) FILTER (WHERE bought) AS buyers
+FROM d JOIN f USING (visitorid) GROUP BY event_date
+"""
+
+CRAWLER_VISITORS_SQL = f"""
+WITH per AS (SELECT visitorid, count(*) AS events, count(*) FILTER (WHERE event = 'view') AS views,
+                    count(DISTINCT itemid) AS items FROM ({_CLEAN}) GROUP BY visitorid),
+med AS (SELECT events AS m FROM (SELECT events, row_number() OVER (ORDER BY events) AS rk,
+                                        count(*) OVER () AS n FROM per) WHERE rk = (n + 1) // 2),
+tot AS (SELECT count(*) AS total FROM ({_CLEAN}))
+SELECT visitorid, events, CAST(views AS DOUBLE) / events AS view_share, items,
+       CAST(events AS DOUBLE) / total AS share_of_all
+FROM per, med, tot WHERE events >= 100 * m AND CAST(views AS DOUBLE) / events >= 0.95
+"""
+
+NEW_ITEMS_DAILY_SQL = f"""
+WITH d AS (SELECT itemid, CAST(event_time AS DATE) AS event_date, count(*) AS n FROM {_TIMED} GROUP BY ALL),
+f AS (SELECT itemid, min(event_date) AS event_date FROM d GROUP BY itemid),
+described AS (SELECT DISTINCT itemid FROM ({sql_common.CURRENT_PROPERTIES_SQL}))
+SELECT f.event_date, count(*) AS new_items, CAST(sum(d.n) AS BIGINT) AS first_day_events,
+       count(*) FILTER (WHERE f.itemid IN (SELECT itemid FROM described)) AS described_items
+FROM f JOIN d USING (itemid, event_date) GROUP BY f.event_date
+"""
+
+UNDESCRIBED_ITEMS_SQL = f"""
+SELECT itemid, count(*) AS events, count(DISTINCT visitorid) AS visitors, min(event_time) AS first_seen,
+       max(event_time) AS last_seen
+FROM ({_CLEAN}) WHERE itemid NOT IN (SELECT DISTINCT itemid FROM ({sql_common.CURRENT_PROPERTIES_SQL}))
+GROUP BY itemid
+"""

@@ -15,6 +15,7 @@ from clickwell.functions.parsing import epoch_ms_to_timestamp, strict_int
 from clickwell.operators.dedup import dedup_by_key, latest_per_key
 from clickwell.operators.graph import ancestor_pairs
 from clickwell.operators.quality import expect_all, passes_all, rule_failures
+from clickwell.plans import sql_common
 from clickwell.settings import CATEGORY_RULES, PROPERTY_RULES
 
 PROPERTY_COLUMNS = ["timestamp", "itemid", "property", "value"]
@@ -180,3 +181,92 @@ def catalog_file_summary(bronze_properties: DataFrame, bronze_categories: DataFr
     props = _file_summary(bronze_properties, PROPERTY_COLUMNS, PROPERTY_RULES, "property_changes", "timestamp")
     cats = _file_summary(bronze_categories, ["categoryid", "parentid"], CATEGORY_RULES, "category_edges", None)
     return props.unionByName(cats)
+
+
+# --- reference SQL (DuckDB) over the raw tables ------------------------------------
+
+CLEAN_CATEGORIES_SQL = sql_common.CLEAN_CATEGORIES_SQL
+CURRENT_PROPERTIES_SQL = sql_common.CURRENT_PROPERTIES_SQL
+PROPERTY_HISTORY_SQL = sql_common.PROPERTY_HISTORY_SQL
+CATEGORY_ANCESTRY_SQL = sql_common.CATEGORY_ANCESTRY_SQL
+
+PRODUCT_DIMENSION_SQL = f"""
+SELECT i.categoryid, i.itemid, c.parentid, c.source_file, c.ingestion_time
+FROM ({sql_common.ITEM_CATEGORIES_SQL}) i
+LEFT JOIN ({sql_common.CLEAN_CATEGORIES_SQL}) c ON i.categoryid = c.categoryid
+"""
+
+PROPERTY_RULE_COUNTS_SQL = """
+SELECT 'property_changes' AS table_name, rule, failed_rows, total_rows FROM (
+  SELECT count(*) FILTER (WHERE itemid IS NULL) AS valid_itemid,
+         count(*) FILTER (WHERE property IS NULL) AS valid_property,
+         count(*) FILTER (WHERE timestamp IS NULL) AS valid_timestamp,
+         count(*) AS total_rows FROM property_changes)
+UNPIVOT (failed_rows FOR rule IN (valid_itemid, valid_property, valid_timestamp))
+UNION ALL
+SELECT 'category_edges', 'valid_category', count(*) FILTER (WHERE categoryid IS NULL), count(*) FROM category_edges
+"""
+
+CATEGORY_VALUE_ISSUES_SQL = f"""
+SELECT itemid, raw_value,
+       CASE WHEN categoryid IS NULL THEN 'unparsable' ELSE 'unknown_category' END AS issue
+FROM ({sql_common.ITEM_CATEGORIES_SQL}) i
+WHERE categoryid IS NULL
+   OR NOT EXISTS (SELECT 1 FROM category_edges c WHERE c.categoryid = i.categoryid)
+"""
+
+CATEGORY_DEPTH_SQL = f"""
+WITH anc AS ({sql_common.CATEGORY_ANCESTRY_SQL}),
+ids AS (SELECT DISTINCT categoryid FROM category_edges WHERE categoryid IS NOT NULL),
+tops AS (SELECT DISTINCT categoryid FROM category_edges WHERE categoryid IS NOT NULL AND parentid IS NULL),
+best AS (
+  SELECT categoryid, min(distance) AS d FROM anc WHERE ancestorid IN (SELECT categoryid FROM tops)
+  GROUP BY categoryid),
+root AS (
+  SELECT a.categoryid, b.d, min(a.ancestorid) AS r FROM anc a JOIN best b
+    ON a.categoryid = b.categoryid AND a.distance = b.d
+  WHERE a.ancestorid IN (SELECT categoryid FROM tops) GROUP BY a.categoryid, b.d)
+SELECT ids.categoryid,
+       CAST(CASE WHEN t.categoryid IS NOT NULL THEN 0 ELSE root.d END AS INTEGER) AS depth,
+       CAST(CASE WHEN t.categoryid IS NOT NULL THEN ids.categoryid ELSE root.r END AS INTEGER) AS root_id,
+       EXISTS (SELECT 1 FROM anc WHERE anc.categoryid = ids.categoryid AND anc.ancestorid = ids.categoryid)
+         AS in_loop
+FROM ids LEFT JOIN tops t ON ids.categoryid = t.categoryid LEFT JOIN root ON ids.categoryid = root.categoryid
+"""
+
+CATEGORY_SIZES_SQL = f"""
+WITH items AS (SELECT itemid, categoryid FROM ({sql_common.ITEM_CATEGORIES_SQL}) WHERE categoryid IS NOT NULL),
+anc AS ({sql_common.CATEGORY_ANCESTRY_SQL}),
+expanded AS (
+  SELECT itemid, categoryid FROM items
+  UNION
+  SELECT i.itemid, a.ancestorid FROM items i JOIN anc a ON i.categoryid = a.categoryid)
+SELECT e.categoryid,
+       CAST((SELECT count(*) FROM items i WHERE i.categoryid = e.categoryid) AS BIGINT) AS direct_items,
+       CAST(count(DISTINCT e.itemid) AS BIGINT) AS total_items
+FROM expanded e GROUP BY e.categoryid
+"""
+
+PROPERTY_CHANGE_COUNTS_SQL = """
+SELECT property, CAST(make_timestamp(timestamp * 1000) AS DATE) AS change_date,
+       count(*) AS changes, count(DISTINCT itemid) AS items, count(*) FILTER (WHERE value IS NULL) AS emptied
+FROM (SELECT DISTINCT timestamp, itemid, property, value FROM property_changes
+      WHERE itemid IS NOT NULL AND property IS NOT NULL AND timestamp IS NOT NULL)
+GROUP BY ALL
+"""
+
+CATALOG_FILE_SUMMARY_SQL = """
+SELECT 'property_changes' AS table_name, file_name, CAST(sum(n) AS BIGINT) AS lines,
+       CAST(sum(CASE WHEN itemid IS NULL OR property IS NULL OR timestamp IS NULL THEN n ELSE 0 END) AS BIGINT)
+         AS invalid,
+       CAST(sum(n - 1) AS BIGINT) AS repeated,
+       make_timestamp(min(timestamp) * 1000) AS min_time, make_timestamp(max(timestamp) * 1000) AS max_time
+FROM (SELECT file_name, timestamp, itemid, property, value, count(*) AS n FROM property_changes GROUP BY ALL)
+GROUP BY file_name
+UNION ALL
+SELECT 'category_edges', file_name, CAST(sum(n) AS BIGINT),
+       CAST(sum(CASE WHEN categoryid IS NULL THEN n ELSE 0 END) AS BIGINT), CAST(sum(n - 1) AS BIGINT),
+       CAST(NULL AS TIMESTAMP), CAST(NULL AS TIMESTAMP)
+FROM (SELECT file_name, categoryid, parentid, count(*) AS n FROM category_edges GROUP BY ALL)
+GROUP BY file_name
+"""

@@ -21,6 +21,7 @@ from clickwell.functions.parsing import (
 from clickwell.operators.dedup import dedup_by_key
 from clickwell.operators.ordered import with_running_max
 from clickwell.operators.quality import expect_all, passes
+from clickwell.plans import sql_common
 from clickwell.settings import DEDUP_DELAY, EVENT_KEY, EVENT_RULES
 
 CLEAN_COLUMNS = ["timestamp", "visitorid", "event", "itemid", "transactionid",
@@ -204,3 +205,86 @@ def shard_load(records: DataFrame) -> DataFrame:
         F.coalesce(F.sum("_b"), F.lit(0)).cast("long").alias("bytes"),
         F.count("partitionKey").alias("keys"),
         F.max("_n").cast("long").alias("top_key_records"))
+
+
+# --- reference SQL (DuckDB) over the raw tables ------------------------------------
+
+CLEAN_EVENTS_SQL = sql_common.CLEAN_EVENTS_SQL
+
+EVENT_RULE_COUNTS_SQL = f"""
+SELECT arrival_date, rule, failed_records, total_records FROM (
+  SELECT CAST(approximateArrivalTimestamp AS DATE) AS arrival_date,
+         count(*) AS total_records,
+         count(*) FILTER (WHERE j IS NULL) AS unparsed,
+         count(*) FILTER (WHERE visitorid IS NULL OR itemid IS NULL) AS valid_visitor_and_item,
+         count(*) FILTER (WHERE event IS NULL OR event NOT IN ('view', 'addtocart', 'transaction'))
+           AS valid_event_type,
+         count(*) FILTER (WHERE timestamp IS NULL) AS null_event_time
+  FROM ({sql_common.TYPED_EVENTS_SQL}) GROUP BY 1)
+UNPIVOT (failed_records FOR rule IN (unparsed, valid_visitor_and_item, valid_event_type, null_event_time))
+"""
+
+QUARANTINE_EVENTS_SQL = f"""
+SELECT raw_payload, partitionKey, sequenceNumber, approximateArrivalTimestamp,
+       CASE WHEN j IS NULL THEN 'unparsed' WHEN visitorid IS NULL THEN 'missing_visitor'
+            WHEN itemid IS NULL THEN 'missing_item' ELSE 'bad_event_type' END AS reason
+FROM ({sql_common.TYPED_EVENTS_SQL})
+WHERE j IS NULL OR visitorid IS NULL OR itemid IS NULL OR event IS NULL
+   OR event NOT IN ('view', 'addtocart', 'transaction')
+"""
+
+LATE_EVENTS_SQL = f"""
+SELECT visitorid, itemid, event, event_time, approximateArrivalTimestamp, watermark,
+       (epoch_us(watermark) - epoch_us(event_time)) // 1000 AS lateness_ms
+FROM (
+  SELECT *, seen - INTERVAL 10 MINUTE AS watermark FROM (
+    SELECT *, max(event_time) OVER (ORDER BY epoch_us(approximateArrivalTimestamp)
+                                    RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+    FROM ({sql_common.TYPED_EVENTS_SQL})
+    WHERE visitorid IS NOT NULL AND itemid IS NOT NULL AND event IN ('view', 'addtocart', 'transaction')
+      AND event_time IS NOT NULL))
+WHERE event_time <= watermark
+"""
+
+DUPLICATE_RECORDS_SQL = """
+WITH r AS (SELECT shardId, sequenceNumber, data, timezone('UTC', approximateArrivalTimestamp) AS arrival
+           FROM event_records),
+recs AS (SELECT shardId, sequenceNumber, min(arrival) AS arrival, min(data) AS data, count(*) AS copies
+         FROM r GROUP BY shardId, sequenceNumber),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY data ORDER BY arrival, sequenceNumber, shardId) AS k
+           FROM recs),
+base AS (SELECT shardId, CAST(arrival AS DATE) AS arrival_date, count(*) AS records,
+                count(*) - count(DISTINCT sequenceNumber) AS redelivered FROM r GROUP BY ALL),
+firsts AS (SELECT shardId, CAST(arrival AS DATE) AS arrival_date,
+                  count(*) FILTER (WHERE k > 1) AS retried, count(*) FILTER (WHERE k = 1) AS distinct_bodies
+           FROM ranked GROUP BY ALL)
+SELECT b.shardId, b.arrival_date, b.records, CAST(b.redelivered AS BIGINT) AS redelivered,
+       CAST(coalesce(f.retried, 0) AS BIGINT) AS retried, CAST(coalesce(f.distinct_bodies, 0) AS BIGINT)
+         AS distinct_bodies
+FROM base b LEFT JOIN firsts f ON b.shardId = f.shardId AND b.arrival_date = f.arrival_date
+"""
+
+ARRIVAL_LAG_SQL = f"""
+WITH lags AS (
+  SELECT date_trunc('hour', event_time) AS event_hour,
+         (epoch_us(approximateArrivalTimestamp) - epoch_us(event_time)) // 1000 AS lag_ms
+  FROM ({sql_common.CLEAN_EVENTS_SQL}) WHERE event_time IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY event_hour ORDER BY lag_ms) AS rk,
+                  count(*) OVER (PARTITION BY event_hour) AS n FROM lags)
+SELECT event_hour, max(n) AS events,
+       min(lag_ms) FILTER (WHERE rk * 100 >= n * 50) AS p50_lag_ms,
+       min(lag_ms) FILTER (WHERE rk * 100 >= n * 95) AS p95_lag_ms,
+       min(lag_ms) FILTER (WHERE rk * 100 >= n * 99) AS p99_lag_ms,
+       max(lag_ms) AS max_lag_ms,
+       CAST(count(*) FILTER (WHERE lag_ms > 600000) AS DOUBLE) / count(*) AS late_share
+FROM ranked GROUP BY event_hour
+"""
+
+SHARD_LOAD_SQL = """
+SELECT shardId, arrival_hour, CAST(sum(n) AS BIGINT) AS records, CAST(coalesce(sum(b), 0) AS BIGINT) AS bytes,
+       count(partitionKey) AS keys, max(n) AS top_key_records
+FROM (SELECT shardId, date_trunc('hour', timezone('UTC', approximateArrivalTimestamp)) AS arrival_hour,
+             partitionKey, count(*) AS n, sum(octet_length(data)) AS b
+      FROM event_records GROUP BY ALL)
+GROUP BY shardId, arrival_hour
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickwell.functions.parsing import strict_int
 from clickwell.operators.asof import as_of
+from clickwell.plans import sql_common
 from clickwell.plans.catalog import item_categories
 
 
@@ -37,3 +38,28 @@ def unavailable_item_views(clean: DataFrame, history: DataFrame) -> DataFrame:
         F.count_distinct("visitorid").alias("visitors"),
         F.min("event_time").alias("first_time"),
         F.max("event_time").alias("last_time"))
+
+
+# --- reference SQL (DuckDB) over the raw tables ------------------------------------
+
+EVENTS_CATEGORY_AS_OF_SQL = f"""
+WITH c AS ({sql_common.CLEAN_EVENTS_SQL}),
+h AS (SELECT * FROM ({sql_common.PROPERTY_HISTORY_SQL}) WHERE property = 'categoryid'),
+now AS ({sql_common.ITEM_CATEGORIES_SQL})
+SELECT c.visitorid, c.itemid, c.event, c.event_time, {sql_common.strict_int_sql("h.value")} AS category_as_of,
+       now.categoryid AS category_now
+FROM c LEFT JOIN h ON c.itemid = h.itemid AND h.valid_from <= c.event_time
+                   AND (h.valid_to IS NULL OR c.event_time < h.valid_to)
+LEFT JOIN now ON c.itemid = now.itemid
+"""
+
+UNAVAILABLE_ITEM_VIEWS_SQL = f"""
+WITH c AS (SELECT * FROM ({sql_common.CLEAN_EVENTS_SQL})
+           WHERE event_time IS NOT NULL AND event IN ('view', 'addtocart')),
+h AS (SELECT * FROM ({sql_common.PROPERTY_HISTORY_SQL}) WHERE property = 'available')
+SELECT c.itemid, count(*) FILTER (WHERE event = 'view') AS views, count(*) FILTER (WHERE event = 'addtocart') AS carts,
+       count(DISTINCT visitorid) AS visitors, min(event_time) AS first_time, max(event_time) AS last_time
+FROM c JOIN h ON c.itemid = h.itemid AND h.valid_from <= c.event_time
+              AND (h.valid_to IS NULL OR c.event_time < h.valid_to)
+WHERE h.value = '0' GROUP BY c.itemid
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clickwell.functions.funnel import percent_half_up, stage_label, stage_number
 from clickwell.operators.ordered import with_row_number
+from clickwell.plans import sql_common
 from clickwell.plans.catalog import item_categories
 from clickwell.settings import ITEM_DELAY, ITEM_WINDOW, TRAFFIC_DELAY, TRAFFIC_WINDOW
 
@@ -335,3 +336,161 @@ def heavy_hitter_items(clean: DataFrame, support: float = 0.001) -> DataFrame:
     g = clean.groupBy("itemid").agg(F.count(F.lit(1)).alias("count_est"))
     return g.where(F.col("count_est") >= total * F.lit(support)) \
         .select("itemid", "count_est", (F.col("count_est") / total).cast("double").alias("share_est"))
+
+
+# --- reference SQL (DuckDB) over the raw tables ------------------------------------
+
+_CLEAN = sql_common.CLEAN_EVENTS_SQL
+_STAGE = "CAST(CASE event WHEN 'view' THEN 1 WHEN 'addtocart' THEN 2 WHEN 'transaction' THEN 3 END AS INTEGER)"
+
+SALES_FUNNEL_SQL = f"""
+WITH g AS (SELECT event, count(*) AS event_count, count(DISTINCT visitorid) AS unique_visitors,
+                  count(DISTINCT itemid) AS unique_items FROM ({_CLEAN}) GROUP BY event),
+v AS (SELECT coalesce(max(event_count) FILTER (WHERE event = 'view'), 0) AS views FROM g)
+SELECT event, event_count, unique_visitors, unique_items, {_STAGE} AS funnel_stage,
+       CASE event WHEN 'view' THEN '1. View' WHEN 'addtocart' THEN '2. Add to Cart'
+                  WHEN 'transaction' THEN '3. Transaction' END AS stage_label,
+       {sql_common.percent_sql("event_count", "views")} AS conversion_rate_from_view
+FROM g, v ORDER BY funnel_stage
+"""
+
+REPORT_FUNNEL_ITEMS_SQL = f"""
+SELECT CAST(sum(unique_items) AS BIGINT) AS sum_unique_items, event FROM ({SALES_FUNNEL_SQL}) GROUP BY event
+"""
+
+FUNNEL_DROPOFF_SQL = f"""
+WITH f AS ({SALES_FUNNEL_SQL}),
+c AS (SELECT coalesce(max(event_count) FILTER (WHERE event = 'view'), 0) AS v,
+             coalesce(max(event_count) FILTER (WHERE event = 'addtocart'), 0) AS a,
+             coalesce(max(event_count) FILTER (WHERE event = 'transaction'), 0) AS t FROM f),
+s AS (SELECT 1 AS from_stage, 'view' AS from_event, 'addtocart' AS to_event, v AS from_count, a AS to_count FROM c
+      UNION ALL
+      SELECT 2, 'addtocart', 'transaction', a, t FROM c)
+SELECT from_stage, from_event, to_event, CAST(from_count AS BIGINT) AS from_count, CAST(to_count AS BIGINT) AS to_count,
+       {sql_common.percent_sql("to_count", "from_count", "NULL")} AS step_rate,
+       round(100.0 - {sql_common.percent_sql("to_count", "from_count", "NULL")}, 2) AS dropoff_rate
+FROM s
+"""
+
+PRODUCT_LEADERBOARD_SQL = f"""
+WITH stats AS (
+  SELECT itemid, event, count(*) AS interaction_count, count(DISTINCT visitorid) AS unique_visitors,
+         min(event_time) AS first_interaction, max(event_time) AS last_interaction
+  FROM ({_CLEAN}) GROUP BY itemid, event),
+cats AS ({sql_common.CLEAN_CATEGORIES_SQL}),
+dim AS (SELECT i.categoryid, i.itemid, c.parentid, c.source_file, c.ingestion_time
+        FROM ({sql_common.ITEM_CATEGORIES_SQL}) i LEFT JOIN cats c ON i.categoryid = c.categoryid),
+rows AS (
+  SELECT d.categoryid, s.itemid, s.event, s.interaction_count, s.unique_visitors, s.first_interaction,
+         s.last_interaction, d.parentid, d.source_file, d.ingestion_time, p.parentid AS parent_categoryid
+  FROM stats s LEFT JOIN dim d ON s.itemid = d.itemid
+  LEFT JOIN cats p ON d.categoryid = p.categoryid)
+SELECT *, CAST(row_number() OVER (PARTITION BY event ORDER BY interaction_count DESC, itemid,
+                                  parentid NULLS LAST, parent_categoryid NULLS LAST) AS INTEGER) AS rank
+FROM rows
+"""
+
+REPORT_LEADERBOARD_SQL = PRODUCT_LEADERBOARD_SQL
+
+_BUCKET = "make_timestamp((epoch_us(event_time) // 300000000) * 300000000)"
+
+ITEM_PERFORMANCE_SQL = f"""
+WITH c AS ({_CLEAN}),
+w AS (SELECT {_BUCKET} AS ws, itemid, count(*) AS realtime_interactions,
+             count(*) FILTER (WHERE event = 'transaction') AS realtime_purchases
+      FROM c WHERE event_time IS NOT NULL GROUP BY ALL)
+SELECT {{'start': ws, 'end': ws + INTERVAL 5 MINUTE}} AS window, itemid, realtime_interactions, realtime_purchases
+FROM w WHERE ws + INTERVAL 5 MINUTE <= (SELECT max(event_time) FROM c) - INTERVAL 15 MINUTE
+"""
+
+EXACT_USER_ACTIVITY_SQL = f"""
+SELECT {_BUCKET} AS window_start, {_BUCKET} + INTERVAL 5 MINUTE AS window_end, event,
+       count(*) AS event_count, count(DISTINCT visitorid) AS unique_visitors, count(DISTINCT itemid) AS unique_items
+FROM ({_CLEAN}) WHERE event_time IS NOT NULL GROUP BY ALL
+"""
+
+REPORT_ACTIVITY_TOTALS_SQL = f"""
+WITH c AS ({_CLEAN})
+SELECT event, CAST(sum(event_count) AS BIGINT) AS sum_event_count
+FROM ({EXACT_USER_ACTIVITY_SQL})
+WHERE window_end <= (SELECT max(event_time) FROM c) - INTERVAL 10 MINUTE GROUP BY event
+"""
+
+TOP_ITEMS_PER_EVENT_SQL = f"""
+SELECT event, rank, itemid, interaction_count, unique_visitors FROM (
+  SELECT event, itemid, count(*) AS interaction_count, count(DISTINCT visitorid) AS unique_visitors,
+         CAST(row_number() OVER (PARTITION BY event ORDER BY count(*) DESC, itemid) AS INTEGER) AS rank
+  FROM ({_CLEAN}) GROUP BY event, itemid)
+WHERE rank <= 10
+"""
+
+CATEGORY_LEADERBOARD_SQL = f"""
+SELECT event, categoryid, interaction_count, unique_items, unique_visitors,
+       CAST(row_number() OVER (PARTITION BY event ORDER BY interaction_count DESC, categoryid) AS INTEGER) AS rank
+FROM (SELECT c.event, i.categoryid, count(*) AS interaction_count, count(DISTINCT c.itemid) AS unique_items,
+             count(DISTINCT c.visitorid) AS unique_visitors
+      FROM ({_CLEAN}) c JOIN ({sql_common.ITEM_CATEGORIES_SQL}) i ON c.itemid = i.itemid
+      WHERE i.categoryid IS NOT NULL GROUP BY c.event, i.categoryid)
+"""
+
+CATEGORY_FUNNEL_SQL = f"""
+SELECT categoryid, event, event_count, unique_visitors, unique_items,
+       {sql_common.percent_sql("event_count", "views")} AS rate_from_view
+FROM (SELECT *, coalesce(max(event_count) FILTER (WHERE event = 'view') OVER (PARTITION BY categoryid), 0) AS views
+      FROM (SELECT i.categoryid, c.event, count(*) AS event_count, count(DISTINCT c.visitorid) AS unique_visitors,
+                   count(DISTINCT c.itemid) AS unique_items
+            FROM ({_CLEAN}) c LEFT JOIN ({sql_common.ITEM_CATEGORIES_SQL}) i ON c.itemid = i.itemid
+            GROUP BY i.categoryid, c.event))
+"""
+
+DAILY_FUNNEL_SQL = f"""
+SELECT event_date, event, event_count, unique_visitors, unique_items, {_STAGE} AS funnel_stage,
+       {sql_common.percent_sql("event_count", "views")} AS rate_from_view
+FROM (SELECT *, coalesce(max(event_count) FILTER (WHERE event = 'view') OVER (PARTITION BY event_date), 0) AS views
+      FROM (SELECT CAST(event_time AS DATE) AS event_date, event, count(*) AS event_count,
+                   count(DISTINCT visitorid) AS unique_visitors, count(DISTINCT itemid) AS unique_items
+            FROM ({_CLEAN}) WHERE event_time IS NOT NULL GROUP BY ALL))
+"""
+
+CATEGORY_ROLLUP_SQL = f"""
+WITH items AS (SELECT itemid, categoryid FROM ({sql_common.ITEM_CATEGORIES_SQL}) WHERE categoryid IS NOT NULL),
+anc AS ({sql_common.CATEGORY_ANCESTRY_SQL}),
+expanded AS (SELECT itemid, categoryid FROM items
+             UNION SELECT i.itemid, a.ancestorid FROM items i JOIN anc a ON i.categoryid = a.categoryid)
+SELECT e.categoryid, c.event, count(*) AS interactions, count(DISTINCT c.itemid) AS items,
+       count(DISTINCT c.visitorid) AS visitors
+FROM ({_CLEAN}) c JOIN expanded e ON c.itemid = e.itemid GROUP BY e.categoryid, c.event
+"""
+
+TRENDING_ITEMS_SQL = f"""
+WITH c AS (SELECT * FROM ({_CLEAN}) WHERE event_time IS NOT NULL),
+t AS (SELECT max(event_time) AS top FROM c),
+g AS (SELECT itemid,
+             count(*) FILTER (WHERE event_time > top - INTERVAL 24 HOUR AND event_time <= top) AS recent,
+             count(*) FILTER (WHERE event_time > top - INTERVAL 48 HOUR AND event_time <= top - INTERVAL 24 HOUR)
+               AS previous
+      FROM c, t GROUP BY itemid)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, recent DESC, itemid) AS INTEGER) AS rank,
+       itemid, recent, previous, score
+FROM (SELECT *, CAST(recent - previous AS DOUBLE) / (previous + 1) AS score FROM g WHERE recent >= 5)
+ORDER BY rank LIMIT 20
+"""
+
+ITEM_CONVERSION_SQL = f"""
+SELECT itemid, views, carts, purchases, buyers,
+       CASE WHEN views > 0 THEN CAST(carts AS DOUBLE) / views END AS cart_rate,
+       CASE WHEN views > 0 THEN CAST(purchases AS DOUBLE) / views END AS purchase_rate
+FROM (SELECT itemid, count(*) FILTER (WHERE event = 'view') AS views,
+             count(*) FILTER (WHERE event = 'addtocart') AS carts,
+             count(*) FILTER (WHERE event = 'transaction') AS purchases,
+             count(DISTINCT visitorid) FILTER (WHERE event = 'transaction') AS buyers
+      FROM ({_CLEAN}) GROUP BY itemid)
+"""
+
+HOURLY_TRAFFIC_SQL = f"""
+SELECT date_trunc('hour', event_time) AS hour_start, count(*) AS events,
+       count(*) FILTER (WHERE event = 'view') AS views, count(*) FILTER (WHERE event = 'addtocart') AS carts,
+       count(*) FILTER (WHERE event = 'transaction') AS purchases,
+       count(DISTINCT visitorid) AS visitors, count(DISTINCT itemid) AS items
+FROM ({_CLEAN}) WHERE event_time IS NOT NULL GROUP BY 1
+"""
