@@ -30,22 +30,31 @@ RECORD_SCHEMA = T.StructType([
 ])
 
 
+# Stand-in the CSV reader gives a quoted empty field, told apart from NULL
+# (an unquoted empty field) and turned back into the empty string.
+_EMPTY_MARK = "\u001f"
+
+
 def csv_files(spark: SparkSession, landing: str, schema: T.StructType,
               max_files_per_trigger: int | None = None) -> DataFrame:
     """New CSV files of a landing folder as a stream, each file once.
 
     Headed RFC 4180 CSV (quoted fields may hold commas, doubled quotes and
-    line breaks; an unquoted empty field is NULL).  Adds ``source_file`` (the
+    line breaks; an unquoted empty field is NULL, a quoted one the empty
+    string).  Adds ``source_file`` (the
     file's base name) and ``ingestion_time``.  Which files were read is kept in
     the query's checkpoint, so restarts never load a file twice.
     """
     reader = (spark.readStream.schema(schema)
               .option("header", "true").option("multiLine", "true")
-              .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE"))
+              .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE")
+              .option("nullValue", "").option("emptyValue", _EMPTY_MARK))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.csv(landing)
-    return df.select(*schema.fieldNames(), F.col("_metadata.file_name").alias("source_file"),
+    cols = [F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields]
+    return df.select(*cols, F.col("_metadata.file_name").alias("source_file"),
                      F.current_timestamp().alias("ingestion_time"))
 
 
