@@ -32,8 +32,9 @@ def strict_int(c: Column | str) -> Column:
     digits within the 32-bit range.  Anything else -- `12.0`, `abc`, the empty
     string, `3000000000` -- gives NULL instead of failing the query.
     """
-    c = _col(c)
-    return F.when(c.rlike(_INT_TEXT), F.regexp_extract(c, _INT_TEXT, 1).try_cast("int"))
+    # one regular-expression pass: the captured digits, or '' when the text
+    # does not have the allowed shape
+    return F.nullif(F.regexp_extract(_col(c), _INT_TEXT, 1), F.lit("")).try_cast("int")
 
 
 def decode_payload(c: Column | str) -> Column:

@@ -48,7 +48,8 @@ def range_partitioned(df: DataFrame, sort_cols: list[str], partitions: int | Non
                       sample_per_chunk: int = 64, seed: int = 17) -> DataFrame:
     """Add ``_part``, the index of the sort-key range a row falls in.
 
-    The ``n - 1`` range bounds are cut from a sample of the sort keys (about
+    The input is checkpointed first (it is read three times).  The ``n - 1``
+    range bounds are cut from a sample of the sort keys (about
     ``sample_per_chunk`` keys per range) and brought to the driver; that is
     ``n - 1`` small keys, whatever the data size.  The chunk of a row is then
     a deterministic binary search over those bounds, so every branch of a plan
@@ -61,6 +62,10 @@ def range_partitioned(df: DataFrame, sort_cols: list[str], partitions: int | Non
     if PART in df.columns:
         return df
     n = _partitions(df, partitions)
+    # The bounds need two passes over the input (count, sample) before the
+    # scan itself; a checkpoint in the shared folder computes the input once
+    # and cuts its lineage.
+    df = df.checkpoint()
     fields = [(f"_s{i}", _comparable(df, c)) for i, c in enumerate(sort_cols)]
     key = F.struct(*[e.alias(name) for name, e in fields])
     keys = df.select(key.alias("_k"))

@@ -20,7 +20,7 @@ from clickwell.functions.parsing import (
 )
 from clickwell.operators.dedup import dedup_by_key
 from clickwell.operators.ordered import with_running_max
-from clickwell.operators.quality import expect_all, passes
+from clickwell.operators.quality import passes, passes_all
 from clickwell.plans import sql_common
 from clickwell.settings import DEDUP_DELAY, EVENT_KEY, EVENT_RULES
 
@@ -28,26 +28,43 @@ CLEAN_COLUMNS = ["timestamp", "visitorid", "event", "itemid", "transactionid",
                  "approximateArrivalTimestamp", "ingestion_time", "event_time"]
 
 
-def typed_events(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def typed_events(bronze: DataFrame, keep: tuple[str, ...] = (), fenced: bool = False) -> DataFrame:
     """Parse and type every bronze row (nothing dropped).
 
     Adds the payload fields with their final types and ``event_time``; with
-    ``keep``, also passes the named bronze columns through.
+    ``keep``, also passes the named bronze columns through.  With ``fenced``
+    the result keeps a ``_fence`` column; a filter that references it stays
+    above the parse (see ``valid_events``).
     """
-    p = parse_payload("raw_payload")
-    return bronze.select(
+    # Parse once into a column; later expressions read its fields (Spark
+    # keeps the projections apart because the parse is not a cheap expression).
+    fence = [F.spark_partition_id().alias("_fence")] if fenced else []
+    parsed = bronze.select(*keep, "approximateArrivalTimestamp", "ingestion_time",
+                           parse_payload("raw_payload").alias("_p"), *fence)
+    return parsed.select(*[c.alias("_fence") for c in [F.col("_fence")] if fenced],
         *keep,
-        p.getField("timestamp").alias("timestamp"),
-        strict_int(p.getField("visitorid")).alias("visitorid"),
-        p.getField("event").alias("event"),
-        strict_int(p.getField("itemid")).alias("itemid"),
-        strict_int(p.getField("transactionid")).alias("transactionid"),
+        F.col("_p.timestamp").alias("timestamp"),
+        strict_int(F.col("_p.visitorid")).alias("visitorid"),
+        F.col("_p.event").alias("event"),
+        strict_int(F.col("_p.itemid")).alias("itemid"),
+        strict_int(F.col("_p.transactionid")).alias("transactionid"),
         "approximateArrivalTimestamp",
         "ingestion_time",
-        epoch_ms_to_timestamp(p.getField("timestamp")).alias("event_time"),
+        epoch_ms_to_timestamp(F.col("_p.timestamp")).alias("event_time"),
     )
 
 
+def valid_events(bronze: DataFrame, rules: dict[str, str] = EVENT_RULES) -> DataFrame:
+    """Typed events that pass every rule.
+
+    The filter also reads ``_fence``, a non-deterministic column of the parse
+    projection, so Spark cannot push the rules below the parse; pushed there,
+    every rule would parse the JSON text again.
+    """
+    typed = typed_events(bronze, fenced=True)
+    return typed.where(passes_all(rules) & (F.col("_fence") >= 0)).drop("_fence")
+
+
 def clean_events(bronze: DataFrame, rules: dict[str, str] = EVENT_RULES,
                  delay: str = DEDUP_DELAY) -> DataFrame:
     """Clean events from bronze event rows (batch or stream).
@@ -59,7 +76,7 @@ def clean_events(bronze: DataFrame, rules: dict[str, str] = EVENT_RULES,
     watermark are discarded; on a batch every copy is collapsed and the
     earliest-arriving copy survives.
     """
-    valid = expect_all(typed_events(bronze), rules)
+    valid = valid_events(bronze, rules)
     if valid.isStreaming:
         return valid.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(list(EVENT_KEY))
     return dedup_by_key(valid, EVENT_KEY, prefer=("approximateArrivalTimestamp", "ingestion_time"))
@@ -116,7 +133,7 @@ def late_events(bronze: DataFrame, delay_minutes: int = 10, partitions: int | No
     over the whole feed in arrival order, computed as a range-partitioned scan
     so no single task sees the whole feed.
     """
-    valid = expect_all(typed_events(bronze), EVENT_RULES).where(F.col("event_time").isNotNull())
+    valid = valid_events(bronze).where(F.col("event_time").isNotNull())
     scanned = with_running_max(valid, [], "approximateArrivalTimestamp", "event_time", "_seen",
                                strictly_before=True, partitions=partitions)
     wm = F.col("_seen") - F.expr(f"INTERVAL {int(delay_minutes)} MINUTES")

@@ -260,8 +260,10 @@ def trending_items(clean: DataFrame, k: int = 20, min_recent: int = 5) -> DataFr
     day = F.expr("INTERVAL 24 HOURS")
     recent = (F.col("event_time") > top - day) & (F.col("event_time") <= top)
     previous = (F.col("event_time") > top - day - day) & (F.col("event_time") <= top - day)
-    g = t.where(F.col("event_time") > top - day - day).groupBy("itemid").agg(
-        F.count_if(recent).alias("recent"), F.count_if(previous).alias("previous"))
+    flags = t.where(F.col("event_time") > top - day - day) \
+        .select("itemid", recent.alias("_recent"), previous.alias("_previous"))
+    g = flags.groupBy("itemid").agg(F.count_if("_recent").alias("recent"),
+                                    F.count_if("_previous").alias("previous"))
     scored = g.where(F.col("recent") >= min_recent).withColumn(
         "score", ((F.col("recent") - F.col("previous")) / (F.col("previous") + 1)).cast("double"))
     w = Window.orderBy(F.desc("score"), F.desc("recent"), F.asc("itemid"))

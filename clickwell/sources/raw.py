@@ -20,8 +20,23 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a narrow scan as many partitions as the cluster has cores.
+
+    A large input arrives as many files and row groups, so its scan is already
+    wide and is returned unchanged.  A small one can be a single row group,
+    which Spark reads in one task; the expensive per-row work that follows
+    (JSON parsing) would then use one core, so the rows are dealt round-robin
+    to all cores first.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    return spread(spark.read.parquet(table_path(tables_dir, name)))
 
 
 def event_records(spark: SparkSession, tables_dir: str) -> DataFrame:
