@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickwell import schemas
-from clickwell.plans import behaviour, catalog, events, history, serving
+from clickwell.plans import behaviour, catalog, events, history, models, serving
 from clickwell.sources import raw, versions
 from clickwell.sources.workspace import Workspace
 from clickwell.streaming import jobs, live
@@ -385,3 +385,22 @@ def realtime_top_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     jobs.item_performance(spark, ws)
     live.run_realtime_top_items(spark, ws)
     return jobs.read_batches(spark, live.live_table(ws, "realtime_top_items"), schemas.TOP_ITEMS_SCHEMA)
+
+
+# --- models ------------------------------------------------------------------------
+
+def purchase_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.purchase_propensity(_clean(spark, tables_dir).checkpoint())
+
+
+def item_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.item_recommendations(_clean(spark, tables_dir).checkpoint())
+
+
+def visitor_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.visitor_segments(_clean(spark, tables_dir))
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    depth = catalog.category_depth(_categories(spark, tables_dir))
+    return models.demand_forecast(_clean(spark, tables_dir), _current(spark, tables_dir), depth)
