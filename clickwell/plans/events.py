@@ -19,7 +19,7 @@ from clickwell.functions.parsing import (
     strict_int,
 )
 from clickwell.operators.dedup import dedup_by_key
-from clickwell.operators.ordered import with_running_max
+from clickwell.operators.ordered import with_row_number, with_running_max
 from clickwell.operators.quality import passes, passes_all
 from clickwell.plans import sql_common
 from clickwell.settings import DEDUP_DELAY, EVENT_KEY, EVENT_RULES
@@ -189,24 +189,33 @@ def duplicate_records(records: DataFrame) -> DataFrame:
         F.coalesce("distinct_bodies", F.lit(0)).cast("long").alias("distinct_bodies"))
 
 
-def arrival_lag(clean: DataFrame) -> DataFrame:
-    """Exact delivery-delay percentiles per UTC event hour (nearest rank).
+def arrival_lag(clean: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Exact delivery-delay percentiles per UTC event hour (nearest rank: the
+    smallest lag with at least p% of the hour's lags at or below it).
 
-    ``percentile_disc`` is exact; it sorts each hour's lags in one task,
-    which is bounded by one hour of events.
+    Lags are numbered within each hour by a balanced ordered scan, so a busy
+    hour is spread over many tasks instead of being buffered in one; the
+    percentiles are then the lags at ranks ceil(p * n / 100).
     """
-    t = clean.where(F.col("event_time").isNotNull()).select(
+    lags = clean.where(F.col("event_time").isNotNull()).select(
         F.date_trunc("hour", "event_time").alias("event_hour"),
         F.floor((F.unix_micros("approximateArrivalTimestamp") - F.unix_micros("event_time")) / 1000)
         .cast("long").alias("lag_ms"))
-    return t.groupBy("event_hour").agg(
+    ranked = with_row_number(lags, ["event_hour"], ["lag_ms"], "_rk", partitions=partitions)
+    totals = lags.groupBy("event_hour").agg(
         F.count(F.lit(1)).alias("events"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lag_ms)").cast("long").alias("p50_lag_ms"),
-        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY lag_ms)").cast("long").alias("p95_lag_ms"),
-        F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY lag_ms)").cast("long").alias("p99_lag_ms"),
         F.max("lag_ms").alias("max_lag_ms"),
-        (F.count_if(F.col("lag_ms") > 600000) / F.count(F.lit(1))).cast("double").alias("late_share"),
-    )
+        F.count_if(F.col("lag_ms") > 600000).alias("_late"))
+
+    def at(pct: int) -> F.Column:
+        rank = F.floor((F.col("events") * pct + 99) / 100)
+        return F.max(F.when(F.col("_rk") == rank, F.col("lag_ms"))).alias(f"p{pct}_lag_ms")
+
+    picked = ranked.select("event_hour", "lag_ms", "_rk").join(totals.select("event_hour", "events"), "event_hour") \
+        .groupBy("event_hour").agg(at(50), at(95), at(99))
+    return totals.join(picked, "event_hour").select(
+        "event_hour", "events", "p50_lag_ms", "p95_lag_ms", "p99_lag_ms", "max_lag_ms",
+        (F.col("_late") / F.col("events")).cast("double").alias("late_share"))
 
 
 def shard_load(records: DataFrame) -> DataFrame:
