@@ -10,6 +10,8 @@ cluster's ``spark.checkpoint.dir`` and return the table they wrote.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickwell import schemas
@@ -19,6 +21,15 @@ from clickwell.sources.workspace import Workspace
 from clickwell.streaming import jobs, live
 
 
+def in_utc(job):
+    """Run a job in a UTC session: event days and hours are UTC days and hours."""
+    @functools.wraps(job)
+    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        return job(spark, tables_dir)
+    return run
+
+
 # --- shared inputs -------------------------------------------------------------
 
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,48 +50,59 @@ def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- catalog -------------------------------------------------------------------
 
+@in_utc
 def clean_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _categories(spark, tables_dir)
 
 
+@in_utc
 def current_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _current(spark, tables_dir)
 
 
+@in_utc
 def product_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.product_dimension(_current(spark, tables_dir), _categories(spark, tables_dir))
 
 
+@in_utc
 def property_rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.property_rule_counts(raw.bronze_properties(spark, tables_dir),
                                         raw.bronze_categories(spark, tables_dir))
 
 
+@in_utc
 def property_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _history(spark, tables_dir)
 
 
+@in_utc
 def category_value_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.category_value_issues(_current(spark, tables_dir), _categories(spark, tables_dir))
 
 
+@in_utc
 def category_ancestry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.category_ancestry(_categories(spark, tables_dir))
 
 
+@in_utc
 def category_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.category_depth(_categories(spark, tables_dir))
 
 
+@in_utc
 def category_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.category_sizes(_current(spark, tables_dir),
                                   catalog.category_ancestry(_categories(spark, tables_dir)))
 
 
+@in_utc
 def property_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.property_change_counts(raw.bronze_properties(spark, tables_dir))
 
 
+@in_utc
 def catalog_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.catalog_file_summary(raw.bronze_properties(spark, tables_dir),
                                         raw.bronze_categories(spark, tables_dir))
@@ -88,202 +110,249 @@ def catalog_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- events ----------------------------------------------------------------------
 
+@in_utc
 def backfill_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean events over all records as one batch (no row dropped as late)."""
     return _clean(spark, tables_dir)
 
 
+@in_utc
 def event_rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.event_rule_counts(raw.bronze_events(spark, tables_dir))
 
 
+@in_utc
 def quarantine_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.quarantine_events(raw.bronze_events(spark, tables_dir))
 
 
+@in_utc
 def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.late_events(raw.bronze_events(spark, tables_dir))
 
 
+@in_utc
 def duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.duplicate_records(raw.event_records(spark, tables_dir))
 
 
+@in_utc
 def arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.arrival_lag(_clean(spark, tables_dir))
 
 
+@in_utc
 def shard_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.shard_load(raw.event_records(spark, tables_dir))
 
 
 # --- serving and reports ---------------------------------------------------------
 
+@in_utc
 def sales_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.sales_funnel(_clean(spark, tables_dir))
 
 
+@in_utc
 def product_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     cats = _categories(spark, tables_dir)
     products = catalog.product_dimension(_current(spark, tables_dir), cats)
     return serving.product_leaderboard(_clean(spark, tables_dir), products, cats)
 
 
+@in_utc
 def report_funnel_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.report_funnel_items(serving.sales_funnel(_clean(spark, tables_dir)))
 
 
+@in_utc
 def report_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.report_leaderboard(product_leaderboard(spark, tables_dir))
 
 
+@in_utc
 def report_activity_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.report_activity_totals(serving.user_activity(_clean(spark, tables_dir)))
 
 
+@in_utc
 def funnel_dropoff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.funnel_dropoff(serving.sales_funnel(_clean(spark, tables_dir)))
 
 
+@in_utc
 def item_performance_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.item_performance(_clean(spark, tables_dir))
 
 
+@in_utc
 def user_activity_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.user_activity(_clean(spark, tables_dir))
 
 
+@in_utc
 def exact_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.exact_user_activity(_clean(spark, tables_dir))
 
 
+@in_utc
 def top_items_per_event(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.top_items_per_event(_clean(spark, tables_dir))
 
 
+@in_utc
 def category_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.category_leaderboard(_clean(spark, tables_dir), _current(spark, tables_dir))
 
 
+@in_utc
 def category_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.category_funnel(_clean(spark, tables_dir), _current(spark, tables_dir))
 
 
+@in_utc
 def department_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     depth = catalog.category_depth(_categories(spark, tables_dir))
     return serving.department_funnel(_clean(spark, tables_dir), _current(spark, tables_dir), depth)
 
 
+@in_utc
 def daily_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.daily_funnel(_clean(spark, tables_dir))
 
 
+@in_utc
 def category_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     ancestry = catalog.category_ancestry(_categories(spark, tables_dir))
     return serving.category_rollup(_clean(spark, tables_dir), _current(spark, tables_dir), ancestry)
 
 
+@in_utc
 def trending_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.trending_items(_clean(spark, tables_dir))
 
 
+@in_utc
 def item_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.item_conversion(_clean(spark, tables_dir))
 
 
+@in_utc
 def hourly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.hourly_traffic(_clean(spark, tables_dir))
 
 
+@in_utc
 def approx_daily_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.approx_daily_visitors(_clean(spark, tables_dir))
 
 
+@in_utc
 def approx_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.approx_lag_quantiles(_clean(spark, tables_dir))
 
 
+@in_utc
 def approx_item_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.approx_item_reach(_clean(spark, tables_dir))
 
 
+@in_utc
 def heavy_hitter_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.heavy_hitter_items(_clean(spark, tables_dir))
 
 
 # --- behaviour -------------------------------------------------------------------
 
+@in_utc
 def visitor_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.visitor_summary(_clean(spark, tables_dir))
 
 
+@in_utc
 def abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.abandoned_carts(_clean(spark, tables_dir))
 
 
+@in_utc
 def time_to_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.time_to_purchase(_clean(spark, tables_dir))
 
 
+@in_utc
 def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.visitor_sessions(_clean(spark, tables_dir))
 
 
+@in_utc
 def session_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.session_funnel(_clean(spark, tables_dir))
 
 
+@in_utc
 def visitor_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.visitor_funnel(_clean(spark, tables_dir))
 
 
+@in_utc
 def repeat_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.repeat_buyers(_clean(spark, tables_dir))
 
 
+@in_utc
 def transaction_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.transaction_baskets(_clean(spark, tables_dir))
 
 
+@in_utc
 def basket_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.basket_pairs(_clean(spark, tables_dir))
 
 
+@in_utc
 def view_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.view_transitions(_clean(spark, tables_dir))
 
 
+@in_utc
 def similar_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.similar_items(behaviour.view_transitions(_clean(spark, tables_dir)))
 
 
+@in_utc
 def item_transition_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.item_transition_rank(behaviour.view_transitions(_clean(spark, tables_dir)).checkpoint())
 
 
+@in_utc
 def daily_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.daily_visitors(_clean(spark, tables_dir))
 
 
+@in_utc
 def crawler_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.crawler_visitors(_clean(spark, tables_dir))
 
 
+@in_utc
 def new_items_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.new_items_daily(_clean(spark, tables_dir), _current(spark, tables_dir))
 
 
+@in_utc
 def undescribed_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.undescribed_items(_clean(spark, tables_dir), _current(spark, tables_dir))
 
 
 # --- history ---------------------------------------------------------------------
 
+@in_utc
 def events_category_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.events_category_as_of(_clean(spark, tables_dir), _history(spark, tables_dir),
                                          _current(spark, tables_dir))
 
 
+@in_utc
 def unavailable_item_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.unavailable_item_views(_clean(spark, tables_dir), _history(spark, tables_dir))
 
@@ -307,65 +376,76 @@ def _speed(spark: SparkSession, tables_dir: str) -> Workspace:
     return ws
 
 
+@in_utc
 def ingest_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = _workspace(spark)
     jobs.ingest_events(spark, _records(tables_dir), ws)
     return jobs.read_table(spark, ws.bronze_events, schemas.BRONZE_EVENT_SCHEMA)
 
 
+@in_utc
 def clean_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = _speed(spark, tables_dir)
     return jobs.read_table(spark, ws.silver_events, schemas.CLEAN_EVENT_SCHEMA)
 
 
+@in_utc
 def item_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = _speed(spark, tables_dir)
     jobs.item_performance(spark, ws)
     return jobs.read_table(spark, ws.gold_item_performance, schemas.ITEM_PERFORMANCE_SCHEMA)
 
 
+@in_utc
 def run_event_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = _workspace(spark)
     jobs.run_event_streams(spark, _records(tables_dir), ws)
     return jobs.read_table(spark, ws.gold_item_performance, schemas.ITEM_PERFORMANCE_SCHEMA)
 
 
+@in_utc
 def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = _speed(spark, tables_dir)
     jobs.user_activity(spark, ws)
     return jobs.activity_table(spark, ws)
 
 
+@in_utc
 def backfill_clean_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = _workspace(spark)
     jobs.ingest_events(spark, _records(tables_dir), ws)
     return jobs.backfill_clean_events(spark, ws)
 
 
+@in_utc
 def sliding_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = _speed(spark, tables_dir)
     live.run_sliding_traffic(spark, ws)
     return jobs.read_table(spark, live.live_table(ws, "sliding_traffic"), schemas.SLIDING_TRAFFIC_SCHEMA)
 
 
+@in_utc
 def rate_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = _speed(spark, tables_dir)
     live.run_rate_alerts(spark, ws)
     return jobs.read_table(spark, live.live_table(ws, "rate_alerts"), schemas.RATE_ALERT_SCHEMA)
 
 
+@in_utc
 def stream_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = _speed(spark, tables_dir)
     live.run_stream_sessions(spark, ws)
     return jobs.read_table(spark, live.live_table(ws, "stream_sessions"), schemas.STREAM_SESSION_SCHEMA)
 
 
+@in_utc
 def running_event_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = _speed(spark, tables_dir)
     live.run_running_totals(spark, ws)
     return versions.read_current(spark, live.live_table(ws, "running_event_totals"))
 
 
+@in_utc
 def stream_enriched_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = _speed(spark, tables_dir)
     products = product_dimension(spark, tables_dir)
@@ -373,6 +453,7 @@ def stream_enriched_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_table(spark, live.live_table(ws, "enriched_events"), schemas.ENRICHED_EVENT_SCHEMA)
 
 
+@in_utc
 def cart_to_purchase_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = _speed(spark, tables_dir)
     live.run_cart_to_purchase(spark, ws)
@@ -380,6 +461,7 @@ def cart_to_purchase_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return live.first_purchase_per_cart(pairs)
 
 
+@in_utc
 def realtime_top_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = _speed(spark, tables_dir)
     jobs.item_performance(spark, ws)
@@ -389,18 +471,22 @@ def realtime_top_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- models ------------------------------------------------------------------------
 
+@in_utc
 def purchase_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.purchase_propensity(_clean(spark, tables_dir).checkpoint())
 
 
+@in_utc
 def item_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.item_recommendations(_clean(spark, tables_dir).checkpoint())
 
 
+@in_utc
 def visitor_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.visitor_segments(_clean(spark, tables_dir))
 
 
+@in_utc
 def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     depth = catalog.category_depth(_categories(spark, tables_dir))
     return models.demand_forecast(_clean(spark, tables_dir), _current(spark, tables_dir), depth)

@@ -20,6 +20,8 @@ job running.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -51,9 +53,40 @@ def _blocking(trigger: dict) -> bool:
     return bool(trigger.get("availableNow") or trigger.get("once"))
 
 
-def start_query(writer, trigger: dict, path: str | None = None) -> StreamingQuery:
+# Settings a streaming query fixes when it first starts (they are kept in its
+# checkpoint): RocksDB keeps large keyed state off the JVM heap.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def _query_settings(spark: SparkSession, state_partitions: int | None):
+    """Start-time settings of a query: its state is split into as many
+    partitions as the cluster has cores (unless given), whatever the
+    session's shuffle setting for batch jobs is."""
+    wanted = {
+        "spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.stateStore.providerClass": STATE_STORE,
+    }
+    before = {k: spark.conf.get(k, None) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def start_query(writer, trigger: dict, path: str | None = None,
+                state_partitions: int | None = None) -> StreamingQuery:
+    """Start a streaming write; with a run-until-caught-up trigger, wait for it."""
     writer = writer.trigger(**trigger)
-    q = writer.start(path) if path else writer.start()
+    spark = SparkSession.getActiveSession()
+    with _query_settings(spark, state_partitions):
+        q = writer.start(path) if path else writer.start()
     if _blocking(trigger):
         q.awaitTermination()
     return q
