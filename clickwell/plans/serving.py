@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clickwell.functions.funnel import percent_half_up, stage_label, stage_number
 from clickwell.operators.ordered import with_row_number
 from clickwell.plans import sql_common
-from clickwell.plans.catalog import item_categories
+from clickwell.plans.catalog import CATEGORY_DEPTH_SQL, item_categories
 from clickwell.settings import ITEM_DELAY, ITEM_WINDOW, TRAFFIC_DELAY, TRAFFIC_WINDOW
 
 LEADERBOARD_COLUMNS = ["categoryid", "itemid", "event", "interaction_count", "unique_visitors",
@@ -496,3 +496,22 @@ SELECT date_trunc('hour', event_time) AS hour_start, count(*) AS events,
        count(DISTINCT visitorid) AS visitors, count(DISTINCT itemid) AS items
 FROM ({_CLEAN}) WHERE event_time IS NOT NULL GROUP BY 1
 """
+
+DEPARTMENT_FUNNEL_SQL = f"""
+WITH depth AS ({CATEGORY_DEPTH_SQL}),
+roots AS (SELECT i.itemid, d.root_id FROM ({sql_common.ITEM_CATEGORIES_SQL}) i
+          LEFT JOIN depth d ON i.categoryid = d.categoryid)
+SELECT root_id, event, event_count, unique_visitors, unique_items,
+       {sql_common.percent_sql("event_count", "views")} AS rate_from_view
+FROM (SELECT *, coalesce(max(event_count) FILTER (WHERE event = 'view') OVER (PARTITION BY root_id), 0) AS views
+      FROM (SELECT r.root_id, c.event, count(*) AS event_count, count(DISTINCT c.visitorid) AS unique_visitors,
+                   count(DISTINCT c.itemid) AS unique_items
+            FROM ({_CLEAN}) c LEFT JOIN roots r ON c.itemid = r.itemid
+            GROUP BY r.root_id, c.event))
+"""
+
+HEAVY_HITTER_ITEMS_SQL = f"""
+WITH c AS ({_CLEAN}), n AS (SELECT count(*) AS total FROM c)
+SELECT itemid, count(*) AS count_est, CAST(count(*) AS DOUBLE) / max(total) AS share_est
+FROM c, n GROUP BY itemid HAVING count(*) >= 0.001 * max(total)
+"""

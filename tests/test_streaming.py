@@ -4,14 +4,12 @@ the batch jobs.  Hand-built rows are made up for the tests."""
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from clickwell import entrypoints as ep
-from clickwell.plans import behaviour, catalog, events, serving
+from clickwell.plans import behaviour, events, serving
 from clickwell.schemas import (BRONZE_EVENT_SCHEMA, BRONZE_PROPERTY_SCHEMA, CLEAN_EVENT_SCHEMA,
                                ITEM_PERFORMANCE_SCHEMA)
 from clickwell.sources import raw, versions
