@@ -23,8 +23,17 @@ def passes_all(rules: dict[str, str]) -> Column:
     return reduce(lambda a, b: a & b, (passes(sql) for sql in rules.values()), F.lit(True))
 
 
-def expect_all(df: DataFrame, rules: dict[str, str]) -> DataFrame:
-    """Rows that pass every rule."""
+def expect_all(df: DataFrame, rules: dict[str, str], observe_as: str | None = None) -> DataFrame:
+    """Rows that pass every rule.
+
+    With ``observe_as``, the number of rows failing each rule is also
+    published as Spark observed metrics under that name (per query run, or per
+    micro-batch in the stream's progress), at the cost of one conditional
+    count per rule in the same pass.
+    """
+    if observe_as:
+        df = df.observe(observe_as, F.count(F.lit(1)).alias("rows"),
+                        *[F.count_if(~passes(sql)).alias(name) for name, sql in rules.items()])
     return df.where(passes_all(rules))
 
 

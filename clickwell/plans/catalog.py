@@ -28,19 +28,19 @@ def clean_categories(bronze_categories: DataFrame) -> DataFrame:
     parents keeps both rows; loops are kept as given.  The lineage of a pair
     is that of its earliest-loaded line (least load time, then file name).
     """
-    valid = expect_all(bronze_categories, CATEGORY_RULES)
+    valid = expect_all(bronze_categories, CATEGORY_RULES, observe_as="category_rules")
     return dedup_by_key(valid.select("categoryid", "parentid", "source_file", "ingestion_time"),
                         ["categoryid", "parentid"], prefer=["ingestion_time", "source_file"])
 
 
-def current_properties(bronze_properties: DataFrame) -> DataFrame:
+def current_properties(bronze_properties: DataFrame, observe_as: str | None = "property_rules") -> DataFrame:
     """Latest valid change per (itemid, property): a type-1 dimension.
 
     The greatest timestamp wins whatever the arrival order; among equal
     timestamps the greatest value wins (code-point order, a value beats NULL);
     a strictly newer NULL value replaces an older value.
     """
-    valid = expect_all(bronze_properties, PROPERTY_RULES).select(*PROPERTY_COLUMNS)
+    valid = expect_all(bronze_properties, PROPERTY_RULES, observe_as=observe_as).select(*PROPERTY_COLUMNS)
     return latest_per_key(valid, ["itemid", "property"], ["timestamp", "value"])
 
 

@@ -54,14 +54,19 @@ def typed_events(bronze: DataFrame, keep: tuple[str, ...] = (), fenced: bool = F
     )
 
 
-def valid_events(bronze: DataFrame, rules: dict[str, str] = EVENT_RULES) -> DataFrame:
-    """Typed events that pass every rule.
+def valid_events(bronze: DataFrame, rules: dict[str, str] = EVENT_RULES,
+                 observe_as: str | None = None) -> DataFrame:
+    """Typed events that pass every rule (failures per rule are published as
+    observed metrics when ``observe_as`` names them).
 
     The filter also reads ``_fence``, a non-deterministic column of the parse
     projection, so Spark cannot push the rules below the parse; pushed there,
     every rule would parse the JSON text again.
     """
     typed = typed_events(bronze, fenced=True)
+    if observe_as:
+        typed = typed.observe(observe_as, F.count(F.lit(1)).alias("rows"),
+                              *[F.count_if(~passes(sql)).alias(name) for name, sql in rules.items()])
     return typed.where(passes_all(rules) & (F.col("_fence") >= 0)).drop("_fence")
 
 
@@ -76,7 +81,7 @@ def clean_events(bronze: DataFrame, rules: dict[str, str] = EVENT_RULES,
     watermark are discarded; on a batch every copy is collapsed and the
     earliest-arriving copy survives.
     """
-    valid = valid_events(bronze, rules)
+    valid = valid_events(bronze, rules, observe_as="event_rules")
     if valid.isStreaming:
         return valid.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(list(EVENT_KEY))
     return dedup_by_key(valid, EVENT_KEY, prefer=("approximateArrivalTimestamp", "ingestion_time"))

@@ -150,3 +150,18 @@ def test_backfill_replaces_and_stream_continues(spark):
     jobs.ingest_events(spark, folder, ws)
     jobs.clean_events(spark, ws)
     assert _minutes(jobs.clean_event_table(spark, ws)) == [1, 2, 3, 30]
+
+
+def test_rule_failures_are_reported_per_batch(spark):
+    ws = Workspace.under_checkpoint_dir(spark)
+    folder = ws.landing("records")
+    bodies = [payload(BASE_MS), payload(BASE_MS + 1, visitor=None), payload(BASE_MS + 2, event="View"),
+              "not json"]
+    records(spark, bodies).coalesce(1).write.mode("append").parquet(folder)
+    jobs.ingest_events(spark, folder, ws)
+    q = jobs.clean_events(spark, ws)
+    seen = [p["observedMetrics"]["event_rules"] for p in q.recentProgress
+            if p.get("observedMetrics", {}).get("event_rules")]
+    assert sum(m["rows"] for m in seen) == 4
+    assert sum(m["valid_visitor_and_item"] for m in seen) == 2
+    assert sum(m["valid_event_type"] for m in seen) == 2
