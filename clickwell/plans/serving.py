@@ -515,3 +515,22 @@ WITH c AS ({_CLEAN}), n AS (SELECT count(*) AS total FROM c)
 SELECT itemid, count(*) AS count_est, CAST(count(*) AS DOUBLE) / max(total) AS share_est
 FROM c, n GROUP BY itemid HAVING count(*) >= 0.001 * max(total)
 """
+
+
+# --- dashboard queries (Spark SQL over the published serving tables) ---------------
+
+DASHBOARD_FUNNEL_ITEMS = """
+SELECT SUM(unique_items) AS sum_unique_items, event
+FROM serving.sales_funnel_summary GROUP BY event
+"""
+
+DASHBOARD_LEADERBOARD = """
+SELECT categoryid, itemid, event, interaction_count, unique_visitors, first_interaction, last_interaction,
+       parentid, source_file, ingestion_time, parent_categoryid, rank
+FROM serving.trending_products_leaderboard
+"""
+
+DASHBOARD_ACTIVITY_TOTALS = """
+SELECT event, SUM(event_count) AS sum_event_count
+FROM serving.user_activity_aggregates GROUP BY event
+"""

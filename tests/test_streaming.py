@@ -165,3 +165,25 @@ def test_rule_failures_are_reported_per_batch(spark):
     assert sum(m["rows"] for m in seen) == 4
     assert sum(m["valid_visitor_and_item"] for m in seen) == 2
     assert sum(m["valid_event_type"] for m in seen) == 2
+
+
+def test_dashboard_reads_published_tables(spark, sf0001):
+    from clickwell.sources.catalog_tables import publish
+    from tests.compare import spark_rows
+    ws = Workspace.under_checkpoint_dir(spark)
+    jobs.run_event_streams(spark, raw.table_path(sf0001, "event_records"), ws)
+    ep_catalog = ep.product_dimension(spark, sf0001)
+    versions.write_version(ep.clean_categories(spark, sf0001), ws.silver_categories)
+    versions.write_version(ep_catalog, ws.gold_products)
+    jobs.refresh_serving(spark, ws)
+    names = publish(spark, ws)
+    assert {"serving.sales_funnel_summary", "serving.trending_products_leaderboard",
+            "serving.user_activity_aggregates", "silver.transform_events"} <= set(names)
+    funnel = versions.read_current(spark, ws.serving_funnel)
+    assert spark_rows(spark.sql(serving.DASHBOARD_FUNNEL_ITEMS)) == spark_rows(serving.report_funnel_items(funnel))
+    board = versions.read_current(spark, ws.serving_leaderboard)
+    assert spark_rows(spark.sql(serving.DASHBOARD_LEADERBOARD)) == spark_rows(serving.report_leaderboard(board))
+    totals = serving.report_activity_totals(jobs.activity_table(spark, ws))
+    assert spark_rows(spark.sql(serving.DASHBOARD_ACTIVITY_TOTALS)) == spark_rows(totals)
+    assert spark.table("silver.transform_events").count() == \
+        jobs.read_table(spark, ws.silver_events, CLEAN_EVENT_SCHEMA).count()
