@@ -232,6 +232,16 @@ def trending_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.trending_items(_clean(spark, tables_dir))
 
 
+@in_utc
+def item_daily_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return serving.item_daily_performance(_clean(spark, tables_dir))
+
+
+@in_utc
+def hour_of_day_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return serving.hour_of_day_funnel(_clean(spark, tables_dir))
+
+
 @in_utc
 def item_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.item_conversion(_clean(spark, tables_dir))

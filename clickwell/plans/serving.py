@@ -271,6 +271,27 @@ def trending_items(clean: DataFrame, k: int = 20, min_recent: int = 5) -> DataFr
     return best.select(F.row_number().over(w).cast("int").alias("rank"), "itemid", "recent", "previous", "score")
 
 
+def item_daily_performance(clean: DataFrame) -> DataFrame:
+    """Views, cart additions, purchases, distinct visitors and buyers per item
+    and UTC day: the daily trend behind the five-minute item windows."""
+    t = clean.where(F.col("event_time").isNotNull())
+    return t.groupBy("itemid", F.to_date("event_time").alias("event_date")).agg(
+        F.count_if(_is("view")).alias("views"),
+        F.count_if(_is("addtocart")).alias("carts"),
+        F.count_if(_is("transaction")).alias("purchases"),
+        F.count_distinct("visitorid").alias("visitors"),
+        F.count_distinct(F.when(_is("transaction"), F.col("visitorid"))).alias("buyers"))
+
+
+def hour_of_day_funnel(clean: DataFrame) -> DataFrame:
+    """Funnel per UTC hour of the day (0-23) over all days: when shoppers
+    browse and when they buy, each hour's counts as a share of its views."""
+    t = clean.where(F.col("event_time").isNotNull()).withColumn("hour_of_day", F.hour("event_time"))
+    g = _event_stats(t, ["hour_of_day"])
+    return g.select("hour_of_day", "event", "event_count", "unique_visitors", "unique_items",
+                    percent_half_up(F.col("event_count"), _views_in_group(["hour_of_day"])).alias("rate_from_view"))
+
+
 def item_conversion(clean: DataFrame) -> DataFrame:
     """Views, cart additions, purchases, buyers and rates per item."""
     g = clean.groupBy("itemid").agg(
@@ -534,3 +555,20 @@ DASHBOARD_ACTIVITY_TOTALS = """
 SELECT event, SUM(event_count) AS sum_event_count
 FROM serving.user_activity_aggregates GROUP BY event
 """
+
+
+ITEM_DAILY_PERFORMANCE_SQL = f"""
+SELECT itemid, CAST(event_time AS DATE) AS event_date, count(*) FILTER (WHERE event = 'view') AS views,
+       count(*) FILTER (WHERE event = 'addtocart') AS carts, count(*) FILTER (WHERE event = 'transaction') AS purchases,
+       count(DISTINCT visitorid) AS visitors, count(DISTINCT visitorid) FILTER (WHERE event = 'transaction') AS buyers
+FROM ({_CLEAN}) WHERE event_time IS NOT NULL GROUP BY 1, 2
+"""
+
+HOUR_OF_DAY_FUNNEL_SQL = f"""
+SELECT hour_of_day, event, event_count, unique_visitors, unique_items,
+       {sql_common.percent_sql("event_count", "views")} AS rate_from_view
+FROM (SELECT *, coalesce(max(event_count) FILTER (WHERE event = 'view') OVER (PARTITION BY hour_of_day), 0) AS views
+      FROM (SELECT CAST(hour(event_time) AS INTEGER) AS hour_of_day, event, count(*) AS event_count,
+                   count(DISTINCT visitorid) AS unique_visitors, count(DISTINCT itemid) AS unique_items
+            FROM ({_CLEAN}) WHERE event_time IS NOT NULL GROUP BY ALL))
+"""
