@@ -60,3 +60,13 @@ def test_running_max_without_groups(spark, skewed):
     out = with_running_max(skewed, [], "t", "v", "m", strictly_before=True, partitions=4)
     ref = skewed.withColumn("m", F.max("v").over(Window.orderBy("t").rangeBetween(Window.unboundedPreceding, -1)))
     assert _by_id(out, "m") == _by_id(ref, "m")
+
+
+def test_hot_group_is_split_into_balanced_chunks(spark, skewed):
+    from clickwell.operators.ordered import PART, range_partitioned
+    n = 8
+    parts = range_partitioned(skewed, ["g", "t", "id"], partitions=n)
+    sizes = [r["count"] for r in parts.groupBy(PART).count().collect()]
+    hot = parts.where("g = 1").select(PART).distinct().count()
+    assert hot >= 3                                  # the 60% group spans several chunks
+    assert max(sizes) <= 3 * skewed.count() / n      # no chunk holds much more than its share

@@ -187,3 +187,19 @@ def test_dashboard_reads_published_tables(spark, sf0001):
     assert spark_rows(spark.sql(serving.DASHBOARD_ACTIVITY_TOTALS)) == spark_rows(totals)
     assert spark.table("silver.transform_events").count() == \
         jobs.read_table(spark, ws.silver_events, CLEAN_EVENT_SCHEMA).count()
+
+
+def test_streamed_shard_load_and_quarantine(spark, sf0001):
+    ws = Workspace.under_checkpoint_dir(spark)
+    path = raw.table_path(sf0001, "event_records")
+    live.run_shard_load(spark, path, ws)
+    streamed = spark.read.parquet(live.live_table(ws, "shard_load")).drop("batch")
+    batch = ep.shard_load(spark, sf0001)
+    top = raw.event_records(spark, sf0001).agg(F.max("approximateArrivalTimestamp")).first()[0]
+    closed = batch.where(F.col("arrival_hour") + F.expr("INTERVAL 1 HOUR")
+                         <= F.lit(top) - F.expr("INTERVAL 10 MINUTES"))
+    assert streamed.exceptAll(closed).count() == 0 and closed.exceptAll(streamed).count() == 0
+    jobs.ingest_events(spark, path, ws)
+    live.run_quarantine(spark, ws)
+    stored = spark.read.parquet(ws.table("bronze", "quarantine_events"))
+    assert stored.count() == ep.quarantine_events(spark, sf0001).count()
