@@ -36,6 +36,13 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.clean_events(raw.bronze_events(spark, tables_dir))
 
 
+def _clean_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean events materialized once, for jobs whose plan reads them in
+    several branches (a global maximum next to the rows, or two aggregates
+    joined back): without it every branch would parse the records again."""
+    return _clean(spark, tables_dir).checkpoint()
+
+
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.current_properties(raw.bronze_properties(spark, tables_dir))
 
@@ -138,7 +145,7 @@ def duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @in_utc
 def arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return events.arrival_lag(_clean(spark, tables_dir))
+    return events.arrival_lag(_clean_once(spark, tables_dir))
 
 
 @in_utc
@@ -172,7 +179,7 @@ def report_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @in_utc
 def report_activity_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return serving.report_activity_totals(serving.user_activity(_clean(spark, tables_dir)))
+    return serving.report_activity_totals(serving.user_activity(_clean_once(spark, tables_dir)))
 
 
 @in_utc
@@ -182,12 +189,12 @@ def funnel_dropoff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @in_utc
 def item_performance_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return serving.item_performance(_clean(spark, tables_dir))
+    return serving.item_performance(_clean_once(spark, tables_dir))
 
 
 @in_utc
 def user_activity_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return serving.user_activity(_clean(spark, tables_dir))
+    return serving.user_activity(_clean_once(spark, tables_dir))
 
 
 @in_utc
@@ -229,7 +236,7 @@ def category_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @in_utc
 def trending_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return serving.trending_items(_clean(spark, tables_dir))
+    return serving.trending_items(_clean_once(spark, tables_dir))
 
 
 @in_utc
@@ -269,7 +276,7 @@ def approx_item_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @in_utc
 def heavy_hitter_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return serving.heavy_hitter_items(_clean(spark, tables_dir))
+    return serving.heavy_hitter_items(_clean_once(spark, tables_dir))
 
 
 # --- behaviour -------------------------------------------------------------------
@@ -281,12 +288,12 @@ def visitor_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @in_utc
 def abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return behaviour.abandoned_carts(_clean(spark, tables_dir))
+    return behaviour.abandoned_carts(_clean_once(spark, tables_dir))
 
 
 @in_utc
 def time_to_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return behaviour.time_to_purchase(_clean(spark, tables_dir))
+    return behaviour.time_to_purchase(_clean_once(spark, tables_dir))
 
 
 @in_utc
@@ -301,7 +308,7 @@ def session_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @in_utc
 def visitor_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return behaviour.visitor_funnel(_clean(spark, tables_dir))
+    return behaviour.visitor_funnel(_clean_once(spark, tables_dir))
 
 
 @in_utc
@@ -316,7 +323,7 @@ def transaction_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @in_utc
 def basket_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return behaviour.basket_pairs(_clean(spark, tables_dir))
+    return behaviour.basket_pairs(_clean_once(spark, tables_dir))
 
 
 @in_utc
@@ -336,17 +343,17 @@ def item_transition_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @in_utc
 def daily_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return behaviour.daily_visitors(_clean(spark, tables_dir))
+    return behaviour.daily_visitors(_clean_once(spark, tables_dir))
 
 
 @in_utc
 def crawler_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return behaviour.crawler_visitors(_clean(spark, tables_dir))
+    return behaviour.crawler_visitors(_clean_once(spark, tables_dir))
 
 
 @in_utc
 def new_items_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return behaviour.new_items_daily(_clean(spark, tables_dir), _current(spark, tables_dir))
+    return behaviour.new_items_daily(_clean_once(spark, tables_dir), _current(spark, tables_dir))
 
 
 @in_utc
@@ -493,7 +500,7 @@ def item_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @in_utc
 def visitor_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.visitor_segments(_clean(spark, tables_dir))
+    return models.visitor_segments(_clean_once(spark, tables_dir))
 
 
 @in_utc
