@@ -270,3 +270,13 @@ SELECT 'category_edges', file_name, CAST(sum(n) AS BIGINT),
 FROM (SELECT file_name, categoryid, parentid, count(*) AS n FROM category_edges GROUP BY ALL)
 GROUP BY file_name
 """
+
+INGEST_PROPERTIES_SQL = """
+SELECT timestamp, itemid, property, value, file_name AS source_file, CAST(NULL AS TIMESTAMP) AS ingestion_time
+FROM property_changes
+"""
+
+INGEST_CATEGORIES_SQL = """
+SELECT categoryid, parentid, file_name AS source_file, CAST(NULL AS TIMESTAMP) AS ingestion_time
+FROM category_edges
+"""

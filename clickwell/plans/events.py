@@ -319,3 +319,10 @@ FROM (SELECT shardId, date_trunc('hour', timezone('UTC', approximateArrivalTimes
       FROM event_records GROUP BY ALL)
 GROUP BY shardId, arrival_hour
 """
+
+INGEST_EVENTS_SQL = """
+SELECT decode(data) AS raw_payload, partitionKey, sequenceNumber,
+       timezone('UTC', approximateArrivalTimestamp) AS approximateArrivalTimestamp,
+       CAST(NULL AS TIMESTAMP) AS ingestion_time
+FROM event_records
+"""
