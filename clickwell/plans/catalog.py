@@ -33,12 +33,17 @@ def clean_categories(bronze_categories: DataFrame) -> DataFrame:
                         ["categoryid", "parentid"], prefer=["ingestion_time", "source_file"])
 
 
-def current_properties(bronze_properties: DataFrame, observe_as: str | None = "property_rules") -> DataFrame:
+def current_properties(bronze_properties: DataFrame, observe_as: str | None = None) -> DataFrame:
     """Latest valid change per (itemid, property): a type-1 dimension.
 
     The greatest timestamp wins whatever the arrival order; among equal
     timestamps the greatest value wins (code-point order, a value beats NULL);
     a strictly newer NULL value replaces an older value.
+
+    ``observe_as`` publishes per-rule failure counts as observed metrics; it
+    is off by default because Spark never pushes a filter through an
+    observation, and readers that want one property (``product_dimension``)
+    rely on that filter reaching the scan.
     """
     valid = expect_all(bronze_properties, PROPERTY_RULES, observe_as=observe_as).select(*PROPERTY_COLUMNS)
     return latest_per_key(valid, ["itemid", "property"], ["timestamp", "value"])
