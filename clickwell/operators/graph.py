@@ -40,14 +40,15 @@ def ancestor_pairs(edges: DataFrame, child: str = "categoryid", parent: str = "p
 
 
 def stationary_rank(edges: DataFrame, src: str, dst: str, weight: str, damping: float = 0.85,
-                    relative_tolerance: float = 1e-7, max_iterations: int = 1000) -> DataFrame:
+                    relative_tolerance: float = 1e-7, max_iterations: int = 1000,
+                    check_every: int = 5) -> DataFrame:
     """Weighted PageRank by power iteration: (node, score), scores summing to 1.
 
     score(v) = (1-d)/n + d * (sum over u->v of score(u) * w(u,v) / out(u)
     + sum over dangling u of score(u) / n).  Edges are grouped by source once
     and reused; each iteration is one join and one aggregate, checkpointed so
-    the plan stays one step deep.  Iteration stops when the total absolute
-    change of a step is below ``relative_tolerance`` times the smallest
+    the plan stays one step deep.  Every ``check_every`` steps, iteration
+    stops when the total absolute change of the last step is below ``relative_tolerance`` times the smallest
     possible score, (1-d)/n, which bounds every node's relative error by a
     small multiple of ``relative_tolerance``.
     """
@@ -65,7 +66,7 @@ def stationary_rank(edges: DataFrame, src: str, dst: str, weight: str, damping:
     ranks = nodes.join(sources, "node", "left") \
         .select("node", F.lit(1.0 / n).alias("score"), F.coalesce("dangling", F.lit(True)).alias("dangling")) \
         .checkpoint()
-    for _ in range(max_iterations):
+    for step in range(max_iterations):
         dangling_mass = ranks.where("dangling").agg(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
         flow = ranks.join(e, ranks["node"] == e["u"]) \
             .groupBy(F.col("v").alias("node")).agg(F.sum(F.col("score") * F.col("p")).alias("_in"))
@@ -75,8 +76,9 @@ def stationary_rank(edges: DataFrame, src: str, dst: str, weight: str, damping:
             .alias("score"),
             "dangling",
             F.col("score").alias("_old")).checkpoint()
-        change = nxt.agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0]
         ranks = nxt.drop("_old")
-        if change is not None and change < tolerance:
-            break
+        if step % check_every == check_every - 1:
+            change = nxt.agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0]
+            if change is not None and change < tolerance:
+                break
     return ranks.select("node", "score")
