@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwell.functions.funnel import percent_half_up, stage_label, stage_number
+from clickwell.functions.sketches import distinct_estimate
 from clickwell.operators.ordered import with_row_number
 from clickwell.plans import sql_common
 from clickwell.plans.catalog import CATEGORY_DEPTH_SQL, item_categories
@@ -147,9 +148,9 @@ def item_performance(clean: DataFrame, size: str = ITEM_WINDOW, delay: str = ITE
 
 def traffic_windows(clean: DataFrame, size: str = TRAFFIC_WINDOW, exact: bool = False) -> DataFrame:
     """Events and distinct visitors and items per tumbling window and event
-    type; estimates (HyperLogLog++, 5% relative standard deviation) unless
-    ``exact``."""
-    distinct = (lambda c: F.count_distinct(c)) if exact else (lambda c: F.approx_count_distinct(c, 0.05))
+    type; sketch estimates (5% relative standard error, exact for small
+    groups) unless ``exact``."""
+    distinct = (lambda c: F.count_distinct(c)) if exact else (lambda c: distinct_estimate(c, 0.05))
     g = clean.where(F.col("event_time").isNotNull()) \
         .groupBy(F.window("event_time", size).alias("window"), "event").agg(
             F.count(F.lit(1)).alias("event_count"),
@@ -322,8 +323,8 @@ def approx_daily_visitors(clean: DataFrame, rsd: float = 0.05) -> DataFrame:
     t = clean.where(F.col("event_time").isNotNull())
     return t.groupBy(F.to_date("event_time").alias("event_date"), "event").agg(
         F.count(F.lit(1)).alias("event_count"),
-        F.approx_count_distinct("visitorid", rsd).alias("visitors_est"),
-        F.approx_count_distinct("itemid", rsd).alias("items_est"))
+        distinct_estimate("visitorid", rsd).alias("visitors_est"),
+        distinct_estimate("itemid", rsd).alias("items_est"))
 
 
 def approx_lag_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -344,8 +345,8 @@ def approx_item_reach(clean: DataFrame, rsd: float = 0.05) -> DataFrame:
     """Interactions and estimated distinct visitors and buyers per item."""
     return clean.groupBy("itemid").agg(
         F.count(F.lit(1)).alias("interactions"),
-        F.approx_count_distinct("visitorid", rsd).alias("visitors_est"),
-        F.approx_count_distinct(F.when(_is("transaction"), F.col("visitorid")), rsd).alias("buyers_est"))
+        distinct_estimate("visitorid", rsd).alias("visitors_est"),
+        distinct_estimate(F.when(_is("transaction"), F.col("visitorid")), rsd).alias("buyers_est"))
 
 
 def heavy_hitter_items(clean: DataFrame, support: float = 0.001) -> DataFrame:
