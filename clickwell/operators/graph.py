@@ -41,25 +41,32 @@ def ancestor_pairs(edges: DataFrame, child: str = "categoryid", parent: str = "p
 
 def stationary_rank(edges: DataFrame, src: str, dst: str, weight: str, damping: float = 0.85,
                     relative_tolerance: float = 1e-7, max_iterations: int = 1000,
-                    check_every: int = 5) -> DataFrame:
+                    steps_per_job: int = 4) -> DataFrame:
     """Weighted PageRank by power iteration: (node, score), scores summing to 1.
 
     score(v) = (1-d)/n + d * (sum over u->v of score(u) * w(u,v) / out(u)
-    + sum over dangling u of score(u) / n).  Edges are grouped by source once
-    and reused; each iteration is one join and one aggregate, checkpointed so
-    the plan stays one step deep.  Every ``check_every`` steps, iteration
-    stops when the total absolute change of the last step is below ``relative_tolerance`` times the smallest
-    possible score, (1-d)/n, which bounds every node's relative error by a
-    small multiple of ``relative_tolerance``.
+    + sum over dangling u of score(u) / n).
+
+    Edges are normalised once; every node also gets a zero-weight loop, so one
+    join and one aggregate per step yield every node's new score together
+    with its previous one.  ``steps_per_job`` steps run as one Spark job and
+    the result is checkpointed, which keeps the plan a few steps deep.  After
+    each job, iteration stops when the total absolute change of the last step
+    is below ``relative_tolerance`` times the smallest possible score,
+    (1-d)/n, which bounds every node's relative error by a small multiple of
+    ``relative_tolerance``.
     """
     spark = edges.sparkSession
     e = edges.groupBy(F.col(src).alias("u"), F.col(dst).alias("v")).agg(F.sum(weight).cast("double").alias("w"))
     out = e.groupBy("u").agg(F.sum("w").alias("out"))
-    e = e.join(out, "u").select("u", "v", (F.col("w") / F.col("out")).alias("p")).checkpoint()
+    e = e.join(out, "u").select("u", "v", (F.col("w") / F.col("out")).alias("p"), F.lit(False).alias("_self"))
     nodes = e.select(F.col("u").alias("node")).union(e.select(F.col("v").alias("node"))).distinct().checkpoint()
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node int, score double")
+    loops = nodes.select(F.col("node").alias("u"), F.col("node").alias("v"), F.lit(0.0).alias("p"),
+                         F.lit(True).alias("_self"))
+    graph = e.unionByName(loops).checkpoint()
     base = (1.0 - damping) / n
     tolerance = relative_tolerance * base
     sources = out.select(F.col("u").alias("node"), F.lit(False).alias("dangling"))
@@ -68,17 +75,20 @@ def stationary_rank(edges: DataFrame, src: str, dst: str, weight: str, damping:
         .checkpoint()
     for step in range(max_iterations):
         dangling_mass = ranks.where("dangling").agg(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
-        flow = ranks.join(e, ranks["node"] == e["u"]) \
-            .groupBy(F.col("v").alias("node")).agg(F.sum(F.col("score") * F.col("p")).alias("_in"))
-        nxt = ranks.join(flow, "node", "left").select(
-            "node",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + dangling_mass / F.lit(n)))
-            .alias("score"),
-            "dangling",
-            F.col("score").alias("_old")).checkpoint()
-        ranks = nxt.drop("_old")
-        if step % check_every == check_every - 1:
+        moved = ranks.join(graph, ranks["node"] == graph["u"]).groupBy(F.col("v").alias("node")).agg(
+            F.sum(F.col("score") * F.col("p")).alias("_in"),
+            F.max(F.when(F.col("_self"), F.col("dangling"))).alias("dangling"),
+            F.max(F.when(F.col("_self"), F.col("score"))).alias("_old"))
+        nxt = moved.select(
+            "node", (F.lit(base) + F.lit(damping) * (F.col("_in") + dangling_mass / F.lit(n))).alias("score"),
+            "dangling", "_old")
+        last = step == max_iterations - 1
+        if step % steps_per_job == steps_per_job - 1 or last:
+            nxt = nxt.checkpoint()
             change = nxt.agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0]
+            ranks = nxt.drop("_old")
             if change is not None and change < tolerance:
                 break
+        else:
+            ranks = nxt.drop("_old")
     return ranks.select("node", "score")
