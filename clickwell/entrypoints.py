@@ -239,6 +239,11 @@ def trending_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.trending_items(_clean_once(spark, tables_dir))
 
 
+@in_utc
+def category_trending(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return serving.category_trending(_clean_once(spark, tables_dir), _current(spark, tables_dir))
+
+
 @in_utc
 def item_daily_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.item_daily_performance(_clean(spark, tables_dir))
