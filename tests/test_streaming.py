@@ -203,3 +203,20 @@ def test_streamed_shard_load_and_quarantine(spark, sf0001):
     live.run_quarantine(spark, ws)
     stored = spark.read.parquet(ws.table("bronze", "quarantine_events"))
     assert stored.count() == ep.quarantine_events(spark, sf0001).count()
+
+
+def test_session_boundary_matches_batch(spark):
+    ws = Workspace.under_checkpoint_dir(spark)
+    folder = ws.landing("records")
+    minutes = [0, 30, 61, 200]          # 30 min later: same session; 31 min later: new session
+    _deliver(spark, folder, minutes, 0)
+    jobs.ingest_events(spark, folder, ws)
+    jobs.clean_events(spark, ws)
+    clean = jobs.read_table(spark, ws.silver_events, CLEAN_EVENT_SCHEMA)
+    batch = sorted((r.events, int((r.session_start - BASE).total_seconds() // 60))
+                   for r in behaviour.visitor_sessions(clean).collect())
+    assert batch == [(1, 61), (1, 200), (2, 0)]
+    live.run_stream_sessions(spark, ws)
+    streamed = sorted((r.events, int((r.session_start - BASE).total_seconds() // 60))
+                      for r in spark.read.parquet(live.live_table(ws, "stream_sessions")).collect())
+    assert streamed == [(1, 61), (2, 0)]    # the session at 200 has not ended yet
