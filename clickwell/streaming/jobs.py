@@ -84,7 +84,7 @@ def start_query(writer, trigger: dict, path: str | None = None,
                 state_partitions: int | None = None) -> StreamingQuery:
     """Start a streaming write; with a run-until-caught-up trigger, wait for it."""
     writer = writer.trigger(**trigger)
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
     with _query_settings(spark, state_partitions):
         q = writer.start(path) if path else writer.start()
     if _blocking(trigger):
