@@ -153,12 +153,21 @@ def merge_property_changes(state: DataFrame | None, changes: DataFrame) -> DataF
 
     The same total order as ``current_properties`` (timestamp, then value)
     decides every key, so the merge is order-independent and a replay
-    reproduces the same table."""
+    reproduces the same table.  Only keys the delivery touches are merged:
+    the rest of the state passes through an anti-join with the delivery's
+    keys, which adaptive execution turns into a broadcast join when the
+    delivery is small, so the stored state is read but not shuffled.
+    """
+    keys = ["itemid", "property"]
     latest = catalog.current_properties(changes)
     if state is None:
         return latest
-    return latest_per_key(state.select(*latest.columns).unionByName(latest),
-                          ["itemid", "property"], ["timestamp", "value"])
+    state = state.select(*latest.columns)
+    touched = latest.select(*keys)
+    untouched = state.join(touched, keys, "left_anti")
+    merged = latest_per_key(state.join(touched, keys, "left_semi").unionByName(latest), keys,
+                            ["timestamp", "value"])
+    return untouched.unionByName(merged).select(*latest.columns)
 
 
 def upsert_properties(spark: SparkSession, ws: Workspace, trigger: dict = CAUGHT_UP) -> StreamingQuery:
