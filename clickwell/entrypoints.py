@@ -336,6 +336,11 @@ def view_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.view_transitions(_clean(spark, tables_dir))
 
 
+@in_utc
+def repeat_view_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.repeat_view_rate(_clean(spark, tables_dir))
+
+
 @in_utc
 def similar_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.similar_items(behaviour.view_transitions(_clean(spark, tables_dir)))

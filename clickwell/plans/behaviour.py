@@ -223,6 +223,19 @@ def view_transitions(clean: DataFrame, max_gap_seconds: int = 30 * 60,
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("visitorid").alias("visitors"))
 
 
+def repeat_view_rate(clean: DataFrame, within_hours: int = 24, partitions: int | None = None) -> DataFrame:
+    """Per UTC day: visitors who viewed something, and how many of them viewed
+    an item again within ``within_hours`` of their previous view of it."""
+    v = _timed(clean).where(_is("view")).select(
+        "visitorid", "itemid", "event_time", F.unix_micros("event_time").alias("_us"))
+    p = with_previous(v, ["visitorid", "itemid"], ["_us"], ["_us"], partitions=partitions)
+    repeat = F.col("prev__us").isNotNull() & (F.col("_us") - F.col("prev__us") <= F.lit(within_hours * 3_600_000_000))
+    days = p.groupBy("visitorid", F.to_date("event_time").alias("event_date")).agg(F.max(repeat).alias("_repeat"))
+    g = days.groupBy("event_date").agg(F.count(F.lit(1)).alias("viewers"),
+                                       F.count_if("_repeat").alias("repeat_viewers"))
+    return g.withColumn("repeat_rate", (F.col("repeat_viewers") / F.col("viewers")).cast("double"))
+
+
 def similar_items(transitions: DataFrame, k: int = 10) -> DataFrame:
     """For each item, the ``k`` items most related by browsing (cosine of
     undirected transition counts)."""
@@ -479,3 +492,15 @@ SELECT itemid, count(*) AS events, count(DISTINCT visitorid) AS visitors, min(ev
 FROM ({_CLEAN}) WHERE itemid NOT IN (SELECT DISTINCT itemid FROM ({sql_common.CURRENT_PROPERTIES_SQL}))
 GROUP BY itemid
 """
+
+REPEAT_VIEW_RATE_SQL = f"""
+WITH v AS (SELECT visitorid, itemid, event_time,
+                  lag(event_time) OVER (PARTITION BY visitorid, itemid ORDER BY event_time) AS prev
+           FROM {_TIMED} WHERE event = 'view'),
+d AS (SELECT visitorid, CAST(event_time AS DATE) AS event_date,
+             bool_or(prev IS NOT NULL AND epoch_us(event_time) - epoch_us(prev) <= 86400000000) AS rep
+      FROM v GROUP BY ALL)
+SELECT event_date, count(*) AS viewers, count(*) FILTER (WHERE rep) AS repeat_viewers,
+       CAST(count(*) FILTER (WHERE rep) AS DOUBLE) / count(*) AS repeat_rate
+FROM d GROUP BY event_date
+"""
