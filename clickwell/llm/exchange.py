@@ -63,8 +63,8 @@ def unpack_column(table: pa.Table, name: str) -> np.ndarray:
 
 
 def bucket_count(spark: SparkSession) -> int:
-    """Buckets for a shuffle, a few for each of its partitions so that they even out."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Buckets for a shuffle, more than its partitions so that they even out."""
+    return 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def hash_bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:

@@ -30,7 +30,7 @@ from clickwell.llm.textarrays import byte_hash, text_slices
 #: Length of the short string that makes an anchor.
 ANCHOR = 24
 #: Bytes of text whose anchors a task sorts together.
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 8 << 20
 
 _SENT = "bucket long, shared binary, lengths binary, rests binary, lefts binary, befores binary, keys binary, places binary, known_keys binary, known_places binary, known_lengths binary"
 _RESULT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary()), ("kept_sha256", pa.string())])
@@ -112,14 +112,16 @@ def _anchors(texts, key: np.ndarray, tag: np.ndarray, length: int, buckets: int)
     first = start[new]
     last = start[np.append(np.flatnonzero(new)[1:], len(start)) - 1]
     anchor, document = anchor[new], document[new]
-    # a row for each anchor: its bytes from the anchor on, then those before it read backwards
-    width = 2 * length - ANCHOR
-    column = np.arange(width)
-    at = np.where(column < length, anchor[:, None] + column, anchor[:, None] - 1 - (column - length))
-    valid = np.where(column < length, at < (last + length)[:, None], at >= first[:, None])
-    around = np.where(valid, data[np.clip(at, 0, len(data) - 1)] + np.uint8(1), np.uint8(0))  # no UTF-8 byte is 255
+    # a row for each anchor: its bytes from the anchor on, then those before it read backwards; 0 is no byte
+    left, right, room = anchor - first, last + length - anchor, length - ANCHOR
+    padded = np.zeros(len(data) + room + length, dtype=np.uint8)
+    np.add(data, 1, out=padded[room : room + len(data)])  # no UTF-8 byte is 255
+    near = np.lib.stride_tricks.sliding_window_view(padded, room + length)[anchor]
+    around = np.concatenate([near[:, room:], near[:, :room][:, ::-1]], axis=1)
+    around[:, :length][np.arange(length) >= right[:, None]] = 0
+    around[:, length:][np.arange(room) >= left[:, None]] = 0
     bucket = ex.hash_bucket(hashes[anchor], buckets)
-    return bucket, key[document], anchor - offsets[document] + (tag[document] << ex.OFFSET_BITS), around, anchor - first, last + length - anchor, len(data)
+    return bucket, key[document], anchor - offsets[document] + (tag[document] << ex.OFFSET_BITS), around, left, right, len(data)
 
 
 def _run(parts: list[np.ndarray], length: int, buckets: int) -> pa.RecordBatch:

@@ -20,7 +20,7 @@ from clickwell.llm import exchange as ex
 from clickwell.llm.textarrays import SPACED, RollingHash, text_slices, window_starts
 
 #: Windows that a task compares with each other before it sends them on.
-CHUNK_WINDOWS = 3_000_000
+CHUNK_WINDOWS = 2_000_000
 
 _SENT = "bucket long, once binary, keys binary, places binary, more binary, known_keys binary, known_places binary"
 _RESULT = "doc_id long, n_words long, n_removed long, kept_text string, kept_sha256 string"
