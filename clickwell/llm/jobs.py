@@ -6,11 +6,20 @@ query with its measures, and digests in place of long texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clickwell.llm.byte_pairs import encode_and_decode
+from clickwell.llm.decontamination import find_contamination
+from clickwell.llm.near_duplicates import near_duplicates
 from clickwell.llm.repeated_bytes import remove_repeated_strings
 from clickwell.llm.repeated_words import remove_repeated_passages
 
+#: Vocabulary file in the folder that TOKENIZER_DIR names.
+VOCABULARY = "byte_bpe_50k.json"
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -24,3 +33,20 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without passages of 35 words that occur more than once."""
     return remove_repeated_passages(table(spark, tables_dir, "documents"), keep_text=False).drop("kept_text")
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which benchmark items each document contains, and how many of its words they cover."""
+    found = find_contamination(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of near-duplicates of each document: at least 80% of the four-word shingles in common."""
+    return near_duplicates(table(spark, tables_dir, "documents"), shingle=4, percent=80)
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts of each document, with digests of its token ids and of the text decoded from them."""
+    tokens = encode_and_decode(table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    return tokens.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from clickwell.llm import exchange as ex
-from clickwell.llm.textarrays import byte_hash, text_slices
+from clickwell.llm.textarrays import byte_hash, least_in_windows, text_slices
 
 #: Length of the short string that makes an anchor.
 ANCHOR = 24
@@ -78,17 +78,6 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, keep_bytes: bool
     return ex.with_marks(docs, marks, buckets, cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
 
 
-def _least_in_windows(values: np.ndarray, size: int) -> np.ndarray:
-    """Minimum of each window of ``size`` values, from running minima of blocks."""
-    n = len(values)
-    blocks = np.full(-(-n // size) * size, np.iinfo(np.uint64).max, dtype=np.uint64)
-    blocks[:n] = values
-    blocks = blocks.reshape(-1, size)
-    after = np.minimum.accumulate(blocks, axis=1).ravel()
-    before = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    return np.minimum(before[: n - size + 1], after[size - 1 : n])
-
-
 def _anchors(texts, key: np.ndarray, tag: np.ndarray, length: int, buckets: int) -> tuple:
     """Stretches of text around each anchor: all windows of which it is the anchor."""
     data, offsets = texts.data, texts.offsets
@@ -99,7 +88,7 @@ def _anchors(texts, key: np.ndarray, tag: np.ndarray, length: int, buckets: int)
     hashes = byte_hash(data).windows(ANCHOR)
     # 40 bits of the hash, then the position, so that the least value also says where it is
     order = (hashes & np.uint64(((1 << 40) - 1) << 24)) | (np.arange(len(hashes), dtype=np.uint64) & np.uint64((1 << 24) - 1))
-    least = _least_in_windows(order, length - ANCHOR + 1)
+    least = least_in_windows(order, length - ANCHOR + 1)
     begins = np.zeros(len(data) + 1, dtype=np.int32)
     begins[offsets[row]] += 1
     begins[offsets[row + 1] - length + 1] -= 1

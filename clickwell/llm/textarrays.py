@@ -130,6 +130,17 @@ def window_starts(offsets: np.ndarray, size: int) -> np.ndarray:
     return np.flatnonzero(inside)
 
 
+def least_in_windows(values: np.ndarray, size: int) -> np.ndarray:
+    """Minimum of each window of ``size`` values, from running minima of blocks."""
+    n = len(values)
+    blocks = np.full(-(-n // size) * size, np.iinfo(np.uint64).max, dtype=np.uint64)
+    blocks[:n] = values
+    blocks = blocks.reshape(-1, size)
+    after = np.minimum.accumulate(blocks, axis=1).ravel()
+    before = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    return np.minimum(before[: n - size + 1], after[size - 1 : n])
+
+
 def byte_hash(data: np.ndarray) -> RollingHash:
     return RollingHash(_SYMBOLS[data])
 
