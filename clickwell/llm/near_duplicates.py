@@ -120,22 +120,19 @@ def _signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
 
 
 def _band_keys(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Keys of many documents by bucket; of documents here that share a key, all are linked to the first."""
+    """Keys of many documents by bucket; documents here that keys connect are linked to the smallest, which stands for all."""
     for batch in batches:
         for part in (batch.slice(i, 5000) for i in range(0, len(batch), 5000)):
             node = part.column("node").to_numpy()
             bands = np.frombuffer(b"".join(part.column("bands").to_pylist()), dtype=np.uint64).reshape(-1, 2 * BANDS)
             keys = mix(bands[:, :BANDS, None] + mix(bands[:, None, BANDS:])).ravel()
             nodes = np.repeat(node, BANDS * BANDS)
-            order = np.lexsort((nodes, keys))
-            keys, nodes = keys[order], nodes[order]
-            first = np.ones(len(keys), dtype=bool)
-            first[1:] = np.diff(keys) != 0
-            leader = nodes[np.maximum.accumulate(np.where(first, np.arange(len(keys)), 0))]
+            roots = _joined(keys, nodes)
+            pair = np.unique(np.stack([roots, nodes])[:, roots != nodes], axis=1)
+            keys, first = np.unique(keys, return_index=True)
             # a link found here travels as a key of its own, which its two ends share
-            pair = np.unique(np.stack([leader[~first], nodes[~first]]), axis=1)
             own = mix(pair[0].view(np.uint64) + mix(pair[1].view(np.uint64)))
-            keys, nodes = np.concatenate([keys[first], own, own]), np.concatenate([nodes[first], *pair])
+            keys, nodes = np.concatenate([keys, own, own]), np.concatenate([roots[first], *pair])
             order, bounds = ex.grouped(ex.hash_bucket(keys, buckets), buckets)
             full = np.flatnonzero(np.diff(bounds))
             parts = [order[bounds[b] : bounds[b + 1]] for b in full]
@@ -149,18 +146,36 @@ def _band_keys(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.R
 
 
 def _shared_keys(table: pa.Table) -> pa.Table:
-    """Links each document to the smallest that shares a key with it."""
+    """Links each document to the smallest that keys connect it with."""
     keys = np.frombuffer(b"".join(table.column("keys").to_pylist()), dtype=np.uint64)
     nodes = np.frombuffer(b"".join(table.column("nodes").to_pylist()), dtype=np.int64)
-    order = np.lexsort((nodes, keys))
-    keys, nodes = keys[order], nodes[order]
-    first = np.ones(len(keys), dtype=bool)
-    first[1:] = np.diff(keys) != 0
-    leader = nodes[np.maximum.accumulate(np.where(first, np.arange(len(keys)), 0))]
-    pair = np.unique(np.stack([leader[~first], nodes[~first]]), axis=1)
+    roots = _joined(keys, nodes)
+    pair = np.unique(np.stack([roots, nodes])[:, roots != nodes], axis=1)
     return pa.table({"a": pair[0], "b": pair[1]})
 
 
+def _joined(keys: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Smallest node that each entry's node is connected with by shared keys."""
+    order = np.argsort(keys)
+    same = np.diff(keys[order]) == 0
+    shared = np.zeros(len(keys), dtype=bool)
+    shared[order[1:][same]] = shared[order[:-1][same]] = True
+    names, entry = np.unique(nodes, return_inverse=True)
+    at = entry[shared]
+    _, key = np.unique(keys[shared], return_inverse=True)
+    root = np.arange(len(names))
+    while len(at):
+        least = np.full(key.max() + 1, len(names))
+        np.minimum.at(least, key, root[at])
+        new = root.copy()
+        np.minimum.at(new, at, least[key])
+        new = new[new]
+        if (new == root).all():
+            break
+        root = new
+    return names[root[entry]]
+
+
 def _similar(table: pa.Table, size: int, percent: int) -> pa.Table:
     """Compare the full sets of a group; returns links that connect all who are similar.
 

@@ -52,7 +52,9 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, keep_bytes: bool
     """
     if length <= ANCHOR:
         raise ValueError(f"length must be over {ANCHOR}")
-    buckets = ex.bucket_count(docs.sparkSession)
+    buckets = ex.bucket_count(docs.sparkSession)  # of suffixes; half as many of documents keep the marks' rows few
+    homes = buckets // 2
+    buckets *= 2
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple[np.ndarray, ...]] = []
@@ -68,14 +70,14 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, keep_bytes: bool
 
     def merge(table: pa.Table) -> pa.Table:
         marks = _later_copies(table, length)
-        return pa.Table.from_batches([ex.mark_rows(*marks, buckets)])
+        return pa.Table.from_batches([ex.mark_rows(*marks, homes)])
 
     def cut(table: pa.Table, marks: ex.Marks) -> pa.Table:
         return pa.Table.from_batches([x for batch in table.to_batches() for x in _cut(batch, marks, keep_bytes)], schema=_RESULT)
 
     sent = ex.keyed_texts(docs).select("key", "tag", "text").mapInArrow(send, _SENT)
     marks = sent.groupBy("bucket").applyInArrow(merge, ex.MARKS)
-    return ex.with_marks(docs, marks, buckets, cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
+    return ex.with_marks(docs, marks, homes, cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
 
 
 def _anchors(texts, key: np.ndarray, tag: np.ndarray, length: int, buckets: int) -> tuple:
