@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 from clickwell.llm.byte_pairs import encode_and_decode
 from clickwell.llm.decontamination import find_contamination
 from clickwell.llm.near_duplicates import near_duplicates
+from clickwell.llm.quality import classify_quality, compare_with_target, trusted_documents
 from clickwell.llm.repeated_bytes import remove_repeated_strings
 from clickwell.llm.repeated_words import remove_repeated_passages
+from clickwell.llm.secrets import KINDS, find_secrets
+from clickwell.llm.toxicity import held_out, score_toxicity, train_on
+from clickwell.llm.vector_search import quantized, top_products
 
 #: Vocabulary file in the folder that TOKENIZER_DIR names.
 VOCABULARY = "byte_bpe_50k.json"
@@ -50,3 +54,41 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts of each document, with digests of its token ids and of the text decoded from them."""
     tokens = encode_and_decode(table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
     return tokens.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def quality_perplexity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Perplexity of each document under a model of trusted text, and whether its language's threshold keeps it."""
+    return classify_quality(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 embeddings with the highest inner product for each twentieth embedding."""
+    vectors = quantized(table(spark, tables_dir, "embeddings"))
+    return top_products(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds credentials: counts by kind, a digest of the pattern matches, and all spans."""
+    spans = find_secrets(table(spark, tables_dir, "documents"))
+
+    def listed(part):
+        return F.array_join(F.transform(part, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["kind"] != "random")
+    return spans.select("doc_id", *map(count, KINDS[:3]), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is toxic, learned outside a held-out fifth of the labels."""
+    docs = table(spark, tables_dir, "documents").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    scored = score_toxicity(docs, train_on(docs, table(spark, tables_dir, "labels")))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def target_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-entropy difference of each document between models of good text and of all text."""
+    docs = table(spark, tables_dir, "documents")
+    return compare_with_target(docs, trusted_documents(docs, table(spark, tables_dir, "labels")))

@@ -36,10 +36,10 @@ def classify_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     known = docs.select("doc_id", "lang").where("doc_id is not null").groupBy("doc_id").agg(F.min("lang").alias("lang"))
     scored = scored.join(known, "doc_id", "left")
     trusted = trusted_documents(scored, labels)
-    limits = trusted.groupBy("lang").agg(F.percentile_approx("perplexity", KEEP, 10000).alias("own"))
+    limits = trusted.groupBy(F.col("lang").alias("language")).agg(F.percentile_approx("perplexity", KEEP, 10000).alias("own"))
     overall = trusted.agg(F.percentile_approx("perplexity", KEEP, 10000).alias("overall"))
     limit = F.coalesce("own", F.lit(overall.first()["overall"]).cast("double"), F.lit(float("inf")))
-    joined = scored.join(limits.withColumnRenamed("lang", "language"), F.col("lang").eqNullSafe(F.col("language")), "left")
+    joined = scored.join(limits, F.col("lang").eqNullSafe(F.col("language")), "left")
     return joined.select("doc_id", "lang", "perplexity", limit.alias("threshold"), F.coalesce(F.col("perplexity") <= limit, F.lit(False)).alias("kept"))
 
 
