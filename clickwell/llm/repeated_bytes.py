@@ -30,7 +30,9 @@ from clickwell.llm.textarrays import byte_hash, least_in_windows, text_slices
 #: Length of the short string that makes an anchor.
 ANCHOR = 24
 #: Bytes of text whose anchors a task sorts together.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 6 << 20
+#: Stretches of text that are compared whole at once; those with one anchor stay together.
+TOGETHER = 5000
 
 _SENT = "bucket long, shared binary, lengths binary, rests binary, lefts binary, befores binary, keys binary, places binary, known_keys binary, known_places binary, known_lengths binary"
 _RESULT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary()), ("kept_sha256", pa.string())])
@@ -168,8 +170,8 @@ def _common(a: bytes, b: bytes, known: int) -> int:
     return end
 
 
-def merge_runs(runs: list[Iterator[tuple[int, bytes]]]) -> Iterator[tuple[int, int]]:
-    """Merge sorted front-coded runs; yields each suffix's run and the prefix it shares with the one before.
+def merge_runs(runs: list[Iterator[tuple[int, bytes]]]) -> Iterator[tuple[int, int, bytes]]:
+    """Merge sorted front-coded runs; yields each suffix's run, the prefix it shares with the one before, and the suffix.
 
     A loser tree.  Every waiting suffix carries the length of the prefix it
     shares with the last suffix put out.  Of two, the one that shares more is
@@ -206,7 +208,7 @@ def merge_runs(runs: list[Iterator[tuple[int, bytes]]]) -> Iterator[tuple[int, i
         winners[node], losers[node] = (a, b) if beats(a, b) else (b, a)
     top = winners[1]
     while shared[top] != done:
-        yield top, shared[top]
+        yield top, shared[top], suffix[top]
         item = next(runs[top], None)
         shared[top], suffix[top] = (done, b"") if item is None else item
         node = (top + size) // 2
@@ -222,42 +224,48 @@ def _later_copies(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray,
     """Windows of a bucket that also start earlier, as marked stretches."""
     columns = {name: [ex.unpack(x) for x in table.column(name).to_pylist()] for name in ("shared", "lengths", "lefts", "keys", "places")}
     rests = [ex.expand(x) for x in table.column("rests").to_pylist()]
-    befores = [ex.expand(x) for x in table.column("befores").to_pylist()]
     runs = [_suffixes(*x) for x in zip(columns["shared"], columns["lengths"], rests, strict=True)]
-    merged = np.fromiter((x for pair in merge_runs(runs) for x in pair), dtype=np.int64).reshape(-1, 2)
-    run, shared = merged[:, 0], merged[:, 1]
-    order = np.argsort(run, kind="stable")  # a run's suffixes come out in their order
-    item = np.empty(len(run), dtype=np.int64)
-    item[order] = np.arange(len(run))
-    near = shared >= ANCHOR
-    near[:-1] |= near[1:]
-    chosen = np.sort(item[near])
-    key, place = (np.concatenate(columns[c])[chosen] for c in ("keys", "places"))
-    left, right = (np.concatenate(columns[c])[chosen] for c in ("lefts", "lengths"))
-    before_end = np.cumsum(np.concatenate(columns["lefts"]))[chosen]
-    before = b"".join(befores)
-    wanted, whole = set(chosen.tolist()), []
-    ends = iter(before_end.tolist())
-    lefts = iter(left.tolist())
-    n = 0
-    for x in zip(columns["shared"], columns["lengths"], rests, strict=True):
-        for _, suffix in _suffixes(*x):
-            if n in wanted:
-                end = next(ends)
-                whole.append(before[end - next(lefts) : end][::-1] + suffix)
-            n += 1
-    known = [ex.unpack_column(table, c) for c in ("known_keys", "known_places", "known_lengths")]
-    if not whole:
-        return known[0], known[1], known[2]
+    key, place, left = (np.concatenate(columns[c]) for c in ("keys", "places", "lefts"))
+    before, ends = b"".join(ex.expand(x) for x in table.column("befores").to_pylist()), np.cumsum(left)
+    at = np.cumsum([0, *map(len, columns["keys"])]).tolist()
+
+    found = [tuple(ex.unpack_column(table, c) for c in ("known_keys", "known_places", "known_lengths"))]
+    waiting: list[tuple[int, bytes]] = []
+    group: list[tuple[int, bytes]] = []
+
+    def compare() -> None:
+        items = np.array([i for i, _ in waiting])
+        whole = [before[end - n : end][::-1] + suffix for end, n, (_, suffix) in zip(ends[items].tolist(), left[items].tolist(), waiting, strict=True)]
+        found.append(_compare(whole, key[items], place[items] - left[items], length))
+        waiting.clear()
+
+    for run, shared, suffix in merge_runs(runs):
+        if shared < ANCHOR:  # another anchor begins
+            if len(group) > 1:
+                waiting += group
+                if len(waiting) >= TOGETHER:
+                    compare()
+            group = []
+        group.append((at[run], suffix))
+        at[run] += 1
+    if len(group) > 1:
+        waiting += group
+    if waiting:
+        compare()
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
+def _compare(whole: list[bytes], key: np.ndarray, begins: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Marks the windows of these stretches that also start earlier; ``begins`` has the places where they begin."""
     data = np.frombuffer(b"".join(whole), dtype=np.uint8)
-    size = left + right
+    size = np.array([len(x) for x in whole])
     begin = np.cumsum(size) - size
     windows = size - length + 1
     row = np.repeat(np.arange(len(size)), windows)
     step = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
     hashes = byte_hash(data).windows(length)[begin[row] + step]
     # the anchor's offset in the window need not be compared: equal windows have the same
-    start = (place - left)[row] + step
+    start = begins[row] + step
     offset = start & ex.OFFSET_MASK
     order = np.argsort(hashes)
     new = np.ones(len(order), dtype=bool)
@@ -275,7 +283,7 @@ def _later_copies(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray,
     last = later.copy()
     last[:-1] &= ~(later[1:] & (row[1:] == row[:-1]))
     lengths = start[last] - start[first] + length
-    return tuple(np.concatenate(x) for x in zip((key[row][first], start[first], lengths), known, strict=True))
+    return key[row][first], start[first], lengths
 
 
 def _cut(batch: pa.RecordBatch, marks: ex.Marks, keep_bytes: bool) -> Iterator[pa.RecordBatch]:

@@ -66,9 +66,10 @@ def test_merged_runs_are_sorted_and_know_shared_prefixes():
             last = x
 
     at, out = [0] * len(runs), []
-    for run, shared in repeated_bytes.merge_runs([coded(r) for r in runs]):
+    for run, shared, suffix in repeated_bytes.merge_runs([coded(r) for r in runs]):
         x = runs[run][at[run]]
         at[run] += 1
+        assert suffix == x
         if out:
             assert shared == repeated_bytes._common(out[-1], x, 0)
         out.append(x)
