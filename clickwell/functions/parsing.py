@@ -42,17 +42,29 @@ def decode_payload(c: Column | str) -> Column:
     return _col(c).cast("string")
 
 
+def _one_object(c: Column | str) -> Column:
+    """The payload struct of a text that is exactly one JSON object, else NULL.
+
+    The text is read as the only element of an array, so a second object or
+    anything else after the first makes it no single element.
+    """
+    elements = F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), T.ArrayType(PAYLOAD_SCHEMA), {"allowSingleQuotes": "false"})
+    # the lambda names the parsed array, which is then parsed once
+    return F.get(F.transform(F.array(elements), lambda e: F.when(F.size(e) == 1, F.get(e, F.lit(0)))), F.lit(0))
+
+
 def is_json_object(c: Column | str) -> Column:
     """True when the text is one JSON object, false otherwise (never NULL)."""
-    return F.coalesce(F.json_object_keys(_col(c)).isNotNull(), F.lit(False))
+    return F.coalesce(F.json_object_keys(_col(c)).isNotNull() & _one_object(c).isNotNull(), F.lit(False))
 
 
 def parse_payload(c: Column | str) -> Column:
-    """JSON text to a struct of payload fields; a body that is not one JSON
-    object gives a struct whose fields are all NULL."""
-    return F.from_json(_col(c), PAYLOAD_SCHEMA)
+    """JSON text to a struct of payload fields; all are NULL when the text is
+    not one JSON object."""
+    return _one_object(c)
 
 
 def epoch_ms_to_timestamp(c: Column | str) -> Column:
-    """Epoch milliseconds to a timestamp, exactly (no pass through a double)."""
-    return F.timestamp_millis(_col(c))
+    """Epoch milliseconds to a timestamp, exactly (no pass through a double);
+    NULL when the time is out of range."""
+    return F.timestamp_micros(F.try_multiply(_col(c).cast("long"), F.lit(1000).cast("long")))

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def ancestor_pairs(edges: DataFrame, child: str = "categoryid", parent: str = "parentid",
-                   max_rounds: int | None = None) -> DataFrame:
+def ancestor_pairs(edges: DataFrame, child: str = "categoryid", parent: str = "parentid") -> DataFrame:
     """Transitive closure with shortest distances: (categoryid, ancestorid, distance).
 
     Breadth-first: round k extends the pairs found in round k-1 by one edge and
@@ -26,7 +25,7 @@ def ancestor_pairs(edges: DataFrame, child: str = "categoryid", parent: str = "p
                      F.lit(1).alias("distance")).checkpoint()
     frontier = found
     rounds = 1
-    while max_rounds is None or rounds < max_rounds:
+    while True:
         step = frontier.join(e, frontier["ancestorid"] == e["_c"]) \
             .select("categoryid", F.col("_p").alias("ancestorid")).distinct()
         new = step.join(found, ["categoryid", "ancestorid"], "left_anti") \

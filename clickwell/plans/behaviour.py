@@ -244,7 +244,7 @@ def similar_items(transitions: DataFrame, k: int = 10) -> DataFrame:
     co = both.groupBy("a", "b").agg(F.sum("transitions").cast("long").alias("co"))
     deg = co.groupBy("a").agg(F.sum("co").alias("_deg"))
     scored = co.join(deg, "a").join(deg.select(F.col("a").alias("b"), F.col("_deg").alias("_degb")), "b") \
-        .withColumn("similarity", (F.col("co") / F.sqrt(F.col("_deg") * F.col("_degb"))).cast("double"))
+        .withColumn("similarity", (F.col("co") / F.sqrt(F.col("_deg").cast("double") * F.col("_degb"))).cast("double"))
     w = Window.partitionBy("a").orderBy(F.desc("similarity"), F.desc("co"), F.asc("b"))
     ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select(F.col("a").alias("itemid"), "rank", F.col("b").alias("neighbor"), "co", "similarity")

@@ -136,3 +136,16 @@ def test_ancestry_survives_loops(spark):
     depth = {r.categoryid: (r.depth, r.root_id, r.in_loop) for r in catalog.category_depth(cats).collect()}
     assert depth[1] == (0, 1, False) and depth[3] == (2, 1, False)
     assert depth[4] == (None, None, True) and depth[6] == (None, None, True)
+
+
+def test_only_one_json_object_is_a_payload(spark):
+    """Broken bodies and times are made up for the test."""
+    from clickwell.functions.parsing import epoch_ms_to_timestamp, is_json_object, parse_payload
+
+    good = '{"timestamp": 1714521600000, "event": "view", "itemid": 7}'
+    bodies = [good, good + good, good + " junk", good.replace('"', "'"), "", "[]", "null", '{"timestamp": 1714521600000000000, "event": "view"}']
+    rows = spark.createDataFrame(list(enumerate(bodies)), "i int, body string").select("i", is_json_object("body").alias("ok"), parse_payload("body").alias("p")) \
+        .select("i", "ok", "p.event", epoch_ms_to_timestamp("p.timestamp").alias("at")).orderBy("i").collect()
+    assert [r.ok for r in rows] == [True, False, False, False, False, False, False, True]
+    assert [r.event for r in rows] == ["view", *[None] * 6, "view"]
+    assert rows[0]["at"] is not None and rows[7]["at"] is None
