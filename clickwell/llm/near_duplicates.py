@@ -28,6 +28,10 @@ BLOCK = 2000
 
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, (2 * BANDS, ROWS, 2), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
+#: The band of each collection that a key joins: first each with its counterpart, then all other pairs.
+_PAIRS = np.indices((BANDS, BANDS)).reshape(2, -1)
+_FEW, _OTHERS = _PAIRS[:, _PAIRS[0] == _PAIRS[1]], _PAIRS[:, _PAIRS[0] != _PAIRS[1]]
+
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Group the rows of ``docs`` (``doc_id``, ``text``) by likeness; one result row for each.
@@ -43,14 +47,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     id comes before all others.  Rows that repeat an id and a text share their
     result.  Other columns are ignored.
     """
-    spark = docs.sparkSession
     texts = ex.keyed_texts(docs).select("key", "text")
     seen = texts.mapInArrow(lambda batches: _signatures(batches, shingle), "key long, n_shingles long, node long, bands binary").checkpoint()
     sets = seen.where("n_shingles > 0").groupBy("node").agg(F.min("key").alias("first"), F.min("bands").alias("bands")).checkpoint()
 
-    buckets = ex.bucket_count(spark)
-    sent = sets.select("node", "bands").mapInArrow(lambda batches: _band_keys(batches, buckets), "bucket long, keys binary, nodes binary")
-    groups = connected_components(sent.groupBy("bucket").applyInArrow(_shared_keys, "a long, b long"))
+    # a few keys find most links; with documents named by their smallest neighbour, the many other keys add only what is missing
+    few = _candidates(sets, _FEW).checkpoint()
+    nearest = few.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("near"))
+    named = sets.join(nearest, "node", "left").select(F.coalesce("near", "node").alias("node"), "bands")
+    groups = connected_components(few.unionByName(_candidates(named, _OTHERS)))
 
     members = groups.join(sets.select("node", "first"), "node")
     sizes = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
@@ -119,14 +124,21 @@ def _signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
             )
 
 
-def _band_keys(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+def _candidates(sets: DataFrame, pairs: np.ndarray) -> DataFrame:
+    """Links (``a``, ``b``) that connect the nodes of ``sets`` (``node``, ``bands``) that share a key of ``pairs``."""
+    buckets = ex.bucket_count(sets.sparkSession)
+    sent = sets.select("node", "bands").mapInArrow(lambda batches: _band_keys(batches, buckets, pairs), "bucket long, keys binary, nodes binary")
+    return sent.groupBy("bucket").applyInArrow(_shared_keys, "a long, b long")
+
+
+def _band_keys(batches: Iterator[pa.RecordBatch], buckets: int, pairs: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Keys of many documents by bucket; documents here that keys connect are linked to the smallest, which stands for all."""
     for batch in batches:
         for part in (batch.slice(i, 5000) for i in range(0, len(batch), 5000)):
             node = part.column("node").to_numpy()
             bands = np.frombuffer(b"".join(part.column("bands").to_pylist()), dtype=np.uint64).reshape(-1, 2 * BANDS)
-            keys = mix(bands[:, :BANDS, None] + mix(bands[:, None, BANDS:])).ravel()
-            nodes = np.repeat(node, BANDS * BANDS)
+            keys = mix(bands[:, pairs[0]] + mix(bands[:, BANDS + pairs[1]])).ravel()
+            nodes = np.repeat(node, pairs.shape[1])
             roots = _joined(keys, nodes)
             pair = np.unique(np.stack([roots, nodes])[:, roots != nodes], axis=1)
             keys, first = np.unique(keys, return_index=True)
