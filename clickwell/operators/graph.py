@@ -8,6 +8,8 @@ never forces a recomputation from the first step.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,8 +41,7 @@ def ancestor_pairs(edges: DataFrame, child: str = "categoryid", parent: str = "p
 
 
 def stationary_rank(edges: DataFrame, src: str, dst: str, weight: str, damping: float = 0.85,
-                    relative_tolerance: float = 1e-7, max_iterations: int = 1000,
-                    steps_per_job: int = 4) -> DataFrame:
+                    relative_tolerance: float = 1e-7, steps_per_job: int = 4) -> DataFrame:
     """Weighted PageRank by power iteration: (node, score), scores summing to 1.
 
     score(v) = (1-d)/n + d * (sum over u->v of score(u) * w(u,v) / out(u)
@@ -50,10 +51,10 @@ def stationary_rank(edges: DataFrame, src: str, dst: str, weight: str, damping:
     join and one aggregate per step yield every node's new score together
     with its previous one.  ``steps_per_job`` steps run as one Spark job and
     the result is checkpointed, which keeps the plan a few steps deep.  After
-    each job, iteration stops when the total absolute change of the last step
-    is below ``relative_tolerance`` times the smallest possible score,
-    (1-d)/n, which bounds every node's relative error by a small multiple of
-    ``relative_tolerance``.
+    each job, iteration stops when the last step changed no score by more than
+    ``relative_tolerance`` of itself, whatever the number of nodes.  Changes
+    shrink by ``damping`` (below 1) in each step, so this point is always
+    reached.
     """
     spark = edges.sparkSession
     e = edges.groupBy(F.col(src).alias("u"), F.col(dst).alias("v")).agg(F.sum(weight).cast("double").alias("w"))
@@ -67,12 +68,11 @@ def stationary_rank(edges: DataFrame, src: str, dst: str, weight: str, damping:
                          F.lit(True).alias("_self"))
     graph = e.unionByName(loops).checkpoint()
     base = (1.0 - damping) / n
-    tolerance = relative_tolerance * base
     sources = out.select(F.col("u").alias("node"), F.lit(False).alias("dangling"))
     ranks = nodes.join(sources, "node", "left") \
         .select("node", F.lit(1.0 / n).alias("score"), F.coalesce("dangling", F.lit(True)).alias("dangling")) \
         .checkpoint()
-    for step in range(max_iterations):
+    for step in count(1):
         dangling_mass = ranks.where("dangling").agg(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
         moved = ranks.join(graph, ranks["node"] == graph["u"]).groupBy(F.col("v").alias("node")).agg(
             F.sum(F.col("score") * F.col("p")).alias("_in"),
@@ -81,13 +81,11 @@ def stationary_rank(edges: DataFrame, src: str, dst: str, weight: str, damping:
         nxt = moved.select(
             "node", (F.lit(base) + F.lit(damping) * (F.col("_in") + dangling_mass / F.lit(n))).alias("score"),
             "dangling", "_old")
-        last = step == max_iterations - 1
-        if step % steps_per_job == steps_per_job - 1 or last:
+        if step % steps_per_job == 0:
             nxt = nxt.checkpoint()
-            change = nxt.agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0]
+            change = nxt.agg(F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score"))).first()[0]
             ranks = nxt.drop("_old")
-            if change is not None and change < tolerance:
-                break
+            if change < relative_tolerance:
+                return ranks.select("node", "score")
         else:
             ranks = nxt.drop("_old")
-    return ranks.select("node", "score")

@@ -272,25 +272,24 @@ def trending_items(clean: DataFrame, k: int = 20, min_recent: int = 5) -> DataFr
     return best.select(F.row_number().over(w).cast("int").alias("rank"), "itemid", "recent", "previous", "score")
 
 
-def category_trending(clean: DataFrame, current: DataFrame, k: int = 20, min_recent: int = 20) -> DataFrame:
-    """Current categories whose interactions grew most in the last 24 hours of
-    data versus the 24 hours before; top ``k`` by score, recent, categoryid
-    (uncategorised items left out)."""
+def category_trending(clean: DataFrame, current: DataFrame) -> DataFrame:
+    """Every current category with interactions, ranked by how much they grew in
+    the last 24 hours of data versus the 24 hours before; ties by recent, then
+    categoryid (uncategorised items left out)."""
     t = clean.where(F.col("event_time").isNotNull())
     top = t.agg(F.max("event_time")).scalar()
     day = F.expr("INTERVAL 24 HOURS")
     cats = item_categories(current).where(F.col("categoryid").isNotNull()).select("itemid", "categoryid")
-    per_item = t.where(F.col("event_time") > top - day - day).select(
+    per_item = t.select(
         "itemid", ((F.col("event_time") > top - day) & (F.col("event_time") <= top)).alias("_recent"),
         ((F.col("event_time") > top - day - day) & (F.col("event_time") <= top - day)).alias("_previous")) \
         .groupBy("itemid").agg(F.count_if("_recent").alias("_r"), F.count_if("_previous").alias("_p"))
     g = per_item.join(cats, "itemid").groupBy("categoryid").agg(
         F.sum("_r").cast("long").alias("recent"), F.sum("_p").cast("long").alias("previous"))
-    scored = g.where(F.col("recent") >= min_recent).withColumn(
+    scored = g.withColumn(
         "score", ((F.col("recent") - F.col("previous")) / (F.col("previous") + 1)).cast("double"))
-    best = scored.orderBy(F.desc("score"), F.desc("recent"), F.asc("categoryid")).limit(k)
     w = Window.orderBy(F.desc("score"), F.desc("recent"), F.asc("categoryid"))
-    return best.select(F.row_number().over(w).cast("int").alias("rank"), "categoryid", "recent", "previous", "score")
+    return scored.select(F.row_number().over(w).cast("int").alias("rank"), "categoryid", "recent", "previous", "score")
 
 
 def item_daily_performance(clean: DataFrame) -> DataFrame:
@@ -606,6 +605,5 @@ g AS (SELECT i.categoryid,
       FROM c JOIN i ON c.itemid = i.itemid, t GROUP BY i.categoryid)
 SELECT CAST(row_number() OVER (ORDER BY score DESC, recent DESC, categoryid) AS INTEGER) AS rank,
        categoryid, recent, previous, score
-FROM (SELECT *, CAST(recent - previous AS DOUBLE) / (previous + 1) AS score FROM g WHERE recent >= 20)
-ORDER BY rank LIMIT 20
+FROM (SELECT *, CAST(recent - previous AS DOUBLE) / (previous + 1) AS score FROM g)
 """
