@@ -1,15 +1,18 @@
 """Interpolated modified Kneser-Ney models over the bytes of texts.
 
-An n-gram of up to seven bytes is kept as one integer, byte after byte, so the
+An n-gram of a few bytes is kept as one integer, byte after byte, so the
 vocabulary is the same 256 symbols for every model and nothing is unknown.
-Spark counts the n-grams; the smoothed probabilities come from joins of the
-counts with those of their contexts and of the next shorter order.
+Spark counts the n-grams and smooths them by joins with the counts of their
+contexts and of the next shorter order.
+
+No task holds a whole model.  Texts are dealt to buckets of a few megabytes,
+and a join brings each bucket the losses of just those n-grams that its texts
+contain.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +21,9 @@ from pyspark.sql import functions as F
 
 from clickwell.llm.textarrays import Texts, text_slices
 
+#: Bytes of text in a bucket, on average, and those whose n-grams are counted at once.
+BUCKET_BYTES, COUNTED_BYTES = 8 << 20, 4 << 20
+
 
 def grams(texts: Texts, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends at each byte, with null bytes before a text begins, and each byte's document."""
@@ -31,100 +37,95 @@ def grams(texts: Texts, order: int) -> tuple[np.ndarray, np.ndarray]:
     return out, row
 
 
+def in_buckets(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``bucket``, with as many buckets as the amount of text needs."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    return docs.select(doc_id, "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + size // BUCKET_BYTES)).alias("bucket"))
+
+
 def count_grams(docs: DataFrame, order: int) -> DataFrame:
-    """(``gram``, ``n``) over all texts of ``docs``, each task sending its sums only."""
+    """(``bucket``, ``gram``, ``n``) over all texts of ``docs`` (``bucket``, ``text``), each task sending its sums only."""
+    bits = 8 * order
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in text_slices(batch.column("text")):
-                gram, n = np.unique(grams(texts, order)[0], return_counts=True)
-                yield pa.record_batch({"gram": gram, "n": n.astype(np.int64)})
+            bucket = batch.column("bucket").to_numpy() << bits
+            for texts in text_slices(batch.column("text"), COUNTED_BYTES):
+                gram, row = grams(texts, order)
+                key, n = np.unique(gram | bucket[texts.rows][row], return_counts=True)
+                yield pa.record_batch({"key": key, "n": n.astype(np.int64)})
 
-    return docs.select("text").where("text is not null").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    counts = docs.select("bucket", "text").where("text is not null").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return counts.select(F.shiftright("key", bits).alias("bucket"), F.col("key").bitwiseAND((1 << bits) - 1).alias("gram"), "n")
 
 
 def kneser_ney(counts: DataFrame, order: int) -> DataFrame:
-    """Smoothed model of n-gram ``counts`` as (``size``, ``gram``, ``p``, ``rest``).
+    """(``gram``, ``p``): smoothed probability of the last byte of each n-gram after its others.
 
-    ``p`` is the probability of a gram's last byte after the others; ``rest``
-    is the weight of the next shorter order after ``gram`` as a context.
+    ``counts`` (``gram``, ``n``) has each n-gram once.  A count of 0 asks for
+    the probability of an n-gram that the model has not seen.
     """
-    levels = [counts.checkpoint()]
+    levels = [counts.select("gram", "n").checkpoint()]
     for size in range(order - 1, 0, -1):  # shorter grams count the different bytes before them
-        levels.append(levels[-1].groupBy(F.col("gram").bitwiseAND((1 << (8 * size)) - 1).alias("gram")).agg(F.count("*").alias("n")).checkpoint())
-    shorter, out = None, []
+        levels.append(levels[-1].groupBy(F.col("gram").bitwiseAND((1 << (8 * size)) - 1).alias("gram")).agg(F.count_if(F.col("n") > 0).alias("n")).checkpoint())
+    shorter = None
     for size, level in zip(range(1, order + 1), reversed(levels), strict=True):
         few = level.agg(*(F.count_if(F.col("n") == i).alias(f"n{i}") for i in (1, 2, 3, 4))).first()
         n1, n2, n3, n4 = (max(1, x) for x in few)
         share = n1 / (n1 + 2 * n2)
         # discounts of grams seen once, twice and more often, kept between 0 and what was seen
         cut = [min(max(x, 0.1), i - 0.05) for i, x in ((1, 1 - 2 * share * n2 / n1), (2, 2 - 3 * share * n3 / n2), (3, 3 - 4 * share * n4 / n3))]
-        discount = F.when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
+        discount = F.when(F.col("n") == 0, 0.0).when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
         level = level.select("gram", "n", discount.alias("cut"), F.shiftright("gram", 8).alias("context"))
-        contexts = level.groupBy("context").agg(F.sum("n").alias("all"), (F.sum("cut") / F.sum("n")).alias("rest"))
+        # an unseen context leaves all weight to the next shorter order
+        contexts = level.groupBy("context").agg(F.sum("n").alias("all"), F.coalesce(F.try_divide(F.sum("cut"), F.sum("n")), F.lit(1.0)).alias("rest"))
         joined = level.join(contexts, "context")
         if shorter is None:
             lower = F.lit(1 / 256)
         else:
             joined = joined.withColumn("tail", F.col("gram").bitwiseAND((1 << (8 * (size - 1))) - 1)).join(shorter.select(F.col("gram").alias("tail"), F.col("p").alias("lower")), "tail")
             lower = F.col("lower")
-        shorter = joined.select("gram", ((F.col("n") - F.col("cut")) / F.col("all") + F.col("rest") * lower).alias("p")).checkpoint()
-        weights = contexts.select(F.lit(size - 1).alias("size"), F.col("context").alias("gram"), F.lit(None).cast("double").alias("p"), "rest")
-        out += [shorter.select(F.lit(size).alias("size"), "gram", "p", F.lit(None).cast("double").alias("rest")), weights]
-    return reduce(DataFrame.unionByName, out).groupBy("size", "gram").agg(F.max("p").alias("p"), F.max("rest").alias("rest"))
-
-
-class Model:
-    """A model's tables as sorted arrays; its size is bounded by the text that it was counted on or by 256**order."""
-
-    def __init__(self, table: DataFrame, order: int):
-        rows = table.toArrow()
-        size, gram = rows["size"].to_numpy(), rows["gram"].to_numpy()
-        p, rest = (np.nan_to_num(rows[c].to_numpy()).astype(np.float32) for c in ("p", "rest"))
-        self.order, self.tables = order, []
-        for n in range(order + 1):
-            at = np.flatnonzero(size == n)
-            at = at[np.argsort(gram[at])]
-            self.tables.append((gram[at], p[at], rest[at]))
-
-    def _find(self, size: int, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        keys, p, rest = self.tables[size]
-        if not len(keys):
-            return np.zeros(len(gram), dtype=np.float32), np.zeros(len(gram), dtype=np.float32)
-        at = np.minimum(np.searchsorted(keys, gram), len(keys) - 1)
-        known = keys[at] == gram
-        return np.where(known, p[at], 0), np.where(known, rest[at], 0)
-
-    def losses(self, gram: np.ndarray) -> np.ndarray:
-        """Bits that the last byte of each n-gram costs after the bytes before it."""
-        gram, where = np.unique(gram, return_inverse=True)
-        out, open_, weight = np.full(len(gram), 1 / 256), np.arange(len(gram)), np.ones(len(gram))
-        for size in range(self.order, 0, -1):
-            part = gram[open_] & ((1 << (8 * size)) - 1)
-            p = self._find(size, part)[0]
-            seen = p > 0
-            out[open_[seen]] = weight[open_[seen]] * p[seen]
-            open_, part = open_[~seen], part[~seen]
-            rest = self._find(size - 1, part >> 8)[1]
-            weight[open_] *= np.where(rest > 0, rest, 1)
-        out[open_] = weight[open_] / 256
-        return -np.log2(out)[where]
-
-
-def mean_losses(docs: DataFrame, models: dict[str, Model]) -> DataFrame:
-    """``doc_id`` and ``n_bytes`` of each row of ``docs``, and for each model the mean bits for a byte (null without text)."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in text_slices(batch.column("text")):
-                size = np.diff(texts.offsets)
-                columns = {"doc_id": batch.column("doc_id").slice(texts.rows.start, len(texts.rows)), "n_bytes": pa.array(size, pa.int64())}
-                for name, model in shared.value.items():
-                    gram, row = grams(texts, model.order)
-                    total = np.bincount(row, model.losses(gram), len(size)) if len(row) else np.zeros(len(size))
+        own = F.coalesce(F.try_divide(F.col("n") - F.col("cut"), F.col("all")), F.lit(0.0))
+        shorter = joined.select("gram", (own + F.col("rest") * lower).alias("p")).checkpoint()
+    return shorter
+
+
+def mean_losses(docs: DataFrame, corpora: dict[str, DataFrame], order: int) -> DataFrame:
+    """``doc_id`` and ``n_bytes`` of each row of ``docs``, and the mean bits for a byte under a model of each corpus.
+
+    ``corpora`` maps column names to frames with ``text``; all their texts are
+    counted.  Null and empty texts have null losses.
+    """
+    names, texts = list(corpora), in_buckets(docs)
+    present = count_grams(texts, order).checkpoint()
+    losses = present.select("bucket", "gram")
+    for name, corpus in corpora.items():
+        if corpus is docs:
+            counts = present.groupBy("gram").agg(F.sum("n").alias("n"))
+        else:
+            seen = count_grams(corpus.select("text", F.lit(0).cast("long").alias("bucket")), order).select("gram", "n")
+            counts = seen.unionByName(present.select("gram", F.lit(0).cast("long").alias("n"))).groupBy("gram").agg(F.sum("n").alias("n"))
+        losses = losses.join(kneser_ney(counts, order).select("gram", (-F.log2("p")).cast("float").alias(name)), "gram")
+
+    def score(texts: pa.Table, losses: pa.Table) -> pa.Table:
+        known = losses.column("gram").to_numpy()
+        by_gram = np.argsort(known)
+        known = known[by_gram]
+        bits = {name: losses.column(name).to_numpy()[by_gram] for name in names}
+        out = []
+        for batch in texts.to_batches():
+            for part in text_slices(batch.column("text")):
+                size = np.diff(part.offsets)
+                gram, row = grams(part, order)
+                at = np.searchsorted(known, gram)
+                columns = {"doc_id": batch.column("doc_id").slice(part.rows.start, len(part.rows)), "n_bytes": pa.array(size, pa.int64())}
+                for name, values in bits.items():
+                    total = np.bincount(row, values[at], len(size))
                     columns[name] = pa.array(total / np.maximum(size, 1), pa.float64(), mask=size == 0)
-                yield pa.record_batch(columns)
+                out.append(pa.record_batch(columns))
+        return pa.Table.from_batches(out, schema=result)
 
-    fields = "".join(f", {name} double" for name in models)
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, f"doc_id long, n_bytes long{fields}")
+    result = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), *((name, pa.float64()) for name in names)])
+    fields = "".join(f", {name} double" for name in names)
+    return texts.groupBy("bucket").cogroup(losses.groupBy("bucket")).applyInArrow(score, f"doc_id long, n_bytes long{fields}")

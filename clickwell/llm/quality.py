@@ -5,22 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwell.llm.ngrams import Model, count_grams, kneser_ney, mean_losses
+from clickwell.llm.ngrams import mean_losses
 
-#: Most trusted documents that a quality model is counted on; this bounds its size.
-TRUSTED = 5000
 #: Share of a language's trusted documents that its threshold keeps.
 KEEP = 0.98
-#: Bytes in an n-gram of the quality model, and of the two models that are compared.
-QUALITY_ORDER, COMPARED_ORDER = 5, 3
+#: Bytes in an n-gram of all models.
+ORDER = 4
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame, limit: int | None = None) -> DataFrame:
-    """Rows of ``docs`` that ``labels`` (``doc_id``, ``quality``) marks as good; at most ``limit`` labels are used."""
-    good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    if limit is not None:
-        return docs.join(F.broadcast(good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)), "doc_id", "left_semi")
-    return docs.join(good, "doc_id", "left_semi")
+def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows of ``docs`` that ``labels`` (``doc_id``, ``quality``) marks as good."""
+    return docs.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -31,8 +26,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     has none) and ``kept``.  Null and empty texts have no perplexity and are
     not kept.  Without any trusted text all others are kept.
     """
-    model = Model(kneser_ney(count_grams(trusted_documents(docs, labels, TRUSTED), QUALITY_ORDER), QUALITY_ORDER), QUALITY_ORDER)
-    scored = mean_losses(docs, {"bits": model}).select("doc_id", F.pow(F.lit(2.0), "bits").alias("perplexity")).checkpoint()
+    scored = mean_losses(docs, {"bits": trusted_documents(docs, labels)}, ORDER).select("doc_id", F.pow(F.lit(2.0), "bits").alias("perplexity")).checkpoint()
     known = docs.select("doc_id", "lang").where("doc_id is not null").groupBy("doc_id").agg(F.min("lang").alias("lang"))
     scored = scored.join(known, "doc_id", "left")
     trusted = trusted_documents(scored, labels)
@@ -52,5 +46,5 @@ def compare_with_target(docs: DataFrame, target: DataFrame) -> DataFrame:
     ``score``, their difference: the lower, the more like the target.  Null and
     empty texts have null scores.
     """
-    models = {name: Model(kneser_ney(count_grams(part, COMPARED_ORDER), COMPARED_ORDER), COMPARED_ORDER) for name, part in (("target_bits", target), ("background_bits", docs))}
-    return mean_losses(docs, models).withColumn("score", F.col("target_bits") - F.col("background_bits"))
+    scored = mean_losses(docs, {"target_bits": target, "background_bits": docs}, ORDER)
+    return scored.withColumn("score", F.col("target_bits") - F.col("background_bits"))
