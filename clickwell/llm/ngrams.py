@@ -12,7 +12,7 @@ contain.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from clickwell.llm.textarrays import Texts, text_slices
 
 #: Bytes of text in a bucket, on average, and those whose n-grams are counted at once.
-BUCKET_BYTES, COUNTED_BYTES = 8 << 20, 4 << 20
+BUCKET_BYTES, COUNTED_BYTES = 16 << 20, 4 << 20
 
 
 def grams(texts: Texts, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -44,20 +44,36 @@ def in_buckets(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id, "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + size // BUCKET_BYTES)).alias("bucket"))
 
 
+def _counts(batches: Iterable[pa.RecordBatch], order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams in the ``text`` of some batches, and how often each occurs."""
+    found = [np.unique(grams(texts, order)[0], return_counts=True) for batch in batches for texts in text_slices(batch.column("text"), COUNTED_BYTES)]
+    if not found:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    gram, where = np.unique(np.concatenate([gram for gram, _ in found]), return_inverse=True)
+    return gram, np.bincount(where, np.concatenate([n for _, n in found]), len(gram)).astype(np.int64)
+
+
 def count_grams(docs: DataFrame, order: int) -> DataFrame:
-    """(``bucket``, ``gram``, ``n``) over all texts of ``docs`` (``bucket``, ``text``), each task sending its sums only."""
-    bits = 8 * order
+    """(``gram``, ``n``) over all texts of ``docs``, each task sending its sums only."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bucket = batch.column("bucket").to_numpy() << bits
-            for texts in text_slices(batch.column("text"), COUNTED_BYTES):
-                gram, row = grams(texts, order)
-                key, n = np.unique(gram | bucket[texts.rows][row], return_counts=True)
-                yield pa.record_batch({"key": key, "n": n.astype(np.int64)})
+            yield pa.record_batch(dict(zip(("gram", "n"), _counts([batch], order), strict=True)))
+
+    return docs.select("text").where("text is not null").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+
+
+def count_in_buckets(texts: DataFrame, order: int) -> DataFrame:
+    """(``bucket``, ``gram``, ``n``) for each bucket of ``texts``.
+
+    The texts are shuffled, not their n-grams: these would be several times as large.
+    """
+
+    def count(texts: pa.Table) -> pa.Table:
+        gram, n = _counts(texts.to_batches(), order)
+        return pa.table({"bucket": np.full(len(gram), texts.column("bucket")[0].as_py()), "gram": gram, "n": n})
 
-    counts = docs.select("bucket", "text").where("text is not null").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    return counts.select(F.shiftright("key", bits).alias("bucket"), F.col("key").bitwiseAND((1 << bits) - 1).alias("gram"), "n")
+    return texts.select("bucket", "text").groupBy("bucket").applyInArrow(count, "bucket long, gram long, n long")
 
 
 def kneser_ney(counts: DataFrame, order: int) -> DataFrame:
@@ -98,14 +114,13 @@ def mean_losses(docs: DataFrame, corpora: dict[str, DataFrame], order: int) -> D
     counted.  Null and empty texts have null losses.
     """
     names, texts = list(corpora), in_buckets(docs)
-    present = count_grams(texts, order).checkpoint()
+    present = count_in_buckets(texts, order).checkpoint()
     losses = present.select("bucket", "gram")
     for name, corpus in corpora.items():
         if corpus is docs:
             counts = present.groupBy("gram").agg(F.sum("n").alias("n"))
         else:
-            seen = count_grams(corpus.select("text", F.lit(0).cast("long").alias("bucket")), order).select("gram", "n")
-            counts = seen.unionByName(present.select("gram", F.lit(0).cast("long").alias("n"))).groupBy("gram").agg(F.sum("n").alias("n"))
+            counts = count_grams(corpus, order).unionByName(present.select("gram", F.lit(0).cast("long").alias("n"))).groupBy("gram").agg(F.sum("n").alias("n"))
         losses = losses.join(kneser_ney(counts, order).select("gram", (-F.log2("p")).cast("float").alias(name)), "gram")
 
     def score(texts: pa.Table, losses: pa.Table) -> pa.Table:

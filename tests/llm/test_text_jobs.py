@@ -104,9 +104,8 @@ def test_held_out_toxicity(spark):
 def test_language_models(spark):
     good = spark.createDataFrame([(i, "the cat sat on the mat and the dog ran " * 3, "en") for i in range(20)], "doc_id long, text string, lang string")
     odd = spark.createDataFrame([(100, "#$%&/ 7781 zzqx", "en"), (101, None, "en"), (102, "", None)], good.schema)
-    seen = count_grams(good.withColumn("bucket", F.lit(0).cast("long")), 3).select("gram", "n")
     unseen = spark.range(256).selectExpr("explode(array(id + 256 * (104 + 256 * 116), id + 256 * (113 + 256 * 122))) as gram", "0L as n")  # after "th" and "zq"
-    counts = seen.unionByName(unseen).groupBy("gram").agg(F.sum("n").alias("n"))
+    counts = count_grams(good, 3).unionByName(unseen).groupBy("gram").agg(F.sum("n").alias("n"))
     sums = kneser_ney(counts, 3).groupBy(F.shiftright("gram", 8).alias("context")).agg(F.sum("p").alias("p"))
     assert [r.p for r in sums.where("context in (29800, 31345)").collect()] == pytest.approx([1, 1], abs=1e-6)
     docs = good.unionByName(odd)
