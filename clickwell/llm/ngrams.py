@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from clickwell.llm.textarrays import Texts, text_slices
 
 #: Bytes of text in a bucket, on average, and those whose n-grams are counted at once.
-BUCKET_BYTES, COUNTED_BYTES = 16 << 20, 4 << 20
+BUCKET_BYTES, COUNTED_BYTES = 32 << 20, 4 << 20
 
 
 def grams(texts: Texts, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,12 +115,13 @@ def mean_losses(docs: DataFrame, corpora: dict[str, DataFrame], order: int) -> D
     """
     names, texts = list(corpora), in_buckets(docs)
     present = count_in_buckets(texts, order).checkpoint()
+    found = present.groupBy("gram").agg(F.sum("n").alias("n")).checkpoint()
     losses = present.select("bucket", "gram")
     for name, corpus in corpora.items():
         if corpus is docs:
-            counts = present.groupBy("gram").agg(F.sum("n").alias("n"))
+            counts = found
         else:
-            counts = count_grams(corpus, order).unionByName(present.select("gram", F.lit(0).cast("long").alias("n"))).groupBy("gram").agg(F.sum("n").alias("n"))
+            counts = count_grams(corpus, order).unionByName(found.select("gram", F.lit(0).cast("long").alias("n"))).groupBy("gram").agg(F.sum("n").alias("n"))
         losses = losses.join(kneser_ney(counts, order).select("gram", (-F.log2("p")).cast("float").alias(name)), "gram")
 
     def score(texts: pa.Table, losses: pa.Table) -> pa.Table:
