@@ -20,10 +20,26 @@ from clickwell.llm.secrets import redact_secrets
 from clickwell.llm.toxicity import score_toxicity, train_on
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id is among ``kept``; a null id matches a null one."""
-    kept = kept.select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+def _folder(spark: SparkSession, name: str) -> str:
+    """A new path below the shared checkpoint folder."""
+    return f"{spark.sparkContext.getCheckpointDir() or spark.conf.get('spark.checkpoint.dir')}/{name}-{uuid.uuid4()}"
+
+
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``row_key``, as ids can be null or repeated; written, so that each read has the same keys."""
+    path = _folder(spark, "numbered")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _by_key(rows: DataFrame) -> DataFrame:
+    """Texts of numbered rows, with their key for an id."""
+    return rows.select(F.col("row_key").alias("doc_id"), "text")
+
+
+def _only(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """Numbered rows whose key is among ``kept``, without the key."""
+    return rows.join(kept.select("row_key"), "row_key", "left_semi").drop("row_key")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,13 +49,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group that shares at least 80% of its five-word shingles."""
-    return _only(docs, near_duplicates(docs).where("kept"))
+    """One row of each group that shares at least 80% of its five-word shingles: that with the smallest id, null first."""
+    rows = _numbered(spark, docs)
+    groups = near_duplicates(_by_key(rows)).select(F.col("doc_id").alias("row_key"), "component_id")
+    first = groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first"))
+    return _only(rows, first.select("first.row_key"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without passages of the benchmark."""
-    return _only(docs, find_contamination(docs, table(spark, tables_dir, "benchmark")).where("n_hit = 0"))
+    """Rows without passages of the benchmark."""
+    rows = _numbered(spark, docs)
+    clean = find_contamination(_by_key(rows), table(spark, tables_dir, "benchmark")).where("n_hit = 0")
+    return _only(rows, clean.select(F.col("doc_id").alias("row_key")))
 
 
 def redact(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -64,7 +85,7 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to ``documents``; each writes its result below the shared checkpoint folder."""
-    folder = f"{spark.sparkContext.getCheckpointDir() or spark.conf.get('spark.checkpoint.dir')}/corpus-{uuid.uuid4()}"
+    folder = _folder(spark, "corpus")
     docs = table(spark, tables_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, tables_dir).write.parquet(f"{folder}/{name}")
