@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from clickwell.llm.textarrays import ALPHANUMERIC, Texts, mix, text_slices
 
-#: Words in a window, and from its start to that of the next one, which overlaps it.
-WINDOW, STEP = 16, 12
+#: Words in a window; one starts at each word that has as many from there on.
+WINDOW = 16
 #: Embeddings of words and of three-letter strings, their length, and recurrent units for each direction.
 WORDS, TRIGRAMS, WIDTH, UNITS = 1 << 14, 1 << 12, 16, 8
 #: Most labelled documents of each class that are used for training.
@@ -50,9 +50,9 @@ def _windows(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
         letters[k, inside] = words.data[(start[owner] + at + k)[inside]]
     trigrams = (mix(letters[0] << np.uint64(16) | letters[1] << np.uint64(8) | letters[2]) % np.uint64(TRIGRAMS)).astype(np.int64)
     n = np.diff(words.offsets)
-    windows = np.maximum(1, -(-(n - WINDOW) // STEP) + 1)
+    windows = np.maximum(1, n - WINDOW + 1)
     row = np.repeat(np.arange(len(n)), windows)
-    begin = words.offsets[row] + (np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)) * STEP
+    begin = words.offsets[row] + (np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows))
     position = begin[:, None] + np.arange(WINDOW)
     table = np.where(position < words.offsets[row + 1][:, None], np.append(word, 0)[np.minimum(position, len(word))], -1)
     return (hashes % np.uint64(WORDS)).astype(np.int64), trigrams, np.cumsum(count) - count, table, row
@@ -143,11 +143,38 @@ class Network:
             grad |= {f"{side}_state": d_state, f"{side}_in": d_in, f"{side}_bias": d_bias}
         return grad, d_vectors[:-1]
 
+    def scores(self, vectors: np.ndarray, table: np.ndarray) -> np.ndarray:
+        """The scores of ``forward`` for any number of windows; of each state, only its attention and its share of the score are kept."""
+        w, u, out = self.weights, UNITS, np.empty(len(table), dtype=np.float32)
+        sides = []
+        for side, order, part in (("right", range(WINDOW), slice(0, u)), ("left", range(WINDOW - 1, -1, -1), slice(u, None))):
+            inputs = vectors @ w[f"{side}_in"] + w[f"{side}_bias"]
+            gates = [(np.ascontiguousarray(inputs[:, i : i + u]), np.ascontiguousarray(w[f"{side}_state"][:, i : i + u])) for i in (0, u, 2 * u)]
+            sides.append((order, gates, np.stack([w["attention"][part], w["out"][part]], axis=1)))
+        for i in range(0, len(table), BATCH):
+            words = np.ascontiguousarray(table[i : i + BATCH].T)
+            read = np.zeros((WINDOW, words.shape[1], 2), dtype=np.float32)
+            for order, ((z_in, z_state), (r_in, r_state), (new_in, new_state)), reader in sides:
+                h = np.zeros((words.shape[1], u), dtype=np.float32)
+                for t in order:
+                    z = _sigmoid(z_in[words[t]] + h @ z_state)
+                    new = _sigmoid(r_in[words[t]] + h @ r_state)
+                    new *= h @ new_state
+                    new += new_in[words[t]]
+                    np.tanh(new, out=new)
+                    h -= new
+                    h *= z
+                    h += new
+                    read[t] += h @ reader
+            weight = np.where(words >= 0, read[:, :, 0], np.float32(-30))
+            weight = np.exp(weight - weight.max(axis=0))
+            out[i : i + BATCH] = (weight * read[:, :, 1]).sum(axis=0) / weight.sum(axis=0) + w["bias"]
+        return out
+
     def worst(self, texts: Texts) -> np.ndarray:
         """Highest score among the windows of each document."""
         words, trigrams, starts, table, row = _windows(texts)
-        vectors = self.embed(words, trigrams, starts)
-        score = np.concatenate([self.forward(vectors, table[i : i + BATCH])[0] for i in range(0, len(table), BATCH)])
+        score = self.scores(self.embed(words, trigrams, starts), table)
         return np.maximum.reduceat(score, np.flatnonzero(np.diff(row, prepend=-1)))
 
     def probability(self, texts: Texts) -> np.ndarray:
@@ -175,8 +202,7 @@ def train(texts: list[str], toxic: list[int], rounds: int = 6, seed: int = 5) ->
         if turn < 2:
             chosen = rng.choice(len(row), min(len(row), 30_000), replace=False)
         else:
-            vectors = net.embed(words, trigrams, starts)
-            score = np.concatenate([net.forward(vectors, table[i : i + BATCH])[0] for i in range(0, len(table), BATCH)])
+            score = net.scores(net.embed(words, trigrams, starts), table)
             order = np.lexsort((-score, row))
             chosen = np.concatenate([order[first], rng.choice(np.flatnonzero(label[row] == 0), 4 * len(first))])
         rng.shuffle(chosen)

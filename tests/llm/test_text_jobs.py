@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -14,6 +15,7 @@ from clickwell.llm.byte_pairs import encode_and_decode
 from clickwell.llm.decontamination import find_contamination
 from clickwell.llm.ngrams import count_grams, kneser_ney
 from clickwell.llm.quality import classify_quality, compare_with_target
+from clickwell.llm.textarrays import text_slices
 from clickwell.llm.vector_search import quantized, top_products
 
 
@@ -85,6 +87,20 @@ def test_network_gradients_match_differences():
         assert (sums[0] - sums[1]) / 2e-2 == pytest.approx(grad[name][at], rel=2e-2, abs=2e-3)
 
 
+def test_a_phrase_scores_the_same_at_every_offset():
+    rng, net = np.random.default_rng(2), toxicity.Network()
+    phrases = [" ".join(f"w{x}" for x in rng.integers(0, 500, toxicity.WINDOW)) for _ in range(300)]
+
+    def worst(texts):
+        return np.concatenate([net.worst(part) for part in text_slices(pa.array(texts))])
+
+    alone = worst(phrases)
+    phrase, highest = phrases[alone.argmax()], alone.max()
+    assert (worst(["so " * k + phrase + " so" * 20 for k in range(30)]) >= highest - 1e-5).all()
+    vectors, table = rng.normal(size=(9, toxicity.WIDTH)).astype(np.float32), rng.integers(-1, 8, (2000, toxicity.WINDOW))
+    assert net.scores(vectors, table) == pytest.approx(net.forward(vectors, table)[0], abs=1e-4)
+
+
 def test_held_out_toxicity(spark):
     rng = random.Random(7)
     plain = ["".join(rng.choice("aeioulnrst") for _ in range(5)) for _ in range(300)]
