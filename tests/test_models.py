@@ -7,6 +7,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from clickwell import entrypoints as ep
+from clickwell.plans import models
 
 
 def test_propensity_ranks_buyers_first(spark, sf001):
@@ -46,3 +47,14 @@ def test_forecast_is_one_row_per_department_and_day(spark, sf001):
     assert fc.where("forecast_purchases < 0").count() == 0
     per = fc.groupBy("root_id").agg(F.count(F.lit(1)).alias("n"), F.countDistinct("forecast_date").alias("d"))
     assert per.where("n != 7 OR d != 7").count() == 0
+
+
+def test_forecast_covers_all_departments_and_history(spark):
+    clean = spark.sql("""SELECT * FROM VALUES (1, 10, 'transaction', TIMESTAMP '2024-01-01 12:00:00'),
+        (1, 10, 'view', TIMESTAMP '2024-03-10 12:00:00') AS t(visitorid, itemid, event, event_time)""")  # ten whole weeks
+    current = spark.createDataFrame([(10, "categoryid", "5")], "itemid int, property string, value string")
+    depth = spark.createDataFrame([(1, 1), (5, 1), (2, 2), (3, None)], "categoryid int, root_id int")
+    rows = models.demand_forecast(clean, current, depth).collect()
+    assert len(rows) == 14 and {r.root_id for r in rows} == {1, 2}
+    assert {(r.root_id, str(r.forecast_date), r.forecast_purchases) for r in rows if r.forecast_purchases} \
+        == {(1, "2024-03-11", 0.1)}
