@@ -236,18 +236,23 @@ def repeat_view_rate(clean: DataFrame, within_hours: int = 24, partitions: int |
     return g.withColumn("repeat_rate", (F.col("repeat_viewers") / F.col("viewers")).cast("double"))
 
 
-def similar_items(transitions: DataFrame, k: int = 10) -> DataFrame:
-    """For each item, the ``k`` items most related by browsing (cosine of
-    undirected transition counts)."""
+def related_items(transitions: DataFrame) -> DataFrame:
+    """Every pair of items that browsing connects, in both directions, with the
+    cosine of undirected transition counts."""
     both = transitions.select(F.col("from_item").alias("a"), F.col("to_item").alias("b"), "transitions") \
         .unionByName(transitions.select(F.col("to_item").alias("a"), F.col("from_item").alias("b"), "transitions"))
     co = both.groupBy("a", "b").agg(F.sum("transitions").cast("long").alias("co"))
     deg = co.groupBy("a").agg(F.sum("co").alias("_deg"))
     scored = co.join(deg, "a").join(deg.select(F.col("a").alias("b"), F.col("_deg").alias("_degb")), "b") \
         .withColumn("similarity", (F.col("co") / F.sqrt(F.col("_deg").cast("double") * F.col("_degb"))).cast("double"))
-    w = Window.partitionBy("a").orderBy(F.desc("similarity"), F.desc("co"), F.asc("b"))
-    ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select(F.col("a").alias("itemid"), "rank", F.col("b").alias("neighbor"), "co", "similarity")
+    return scored.select(F.col("a").alias("itemid"), F.col("b").alias("neighbor"), "co", "similarity")
+
+
+def similar_items(transitions: DataFrame, k: int = 10) -> DataFrame:
+    """For each item, the ``k`` items most related by browsing."""
+    w = Window.partitionBy("itemid").orderBy(F.desc("similarity"), F.desc("co"), F.asc("neighbor"))
+    ranked = related_items(transitions).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select("itemid", "rank", "neighbor", "co", "similarity")
 
 
 def item_transition_rank(transitions: DataFrame, damping: float = 0.85,

@@ -3,6 +3,8 @@ segmenting, recommending and forecasting jobs on the sf0.01 tables."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -42,6 +44,14 @@ def test_recommendations_are_new_ranked_items(spark, sf001):
     assert recs.join(bought, ["visitorid", "itemid"], "left_semi").count() == 0
 
 
+def test_recommendations_count_all_neighbours(spark):
+    rows = [(v, item, "view", dt.datetime(2024, 1, 1, 12, minute))
+            for v in range(12) for item, minute in ((1, 0), (100 + v, 1))] + [(99, 1, "view", dt.datetime(2024, 1, 1))]
+    clean = spark.createDataFrame(rows, "visitorid int, itemid int, event string, event_time timestamp")
+    recs = models.item_recommendations(clean, k=20).where("visitorid = 99").collect()
+    assert {r.itemid for r in recs} == set(range(100, 112))
+
+
 def test_forecast_is_one_row_per_department_and_day(spark, sf001):
     fc = ep.demand_forecast(spark, sf001)
     assert fc.where("forecast_purchases < 0").count() == 0
