@@ -23,70 +23,28 @@ ties never straddle a partition boundary.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PART = "_part"
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _comparable(df: DataFrame, col: str) -> Column:
-    dtype = dict(df.dtypes)[col]
-    if dtype.startswith("timestamp"):
-        return F.unix_micros(F.col(col))
-    if dtype == "boolean":
-        return F.col(col).cast("int")
-    return F.col(col)
-
-
-def range_partitioned(df: DataFrame, sort_cols: list[str], partitions: int | None = None,
-                      sample_per_chunk: int = 64, seed: int = 17) -> DataFrame:
+def range_partitioned(df: DataFrame, sort_cols: list[str], partitions: int | None = None) -> DataFrame:
     """Add ``_part``, the index of the sort-key range a row falls in.
 
-    The input is checkpointed first (it is read three times).  The ``n - 1``
-    range bounds are cut from a sample of the sort keys (about
-    ``sample_per_chunk`` keys per range) and brought to the driver; that is
-    ``n - 1`` small keys, whatever the data size.  The chunk of a row is then
-    a deterministic binary search over those bounds, so every branch of a plan
-    that recomputes it gets the same answer, equal keys share a chunk, and a
-    key range holding many rows is cut into several chunks.  The rows are not
-    moved here; the next window or aggregate on ``_part`` shuffles them.  A
-    frame that already has ``_part`` is returned unchanged, so consecutive
-    scans over the same order share it.
+    Spark's range partitioner samples the keys and moves the rows; ranges
+    follow each other in key order, equal keys share one, and a hot key prefix
+    is cut into several.  The moved rows are checkpointed, so that every branch
+    of a plan that reads them sees the same ranges.  Without ``partitions``,
+    adaptive execution merges neighbouring ranges that are small.  A frame that
+    already has ``_part`` is returned unchanged, so consecutive scans over the
+    same order share it.
     """
     if PART in df.columns:
         return df
-    n = _partitions(df, partitions)
-    # The bounds need two passes over the input (count, sample) before the
-    # scan itself; a checkpoint in the shared folder computes the input once
-    # and cuts its lineage.
-    df = df.checkpoint()
-    fields = [(f"_s{i}", _comparable(df, c)) for i, c in enumerate(sort_cols)]
-    key = F.struct(*[e.alias(name) for name, e in fields])
-    keys = df.select(key.alias("_k"))
-    total = keys.count()
-    if total == 0 or n <= 1:
-        return df.withColumn(PART, F.lit(0))
-    fraction = min(1.0, n * sample_per_chunk / total)
-    tiles = keys.sample(False, fraction, seed).select("_k", F.ntile(n).over(Window.orderBy("_k")).alias("_t"))
-    rows = tiles.groupBy("_t").agg(F.min("_k").alias("_b")).where(F.col("_t") > 1).orderBy("_t").collect()
-    types = dict((f.name, f.dataType) for f in keys.schema["_k"].dataType.fields)
-    bounds = [F.struct(*[F.lit(r["_b"][name]).cast(types[name]).alias(name) for name, _ in fields])
-              for r in rows]
-
-    def search(lo: int, hi: int) -> Column:
-        # number of bounds <= key, knowing it lies in [lo, hi]
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key >= bounds[mid], search(mid + 1, hi)).otherwise(search(lo, mid))
-
-    return df.withColumn(PART, search(0, len(bounds)))
+    cols = [F.col(c) for c in sort_cols]
+    moved = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
+    return moved.withColumn(PART, F.spark_partition_id()).checkpoint()
 
 
 def _slice_window(group: list[str], order: list[str]):
