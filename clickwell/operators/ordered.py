@@ -67,9 +67,11 @@ def _join_carry(rows: DataFrame, carry: DataFrame, group: list[str]) -> DataFram
 
 
 def with_row_number(df: DataFrame, group: list[str], order: list[str], out: str,
-                    partitions: int | None = None) -> DataFrame:
+                    partitions: int | None = None, dtype: str = "int") -> DataFrame:
     """``row_number()`` per group in ``order`` (ascending), without one task per group.
 
+    Groups that may exceed 2**31 rows need ``dtype="long"``.
+
     Ties in ``order`` get distinct numbers in an unspecified order; make the
     order total for stable numbers.
     """
@@ -79,7 +81,7 @@ def with_row_number(df: DataFrame, group: list[str], order: list[str], out: str,
     before = Window.partitionBy(*group).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
     carry = counts.select(PART, *group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     joined = _join_carry(local, carry, group)
-    return joined.withColumn(out, (F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int")) \
+    return joined.withColumn(out, (F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))).cast(dtype)) \
         .drop("_local", "_offset")
 
 
