@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clickwell.llm.byte_pairs import encode_and_decode
 from clickwell.llm.decontamination import find_contamination
 from clickwell.llm.near_duplicates import near_duplicates
+from clickwell.llm.personal_data import PATTERN_KINDS, find_personal_data
 from clickwell.llm.quality import classify_quality, compare_with_target, trusted_documents
 from clickwell.llm.repeated_bytes import remove_repeated_strings
 from clickwell.llm.repeated_words import remove_repeated_passages
@@ -67,9 +68,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_products(vectors, vectors.where("vec_id % 20 = 0"), k=20)
 
 
-def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where each document holds credentials: counts by kind, a digest of the pattern matches, and all spans."""
-    spans = find_secrets(table(spark, tables_dir, "documents"))
+def _span_columns(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """Counts of the spans of each of ``kinds``, a digest of these, and all spans, as kind:start:end in a list."""
 
     def listed(part):
         return F.array_join(F.transform(part, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -77,8 +77,18 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     def count(kind):
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    base = F.filter("spans", lambda s: s["kind"] != "random")
-    return spans.select("doc_id", *map(count, KINDS[:3]), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    known = F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    return found.select("doc_id", *map(count, kinds), F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds credentials."""
+    return _span_columns(find_secrets(table(spark, tables_dir, "documents")), KINDS[:3])
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds e-mail and IP addresses, card and phone numbers."""
+    return _span_columns(find_personal_data(table(spark, tables_dir, "documents")), PATTERN_KINDS)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
