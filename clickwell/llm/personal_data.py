@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwell.llm.sequence_tagger import PAD, Tagger, symbols, train
@@ -146,9 +146,12 @@ def learn(docs: DataFrame) -> Tagger | None:
     Spans are looked for in all texts; at most ``SAMPLE`` windows of each kind
     are learned from, where the job starts.
     """
-    ranked = Window.partitionBy("kind").orderBy(F.xxhash64("window"), "window")
-    chosen = _labelled_windows(docs).withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= SAMPLE)
-    rows = sorted((r["kind"], r["window"], r["tags"]) for r in chosen.collect())
+    windows = _labelled_windows(docs).withColumn("place", F.xxhash64("window") / F.lit(2.0**64) + 0.5).checkpoint()
+    counts = {r["kind"]: r["count"] for r in windows.groupBy("kind").count().collect()}
+    # about twice as many as needed, by their place in a fixed random order
+    share = F.coalesce(*[F.when(F.col("kind") == kind, F.lit(2 * SAMPLE / n)) for kind, n in counts.items()], F.lit(0.0))
+    near = sorted((r["kind"], r["place"], r["window"], r["tags"]) for r in windows.where(F.col("place") <= share).collect())
+    rows = [(kind, window, tags) for kind in sorted(counts) for _, _, window, tags in [r for r in near if r[0] == kind][:SAMPLE]]
     if not any(kind in PATTERN_KINDS for kind, *_ in rows):
         return None
     windows = _varied(rows, random.Random(1))

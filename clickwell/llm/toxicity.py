@@ -13,6 +13,7 @@ Scoring runs in Spark tasks over all windows of all texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ WINDOW = 16
 WORDS, TRIGRAMS, WIDTH, UNITS = 1 << 14, 1 << 12, 16, 8
 #: Most labelled documents of each class that are used for training.
 SAMPLE = 1000
+#: Longest text, in characters, that is used for training.
+LONGEST = 50_000
 #: Windows that are scored at once.
 BATCH = 1024
 
@@ -36,8 +39,26 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 5 == 0
 
 
-def _windows(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct words with their trigrams, and the words (or -1) and document of each window."""
+@dataclass
+class Windows:
+    """All windows of some texts, as places in one array of words; only those in use are written out."""
+
+    words: np.ndarray  # embedding of each distinct word
+    trigrams: np.ndarray  # embeddings of the trigrams of all distinct words
+    starts: np.ndarray  # first trigram of each distinct word
+    text: np.ndarray  # distinct word at each place, and one more at the end
+    begin: np.ndarray  # place of the first word of each window
+    row: np.ndarray  # document of each window
+    ends: np.ndarray  # place behind the last word of each document
+
+    def table(self, chosen: np.ndarray | slice) -> np.ndarray:
+        """Distinct word at each position of some windows, -1 behind the end of a text."""
+        position = self.begin[chosen, None] + np.arange(WINDOW, dtype=np.int32)
+        inside = position < self.ends[self.row[chosen], None]
+        return np.where(inside, self.text[np.minimum(position, len(self.text) - 1)], np.int32(-1))
+
+
+def windows_of(texts: Texts) -> Windows:
     words = texts.words(ALPHANUMERIC, lower=True)
     hashes, first, word = np.unique(words.hashes(), return_index=True, return_inverse=True)
     start, size = words.start[first], words.end[first] - words.start[first]
@@ -51,11 +72,9 @@ def _windows(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     trigrams = (mix(letters[0] << np.uint64(16) | letters[1] << np.uint64(8) | letters[2]) % np.uint64(TRIGRAMS)).astype(np.int64)
     n = np.diff(words.offsets)
     windows = np.maximum(1, n - WINDOW + 1)
-    row = np.repeat(np.arange(len(n)), windows)
+    row = np.repeat(np.arange(len(n), dtype=np.int32), windows)
     begin = words.offsets[row] + (np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows))
-    position = begin[:, None] + np.arange(WINDOW)
-    table = np.where(position < words.offsets[row + 1][:, None], np.append(word, 0)[np.minimum(position, len(word))], -1)
-    return (hashes % np.uint64(WORDS)).astype(np.int64), trigrams, np.cumsum(count) - count, table, row
+    return Windows((hashes % np.uint64(WORDS)).astype(np.int64), trigrams, np.cumsum(count) - count, np.append(word, 0).astype(np.int32), begin.astype(np.int32), row, words.offsets[1:].astype(np.int32))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -143,16 +162,17 @@ class Network:
             grad |= {f"{side}_state": d_state, f"{side}_in": d_in, f"{side}_bias": d_bias}
         return grad, d_vectors[:-1]
 
-    def scores(self, vectors: np.ndarray, table: np.ndarray) -> np.ndarray:
+    def scores(self, windows: Windows) -> np.ndarray:
         """The scores of ``forward`` for any number of windows; of each state, only its attention and its share of the score are kept."""
-        w, u, out = self.weights, UNITS, np.empty(len(table), dtype=np.float32)
+        w, u, out = self.weights, UNITS, np.empty(len(windows.row), dtype=np.float32)
+        vectors = self.embed(windows.words, windows.trigrams, windows.starts)
         sides = []
         for side, order, part in (("right", range(WINDOW), slice(0, u)), ("left", range(WINDOW - 1, -1, -1), slice(u, None))):
             inputs = vectors @ w[f"{side}_in"] + w[f"{side}_bias"]
             gates = [(np.ascontiguousarray(inputs[:, i : i + u]), np.ascontiguousarray(w[f"{side}_state"][:, i : i + u])) for i in (0, u, 2 * u)]
             sides.append((order, gates, np.stack([w["attention"][part], w["out"][part]], axis=1)))
-        for i in range(0, len(table), BATCH):
-            words = np.ascontiguousarray(table[i : i + BATCH].T)
+        for i in range(0, len(out), BATCH):
+            words = np.ascontiguousarray(windows.table(slice(i, i + BATCH)).T)
             read = np.zeros((WINDOW, words.shape[1], 2), dtype=np.float32)
             for order, ((z_in, z_state), (r_in, r_state), (new_in, new_state)), reader in sides:
                 h = np.zeros((words.shape[1], u), dtype=np.float32)
@@ -173,9 +193,8 @@ class Network:
 
     def worst(self, texts: Texts) -> np.ndarray:
         """Highest score among the windows of each document."""
-        words, trigrams, starts, table, row = _windows(texts)
-        score = self.scores(self.embed(words, trigrams, starts), table)
-        return np.maximum.reduceat(score, np.flatnonzero(np.diff(row, prepend=-1)))
+        windows = windows_of(texts)
+        return np.maximum.reduceat(self.scores(windows), np.flatnonzero(np.diff(windows.row, prepend=-1)))
 
     def probability(self, texts: Texts) -> np.ndarray:
         return _sigmoid((self.scale * self.worst(texts) + self.shift).astype(np.float64))
@@ -193,7 +212,8 @@ def train(texts: list[str], toxic: list[int], rounds: int = 6, seed: int = 5) ->
         net.scale, net.shift = 0.0, 4.0 if toxic and toxic[0] else -4.0
         return net
     parts = list(text_slices(pa.array(texts, pa.large_string()), limit=1 << 30))[0]
-    words, trigrams, starts, table, row = _windows(parts)
+    windows = windows_of(parts)
+    words, trigrams, starts, row = windows.words, windows.trigrams, windows.starts, windows.row
     size = np.diff(np.append(starts, len(trigrams)))
     first = np.flatnonzero(np.diff(row, prepend=-1))
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in net.weights.items()}
@@ -202,13 +222,13 @@ def train(texts: list[str], toxic: list[int], rounds: int = 6, seed: int = 5) ->
         if turn < 2:
             chosen = rng.choice(len(row), min(len(row), 30_000), replace=False)
         else:
-            score = net.scores(net.embed(words, trigrams, starts), table)
+            score = net.scores(windows)
             order = np.lexsort((-score, row))
             chosen = np.concatenate([order[first], rng.choice(np.flatnonzero(label[row] == 0), 4 * len(first))])
         rng.shuffle(chosen)
         for i in range(0, len(chosen), 256):
             batch = chosen[i : i + 256]
-            used, local = np.unique(table[batch], return_inverse=True)
+            used, local = np.unique(windows.table(batch), return_inverse=True)
             local = local.reshape(-1, WINDOW) - (used[0] < 0)
             used = used[used >= 0]
             own = size[used]
@@ -235,11 +255,14 @@ def train(texts: list[str], toxic: list[int], rounds: int = 6, seed: int = 5) ->
 
 
 def train_on(docs: DataFrame, labels: DataFrame) -> Network:
-    """Train on at most ``SAMPLE`` documents of each class that ``labels`` (``doc_id``, ``toxic``) marks, outside the held-out fifth."""
+    """Train on at most ``SAMPLE`` documents of each class that ``labels`` (``doc_id``, ``toxic``) marks, outside the held-out fifth.
+
+    Texts of more than ``LONGEST`` characters are scored, but not learned from.
+    """
     usable = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "toxic")
     some = [usable.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE) for c in (0, 1)]
     sample = some[0].unionByName(some[1])
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").where("text is not null").orderBy("doc_id", "text").limit(4 * SAMPLE).collect()
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").where(F.char_length("text") <= LONGEST).orderBy("doc_id", "text").limit(4 * SAMPLE).collect()
     return train([r["text"] for r in rows], [r["toxic"] for r in rows])
 
 

@@ -97,8 +97,9 @@ def test_a_phrase_scores_the_same_at_every_offset():
     alone = worst(phrases)
     phrase, highest = phrases[alone.argmax()], alone.max()
     assert (worst(["so " * k + phrase + " so" * 20 for k in range(30)]) >= highest - 1e-5).all()
-    vectors, table = rng.normal(size=(9, toxicity.WIDTH)).astype(np.float32), rng.integers(-1, 8, (2000, toxicity.WINDOW))
-    assert net.scores(vectors, table) == pytest.approx(net.forward(vectors, table)[0], abs=1e-4)
+    windows = toxicity.windows_of(next(text_slices(pa.array([*phrases, "short text", None, "so " * 3000]))))
+    vectors = net.embed(windows.words, windows.trigrams, windows.starts)
+    assert net.scores(windows) == pytest.approx(net.forward(vectors, windows.table(slice(None)))[0], abs=1e-4)
 
 
 def test_held_out_toxicity(spark):
