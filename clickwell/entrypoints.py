@@ -72,6 +72,11 @@ def product_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.product_dimension(_current(spark, tables_dir), _categories(spark, tables_dir))
 
 
+@in_utc
+def item_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.item_profiles(_current(spark, tables_dir))
+
+
 @in_utc
 def property_rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.property_rule_counts(raw.bronze_properties(spark, tables_dir),
@@ -306,6 +311,21 @@ def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.visitor_sessions(_clean(spark, tables_dir))
 
 
+@in_utc
+def landing_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.landing_items(_clean(spark, tables_dir))
+
+
+@in_utc
+def viewed_then_bought(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.viewed_then_bought(_clean(spark, tables_dir))
+
+
+@in_utc
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.cohort_retention(_clean(spark, tables_dir))
+
+
 @in_utc
 def session_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.session_funnel(_clean(spark, tables_dir))

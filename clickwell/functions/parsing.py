@@ -42,26 +42,43 @@ def decode_payload(c: Column | str) -> Column:
     return _col(c).cast("string")
 
 
-def _one_object(c: Column | str) -> Column:
-    """The payload struct of a text that is exactly one JSON object, else NULL.
+_JSON_OPTIONS = {"allowSingleQuotes": "false"}
 
-    The text is read as the only element of an array, so a second object or
-    anything else after the first makes it no single element.
+
+def payload_elements(c: Column | str) -> Column:
+    """The text read as the only elements of an array.
+
+    A second object or anything else behind the first makes two elements or
+    none, so the text is one JSON object only if the array has one element.
     """
-    elements = F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), T.ArrayType(PAYLOAD_SCHEMA), {"allowSingleQuotes": "false"})
-    # the lambda names the parsed array, which is then parsed once
-    return F.get(F.transform(F.array(elements), lambda e: F.when(F.size(e) == 1, F.get(e, F.lit(0)))), F.lit(0))
+    return F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), T.ArrayType(PAYLOAD_SCHEMA), _JSON_OPTIONS)
+
+
+def wrapped_payload_elements(c: Column | str) -> Column:
+    """The same for a text that is itself an array of payloads: an array in an array."""
+    return F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), T.ArrayType(T.ArrayType(PAYLOAD_SCHEMA)), _JSON_OPTIONS)
+
+
+def only_element(elements: Column | str) -> Column:
+    """The element of an array of one, else NULL."""
+    elements = _col(elements)
+    return F.when(F.size(elements) == 1, F.get(elements, F.lit(0)))
 
 
 def is_json_object(c: Column | str) -> Column:
     """True when the text is one JSON object, false otherwise (never NULL)."""
-    return F.coalesce(F.json_object_keys(_col(c)).isNotNull() & _one_object(c).isNotNull(), F.lit(False))
+    return F.coalesce(F.json_object_keys(_col(c)).isNotNull() & parse_payload(c).isNotNull(), F.lit(False))
 
 
 def parse_payload(c: Column | str) -> Column:
     """JSON text to a struct of payload fields; all are NULL when the text is
-    not one JSON object."""
-    return _one_object(c)
+    not one JSON object.
+
+    Jobs over many records put ``payload_elements`` in a column of its own and
+    read ``only_element`` of it, which Spark compiles.
+    """
+    # the lambda names the parsed array, which is then parsed once
+    return F.get(F.transform(F.array(payload_elements(c)), only_element), F.lit(0))
 
 
 def epoch_ms_to_timestamp(c: Column | str) -> Column:

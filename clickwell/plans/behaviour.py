@@ -104,6 +104,67 @@ def visitor_sessions(clean: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
         F.count_distinct("itemid").alias("items"))
 
 
+def landing_items(clean: DataFrame) -> DataFrame:
+    """Per item, the sessions that begin on it, those that end at once and those that buy anything.
+
+    A session begins on the item of its earliest event, the least id among
+    equal times."""
+    sessions = sessionized(clean).groupBy("visitorid", "session_start").agg(
+        F.min(F.struct("event_time", "itemid")).alias("_first"),
+        F.count(F.lit(1)).alias("_events"), F.max(_is("transaction")).alias("_buys"))
+    out = sessions.groupBy(F.col("_first.itemid").alias("itemid")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("_events") == 1).alias("bounces"),
+        F.count_if(F.col("_buys")).alias("buying_sessions"))
+    return out.withColumns({"bounce_rate": F.col("bounces") / F.col("sessions"),
+                            "buying_rate": F.col("buying_sessions") / F.col("sessions")})
+
+
+#: Parts that the views of a session are dealt to when they meet its purchases.
+_VIEW_PARTS = 16
+
+
+def viewed_then_bought(clean: DataFrame) -> DataFrame:
+    """Item pairs (viewed, then bought) within a session, with the share of the viewing sessions.
+
+    Of each session and item only the first view and the last purchase count.
+    A crawler's session can view most of the catalog, so its views are dealt
+    to several tasks by item; the few purchases go to all of them.
+    """
+    unit = ["visitorid", "session_start"]
+    items = sessionized(clean).groupBy(*unit, "itemid").agg(
+        F.min(F.when(_is("view"), F.col("event_time"))).alias("_viewed"),
+        F.max(F.when(_is("transaction"), F.col("event_time"))).alias("_bought")).checkpoint()
+    views = items.where(F.col("_viewed").isNotNull())
+    viewing = views.groupBy(F.col("itemid").alias("viewed_item")).agg(F.count(F.lit(1)).alias("viewing_sessions"))
+    dealt = views.select(*unit, F.col("itemid").alias("viewed_item"), "_viewed",
+                         F.pmod(F.hash("itemid"), F.lit(_VIEW_PARTS)).alias("_part"))
+    bought = items.where(F.col("_bought").isNotNull()).select(
+        *unit, F.col("itemid").alias("bought_item"), "_bought",
+        F.explode(F.sequence(F.lit(0), F.lit(_VIEW_PARTS - 1))).alias("_part"))
+    pairs = dealt.join(bought, [*unit, "_part"]).where(F.col("_viewed") < F.col("_bought")) \
+        .groupBy("viewed_item", "bought_item").agg(F.count(F.lit(1)).alias("sessions"))
+    return pairs.join(viewing, "viewed_item").select(
+        "viewed_item", "bought_item", "sessions", "viewing_sessions",
+        (F.col("sessions") / F.col("viewing_sessions")).alias("share"))
+
+
+def cohort_retention(clean: DataFrame) -> DataFrame:
+    """Visitors by the week of their first event, and how many of them come back and buy in each later week.
+
+    Events are first reduced to one row per visitor and week, so the busiest
+    visitor has no more rows than there are weeks."""
+    weeks = _timed(clean).groupBy("visitorid", F.to_date(F.date_trunc("week", "event_time")).alias("_week")) \
+        .agg(F.max(_is("transaction")).alias("_buys"))
+    first = F.min("_week").over(Window.partitionBy("visitorid"))
+    rows = weeks.withColumn("cohort_week", first).groupBy(
+        "cohort_week", (F.datediff("_week", "cohort_week") / 7).cast("int").alias("weeks_since")).agg(
+        F.count(F.lit(1)).alias("active"), F.count_if(F.col("_buys")).alias("buyers"))
+    size = F.max(F.when(F.col("weeks_since") == 0, F.col("active"))).over(Window.partitionBy("cohort_week"))
+    return rows.withColumn("cohort_size", size).select(
+        "cohort_week", "weeks_since", "cohort_size", "active", "buyers",
+        (F.col("active") / F.col("cohort_size")).alias("retention"))
+
+
 def _ordered_stages(rows: DataFrame, unit: list[str]) -> DataFrame:
     """Per unit (visitor or session): reached view, then addtocart at or after
     the first view, then transaction at or after the first such addtocart.
@@ -374,6 +435,40 @@ SELECT visitorid, session_start, max(event_time) AS session_end, count(*) AS eve
 FROM ({_SESSIONS}) GROUP BY visitorid, session_start
 """
 
+LANDING_ITEMS_SQL = f"""
+SELECT itemid, sessions, bounces, buying_sessions, CAST(bounces AS DOUBLE) / sessions AS bounce_rate,
+       CAST(buying_sessions AS DOUBLE) / sessions AS buying_rate
+FROM (SELECT itemid, count(*) AS sessions, count(*) FILTER (WHERE events = 1) AS bounces,
+             count(*) FILTER (WHERE buys) AS buying_sessions
+      FROM (SELECT (min((event_time, itemid)))[2] AS itemid, count(*) AS events, bool_or(event = 'transaction') AS buys
+            FROM ({_SESSIONS}) GROUP BY visitorid, session_start)
+      GROUP BY itemid)
+"""
+
+VIEWED_THEN_BOUGHT_SQL = f"""
+WITH s AS (SELECT * FROM ({_SESSIONS})),
+v AS (SELECT visitorid, session_start, itemid, min(event_time) AS viewed FROM s WHERE event = 'view' GROUP BY ALL),
+b AS (SELECT visitorid, session_start, itemid, max(event_time) AS bought FROM s WHERE event = 'transaction'
+      GROUP BY ALL),
+n AS (SELECT itemid, count(*) AS viewing_sessions FROM v GROUP BY itemid)
+SELECT v.itemid AS viewed_item, b.itemid AS bought_item, count(*) AS sessions,
+       max(viewing_sessions) AS viewing_sessions, CAST(count(*) AS DOUBLE) / max(viewing_sessions) AS share
+FROM v JOIN b ON v.visitorid = b.visitorid AND v.session_start = b.session_start AND viewed < bought
+JOIN n ON n.itemid = v.itemid
+GROUP BY v.itemid, b.itemid
+"""
+
+COHORT_RETENTION_SQL = f"""
+WITH w AS (SELECT visitorid, CAST(date_trunc('week', event_time) AS DATE) AS week, event
+           FROM ({sql_common.CLEAN_EVENTS_SQL}) WHERE event_time IS NOT NULL),
+c AS (SELECT visitorid, min(week) AS cohort_week FROM w GROUP BY visitorid),
+n AS (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY cohort_week)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_since, max(cohort_size) AS cohort_size,
+       count(DISTINCT visitorid) AS active, count(DISTINCT visitorid) FILTER (WHERE event = 'transaction') AS buyers,
+       CAST(count(DISTINCT visitorid) AS DOUBLE) / max(cohort_size) AS retention
+FROM w JOIN c USING (visitorid) JOIN n USING (cohort_week) GROUP BY 1, 2
+"""
+
 
 def _stages_sql(rows: str, unit: str) -> str:
     """Per unit: reached view; cart at or after the first view; purchase at

@@ -69,6 +69,33 @@ def product_dimension(current: DataFrame, categories: DataFrame) -> DataFrame:
                       "categoryid", "left")
 
 
+#: A coded number: `n`, an optional minus sign, digits, and optionally a point with more digits.
+_CODED_NUMBER = r"\An-?[0-9]+(\.[0-9]+)?\z"
+
+
+def item_profiles(current: DataFrame) -> DataFrame:
+    """One wide row per item with current properties.
+
+    ``categoryid`` and ``available`` get columns of their own (NULL when absent
+    or unusable); coded numbers go into the map ``numbers`` and all other
+    values into ``texts``, both keyed by property name.  Emptied values are
+    left out.  One aggregation builds the row; an item's properties are few.
+    """
+    name, value = F.col("property"), F.col("value")
+    coded = ~name.isin("categoryid", "available") & value.isNotNull()
+    number = value.rlike(_CODED_NUMBER)
+
+    def entries(condition: F.Column, content: F.Column) -> F.Column:
+        return F.map_from_entries(F.collect_list(F.when(coded & condition, F.struct(name, content))))
+
+    available = F.max(F.when(name == "available", value))
+    return current.groupBy("itemid").agg(
+        F.max(F.when(name == "categoryid", strict_int("value"))).alias("categoryid"),
+        F.when(available == "1", True).when(available == "0", False).alias("available"),
+        entries(number, F.when(number, F.substr(value, F.lit(2)).try_cast("double"))).alias("numbers"),
+        entries(~number, value).alias("texts"))
+
+
 def property_rule_counts(bronze_properties: DataFrame, bronze_categories: DataFrame) -> DataFrame:
     """Lines failing each named rule, per input table, zeros included."""
     props = rule_failures(bronze_properties, PROPERTY_RULES).withColumn("table_name", F.lit("property_changes"))
@@ -201,6 +228,18 @@ FROM ({sql_common.ITEM_CATEGORIES_SQL}) i
 LEFT JOIN ({sql_common.CLEAN_CATEGORIES_SQL}) c ON i.categoryid = c.categoryid
 """
 
+_NUMBER = "regexp_full_match(value, 'n-?[0-9]+(\\.[0-9]+)?')"
+_CODED = "property NOT IN ('categoryid', 'available') AND value IS NOT NULL"
+
+ITEM_PROFILES_SQL = f"""
+SELECT itemid, max({sql_common.strict_int_sql("value")}) FILTER (WHERE property = 'categoryid') AS categoryid,
+       max(CASE value WHEN '1' THEN true WHEN '0' THEN false END) FILTER (WHERE property = 'available') AS available,
+       map_from_entries(coalesce(list((property, TRY_CAST(value[2:] AS DOUBLE))) FILTER (WHERE {_CODED} AND {_NUMBER}), []))
+         AS numbers,
+       map_from_entries(coalesce(list((property, value)) FILTER (WHERE {_CODED} AND NOT {_NUMBER}), [])) AS texts
+FROM ({sql_common.CURRENT_PROPERTIES_SQL}) GROUP BY itemid
+"""
+
 PROPERTY_RULE_COUNTS_SQL = """
 SELECT 'property_changes' AS table_name, rule, failed_rows, total_rows FROM (
   SELECT count(*) FILTER (WHERE itemid IS NULL) AS valid_itemid,

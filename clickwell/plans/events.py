@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from clickwell.functions.parsing import (
     epoch_ms_to_timestamp,
-    is_json_object,
-    parse_payload,
+    only_element,
+    payload_elements,
     strict_int,
+    wrapped_payload_elements,
 )
 from clickwell.operators.dedup import dedup_by_key
 from clickwell.operators.ordered import with_row_number, with_running_max
@@ -40,8 +41,14 @@ def typed_events(bronze: DataFrame, keep: tuple[str, ...] = (), fenced: bool = F
     # keeps the projections apart because the parse is not a cheap expression).
     fence = [F.spark_partition_id().alias("_fence")] if fenced else []
     parsed = bronze.select(*keep, "approximateArrivalTimestamp", "ingestion_time",
-                           parse_payload("raw_payload").alias("_p"), *fence)
-    return parsed.select(*[c.alias("_fence") for c in [F.col("_fence")] if fenced],
+                           payload_elements("raw_payload").alias("_e"), *fence)
+    kept = [*(["_fence"] if fenced else []), *keep, "approximateArrivalTimestamp", "ingestion_time"]
+    return _typed(parsed.select(*kept, only_element("_e").alias("_p")), kept[:-2])
+
+
+def _typed(parsed: DataFrame, keep: list[str]) -> DataFrame:
+    """Typed columns from the payload struct ``_p``."""
+    return parsed.select(
         *keep,
         F.col("_p.timestamp").alias("timestamp"),
         strict_int(F.col("_p.visitorid")).alias("visitorid"),
@@ -90,8 +97,15 @@ def clean_events(bronze: DataFrame, rules: dict[str, str] = EVENT_RULES,
 # --- feed quality ---------------------------------------------------------
 
 def _checked(bronze: DataFrame) -> DataFrame:
-    typed = typed_events(bronze, keep=("raw_payload", "partitionKey", "sequenceNumber"))
-    return typed.withColumn("_object", is_json_object("raw_payload"))
+    """Typed records with ``_object``: whether the body is one JSON object."""
+    keep = ["raw_payload", "partitionKey", "sequenceNumber"]
+    parsed = bronze.select(*keep, "approximateArrivalTimestamp", "ingestion_time",
+                           payload_elements("raw_payload").alias("_e"),
+                           F.json_object_keys("raw_payload").isNotNull().alias("_keys"),
+                           F.spark_partition_id().alias("_fence"))
+    whole = F.coalesce(F.col("_keys") & only_element("_e").isNotNull(), F.lit(False)).alias("_object")
+    kept = [*keep, "approximateArrivalTimestamp", "ingestion_time", "_fence"]
+    return _typed(parsed.select(*kept, whole, only_element("_e").alias("_p")), [*keep, "_object", "_fence"])
 
 
 def event_rule_counts(bronze: DataFrame) -> DataFrame:
@@ -126,10 +140,48 @@ def quarantine_events(bronze: DataFrame) -> DataFrame:
     """Every record the event rules reject, with the first reason (works on
     batch and stream input)."""
     t = _checked(bronze).withColumn("reason", rejection_reason())
-    return t.where(F.col("reason").isNotNull()).select(
+    # reading ``_fence`` keeps the filter above the parse (see ``valid_events``)
+    return t.where(F.col("reason").isNotNull() & (F.col("_fence") >= 0)).select(
         "raw_payload", "partitionKey", "sequenceNumber", "approximateArrivalTimestamp", "reason")
 
 
+#: Letters that a repaired event name may differ in: case, and underscores.
+_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ_", "abcdefghijklmnopqrstuvwxyz"
+
+
+def repaired_events(quarantined: DataFrame) -> DataFrame:
+    """Clean-event rows from rejected records whose fault has one obvious correction.
+
+    A body that is an array of exactly one object counts as that object; an id
+    may end in a point and zeros (``12.0`` is 12); event names may differ in
+    case and underscores.  Everything else is typed as in ``clean_events``, and
+    a record counts when it then passes the event rules.  One row per event,
+    the earliest-arriving copy; ``ingestion_time`` is the time of the repair.
+    """
+    parsed = quarantined.select(
+        "approximateArrivalTimestamp", F.current_timestamp().alias("ingestion_time"),
+        payload_elements("raw_payload").alias("_e"), wrapped_payload_elements("raw_payload").alias("_w"),
+        F.json_object_keys("raw_payload").isNotNull().alias("_keys"), F.spark_partition_id().alias("_fence"))
+    payload = F.when(F.col("_keys"), only_element("_e")).otherwise(only_element(only_element("_w")))
+    parsed = parsed.select("approximateArrivalTimestamp", "ingestion_time", "_fence", payload.alias("_p"))
+
+    def whole(name: str) -> F.Column:
+        return F.regexp_replace(f"_p.{name}", r"^(\s*[+-]?[0-9]+)\.0+(\s*)$", "$1$2").alias(name)
+
+    ids = [whole(name) for name in ("visitorid", "itemid", "transactionid")]
+    fields = F.struct("_p.timestamp", F.translate("_p.event", _UPPER, _LOWER).alias("event"), *ids)
+    typed = _typed(parsed.select("approximateArrivalTimestamp", "ingestion_time", "_fence", fields.alias("_p")), ["_fence"])
+    valid = typed.where(passes_all(EVENT_RULES) & (F.col("_fence") >= 0)).drop("_fence")
+    return dedup_by_key(valid, EVENT_KEY, prefer=("approximateArrivalTimestamp",))
+
+
+def not_among(rows: DataFrame, clean: DataFrame) -> DataFrame:
+    """``rows`` whose event key ``clean`` does not hold, NULL times equal."""
+    known = clean.select(*[F.col(c).alias(f"_{c}") for c in EVENT_KEY])
+    same = [F.col(c) == F.col(f"_{c}") for c in EVENT_KEY if c != "event_time"]
+    return rows.join(known, [*same, F.col("event_time").eqNullSafe(F.col("_event_time"))], "left_anti")
+
+
 def late_events(bronze: DataFrame, delay_minutes: int = 10, partitions: int | None = None) -> DataFrame:
     """Valid events at or behind the watermark implied by arrival order.
 

@@ -32,11 +32,11 @@ def _norm(v):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
-    if isinstance(v, dict):
-        return tuple(_norm(x) for x in v.values())
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
+        v = v.asDict()
+    if isinstance(v, dict):  # a struct or a map; the order of entries means nothing
+        return tuple(sorted((k, str(_norm(x))) for k, x in v.items()))
+    if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
 
