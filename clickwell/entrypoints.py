@@ -11,12 +11,14 @@ cluster's ``spark.checkpoint.dir`` and return the table they wrote.
 from __future__ import annotations
 
 import functools
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickwell import schemas
 from clickwell.plans import behaviour, catalog, events, history, models, serving
-from clickwell.sources import raw, versions
+from clickwell.sources import fs, raw, versions
+from clickwell.sources.catalog_tables import publish
 from clickwell.sources.workspace import Workspace
 from clickwell.streaming import jobs, live
 
@@ -55,21 +57,42 @@ def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.property_history(raw.bronze_properties(spark, tables_dir))
 
 
+def _shop(spark: SparkSession, tables_dir: str) -> Workspace:
+    """The workspace that holds the stored tables of these inputs, as long as the application runs.
+
+    Changed inputs have a workspace of their own, so a report never reads
+    tables that were built from other data."""
+    inputs = [fs.fingerprint(spark, raw.table_path(tables_dir, name)) for name in
+              ("event_records", "property_changes", "category_edges")]
+    key = hashlib.sha256(repr((tables_dir, inputs)).encode()).hexdigest()[:16]
+    return Workspace.under_checkpoint_dir(spark, f"shop-{spark.sparkContext.applicationId}-{key}")
+
+
+def _stored(rows: DataFrame, root: str, cluster_by: list[str] | None = None) -> DataFrame:
+    """Overwrite the table at ``root`` and return its rows."""
+    versions.write_version(rows, root, cluster_by=cluster_by)
+    return versions.read_current(rows.sparkSession, root)
+
+
 # --- catalog -------------------------------------------------------------------
 
 @in_utc
 def clean_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _categories(spark, tables_dir)
+    return _stored(_categories(spark, tables_dir), _shop(spark, tables_dir).silver_categories)
 
 
 @in_utc
 def current_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _current(spark, tables_dir)
+    return _stored(_current(spark, tables_dir), _shop(spark, tables_dir).silver_properties)
+
+
+def _products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.product_dimension(_current(spark, tables_dir), _categories(spark, tables_dir))
 
 
 @in_utc
 def product_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog.product_dimension(_current(spark, tables_dir), _categories(spark, tables_dir))
+    return _stored(_products(spark, tables_dir), _shop(spark, tables_dir).gold_products)
 
 
 @in_utc
@@ -133,11 +156,6 @@ def event_rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.event_rule_counts(raw.bronze_events(spark, tables_dir))
 
 
-@in_utc
-def quarantine_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return events.quarantine_events(raw.bronze_events(spark, tables_dir))
-
-
 @in_utc
 def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.late_events(raw.bronze_events(spark, tables_dir))
@@ -162,29 +180,44 @@ def shard_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @in_utc
 def sales_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return serving.sales_funnel(_clean(spark, tables_dir))
+    funnel = serving.sales_funnel(_clean(spark, tables_dir))
+    return _stored(funnel, _shop(spark, tables_dir).serving_funnel, ["funnel_stage"]).orderBy("funnel_stage")
 
 
 @in_utc
 def product_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     cats = _categories(spark, tables_dir)
     products = catalog.product_dimension(_current(spark, tables_dir), cats)
-    return serving.product_leaderboard(_clean(spark, tables_dir), products, cats)
+    board = serving.product_leaderboard(_clean(spark, tables_dir), products, cats)
+    return _stored(board, _shop(spark, tables_dir).serving_leaderboard, ["categoryid"])
+
+
+def _dashboard(spark: SparkSession, tables_dir: str, table: str, build, query: str) -> DataFrame:
+    """Run a dashboard query on a published table, which ``build`` writes if it was not stored yet."""
+    ws = _shop(spark, tables_dir)
+    # versions of a snapshot, or batches of an append table
+    if not any("=" in name for name in fs.list_names(spark, getattr(ws, table))):
+        build(spark, tables_dir)
+    publish(spark, ws)
+    return spark.sql(query)
 
 
 @in_utc
 def report_funnel_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return serving.report_funnel_items(serving.sales_funnel(_clean(spark, tables_dir)))
+    return _dashboard(spark, tables_dir, "serving_funnel", sales_funnel, serving.DASHBOARD_FUNNEL_ITEMS)
 
 
 @in_utc
 def report_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return serving.report_leaderboard(product_leaderboard(spark, tables_dir))
+    return _dashboard(spark, tables_dir, "serving_leaderboard", product_leaderboard, serving.DASHBOARD_LEADERBOARD)
 
 
 @in_utc
 def report_activity_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return serving.report_activity_totals(serving.user_activity(_clean_once(spark, tables_dir)))
+    def build(spark: SparkSession, tables_dir: str) -> None:
+        jobs.user_activity(spark, _speed(spark, tables_dir, _shop(spark, tables_dir)))
+
+    return _dashboard(spark, tables_dir, "serving_activity", build, serving.DASHBOARD_ACTIVITY_TOTALS)
 
 
 @in_utc
@@ -416,8 +449,8 @@ def _records(tables_dir: str) -> str:
     return raw.table_path(tables_dir, "event_records")
 
 
-def _speed(spark: SparkSession, tables_dir: str) -> Workspace:
-    ws = _workspace(spark)
+def _speed(spark: SparkSession, tables_dir: str, ws: Workspace | None = None) -> Workspace:
+    ws = ws or _workspace(spark)
     jobs.ingest_events(spark, _records(tables_dir), ws)
     jobs.clean_events(spark, ws)
     return ws
@@ -464,6 +497,38 @@ def backfill_clean_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.backfill_clean_events(spark, ws)
 
 
+@in_utc
+def live_item_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _speed(spark, tables_dir)
+    jobs.item_performance(spark, ws)
+    jobs.refresh_item_totals(spark, ws)
+    return jobs.live_item_totals(spark, ws)
+
+
+@in_utc
+def quarantine_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _workspace(spark)
+    jobs.ingest_events(spark, _records(tables_dir), ws)
+    live.run_quarantine(spark, ws)
+    return jobs.read_table(spark, ws.table("bronze", "quarantine_events"), schemas.QUARANTINE_SCHEMA)
+
+
+@in_utc
+def replay_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _speed(spark, tables_dir)
+    live.run_quarantine(spark, ws)
+    return jobs.replay_quarantine(spark, ws)
+
+
+@in_utc
+def stream_shard_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _workspace(spark)
+    live.run_shard_load(spark, _records(tables_dir), ws)
+    closed = jobs.read_batches(spark, live.live_table(ws, "shard_load"),
+                               "shardId string, arrival_hour timestamp, records bigint, bytes bigint")
+    return closed.select("shardId", "arrival_hour", "records", "bytes")
+
+
 @in_utc
 def sliding_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = _speed(spark, tables_dir)
@@ -495,7 +560,7 @@ def running_event_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 @in_utc
 def stream_enriched_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = _speed(spark, tables_dir)
-    products = product_dimension(spark, tables_dir)
+    products = _products(spark, tables_dir)
     live.run_enriched_events(spark, ws, products)
     return jobs.read_table(spark, live.live_table(ws, "enriched_events"), schemas.ENRICHED_EVENT_SCHEMA)
 

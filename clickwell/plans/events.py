@@ -372,6 +372,12 @@ FROM (SELECT shardId, date_trunc('hour', timezone('UTC', approximateArrivalTimes
 GROUP BY shardId, arrival_hour
 """
 
+STREAM_SHARD_LOAD_SQL = f"""
+SELECT shardId, arrival_hour, records, bytes FROM ({SHARD_LOAD_SQL})
+WHERE arrival_hour + INTERVAL 1 HOUR
+      <= (SELECT timezone('UTC', max(approximateArrivalTimestamp)) - INTERVAL 10 MINUTE FROM event_records)
+"""
+
 INGEST_EVENTS_SQL = """
 SELECT decode(data) AS raw_payload, partitionKey, sequenceNumber,
        timezone('UTC', approximateArrivalTimestamp) AS approximateArrivalTimestamp,

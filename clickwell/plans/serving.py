@@ -106,6 +106,28 @@ def product_leaderboard(clean: DataFrame, products: DataFrame, categories: DataF
     return ranked.select(*LEADERBOARD_COLUMNS)
 
 
+def item_totals(clean: DataFrame, cut: int) -> DataFrame:
+    """Interactions and purchases of each item before ``cut`` (epoch microseconds)."""
+    return clean.where(F.unix_micros("event_time") < cut).groupBy("itemid").agg(
+        F.count(F.lit(1)).alias("interactions"), F.count_if(_is("transaction")).alias("purchases"))
+
+
+def live_item_totals(batch: DataFrame, windows: DataFrame, cut: int) -> DataFrame:
+    """Totals up to ``cut`` and the item windows that start at or after it, side by side and added up.
+
+    A cut falls between two windows, so no event counts in both parts."""
+    zero = F.lit(0).cast("long")
+    before = batch.select("itemid", F.col("interactions").alias("bi"), F.col("purchases").alias("bp"),
+                          zero.alias("li"), zero.alias("lp"))
+    since = windows.where(F.unix_micros("window.start") >= cut).select(
+        "itemid", zero.alias("bi"), zero.alias("bp"), F.col("realtime_interactions").alias("li"),
+        F.col("realtime_purchases").alias("lp"))
+    return before.unionByName(since).groupBy("itemid").agg(
+        F.sum("bi").alias("batch_interactions"), F.sum("bp").alias("batch_purchases"),
+        F.sum("li").alias("live_interactions"), F.sum("lp").alias("live_purchases"),
+        F.sum(F.col("bi") + F.col("li")).alias("interactions"), F.sum(F.col("bp") + F.col("lp")).alias("purchases"))
+
+
 def report_funnel_items(funnel: DataFrame) -> DataFrame:
     """Pie data: summed distinct items per event type."""
     return funnel.groupBy("event").agg(F.sum("unique_items").cast("long").alias("sum_unique_items")) \
@@ -447,6 +469,20 @@ SELECT {{'start': ws, 'end': ws + INTERVAL 5 MINUTE}} AS window, itemid, realtim
 FROM w WHERE ws + INTERVAL 5 MINUTE <= (SELECT max(event_time) FROM c) - INTERVAL 15 MINUTE
 """
 
+LIVE_ITEM_TOTALS_SQL = f"""
+WITH c AS (SELECT itemid, event, event_time FROM ({_CLEAN}) WHERE event_time IS NOT NULL),
+t AS (SELECT date_trunc('day', max(event_time) - INTERVAL 21 HOUR) + INTERVAL 21 HOUR AS cut FROM c),
+b AS (SELECT itemid, count(*) AS bi, count(*) FILTER (WHERE event = 'transaction') AS bp
+      FROM c, t WHERE event_time < cut GROUP BY itemid),
+l AS (SELECT itemid, sum(realtime_interactions) AS li, sum(realtime_purchases) AS lp
+      FROM ({ITEM_PERFORMANCE_SQL}) w, t WHERE w."window".start >= cut GROUP BY itemid)
+SELECT itemid, coalesce(bi, 0) AS batch_interactions, coalesce(bp, 0) AS batch_purchases,
+       CAST(coalesce(li, 0) AS BIGINT) AS live_interactions, CAST(coalesce(lp, 0) AS BIGINT) AS live_purchases,
+       CAST(coalesce(bi, 0) + coalesce(li, 0) AS BIGINT) AS interactions,
+       CAST(coalesce(bp, 0) + coalesce(lp, 0) AS BIGINT) AS purchases
+FROM b FULL JOIN l USING (itemid)
+"""
+
 EXACT_USER_ACTIVITY_SQL = f"""
 SELECT {_BUCKET} AS window_start, {_BUCKET} + INTERVAL 5 MINUTE AS window_end, event,
        count(*) AS event_count, count(DISTINCT visitorid) AS unique_visitors, count(DISTINCT itemid) AS unique_items

@@ -23,6 +23,14 @@ CLEAN_EVENT_SCHEMA = T.StructType([
     T.StructField("event_time", T.TimestampType()),
 ])
 
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("raw_payload", T.StringType()),
+    T.StructField("partitionKey", T.StringType()),
+    T.StructField("sequenceNumber", T.StringType()),
+    T.StructField("approximateArrivalTimestamp", T.TimestampType()),
+    T.StructField("reason", T.StringType()),
+])
+
 BRONZE_PROPERTY_SCHEMA = T.StructType([
     T.StructField("timestamp", T.LongType()),
     T.StructField("itemid", T.IntegerType()),

@@ -46,3 +46,6 @@ TRAFFIC_DELAY = "10 minutes"
 
 # Inactivity gap that ends a visitor session.
 SESSION_GAP_SECONDS = 30 * 60
+
+# UTC hour of the daily refresh (06:00 in Seoul).
+REFRESH_HOUR = 21

@@ -34,6 +34,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
+def fingerprint(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and time of change of the file ``path``, or of each file directly under it."""
+    fs, p = _fs_path(spark, path)
+    return sorted((st.getPath().getName(), st.getLen(), st.getModificationTime()) for st in fs.listStatus(p))
+
+
 def parent_and_name(path: str) -> tuple[str, str]:
     path = path.rstrip("/")
     cut = path.rfind("/")

@@ -90,3 +90,7 @@ class Workspace:
     @property
     def serving_activity(self) -> str:
         return self.table("serving", "user_activity_aggregates")
+
+    @property
+    def serving_item_totals(self) -> str:
+        return self.table("serving", "item_totals")

@@ -20,6 +20,7 @@ job running.
 
 from __future__ import annotations
 
+import json
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +34,11 @@ from clickwell.schemas import (
     BRONZE_EVENT_SCHEMA,
     BRONZE_PROPERTY_SCHEMA,
     CLEAN_EVENT_SCHEMA,
+    CURRENT_PROPERTY_SCHEMA,
+    ITEM_PERFORMANCE_SCHEMA,
+    QUARANTINE_SCHEMA,
 )
-from clickwell.settings import ITEM_DELAY, TRAFFIC_DELAY
+from clickwell.settings import ITEM_DELAY, REFRESH_HOUR, TRAFFIC_DELAY
 from clickwell.sources import fs, versions
 from clickwell.sources.raw import to_bronze_events
 from clickwell.sources.streams import (
@@ -187,8 +191,10 @@ def upsert_properties(spark: SparkSession, ws: Workspace, trigger: dict = CAUGHT
     return start_query(w, trigger)
 
 
-def current_properties_table(spark: SparkSession, ws: Workspace) -> DataFrame | None:
-    return versions.read_current(spark, ws.silver_properties)
+def current_properties_table(spark: SparkSession, ws: Workspace) -> DataFrame:
+    """Current properties as stored, empty before the first delivery."""
+    current = versions.read_current(spark, ws.silver_properties)
+    return spark.createDataFrame([], CURRENT_PROPERTY_SCHEMA) if current is None else current
 
 
 def refresh_catalog(spark: SparkSession, property_landing: str, category_landing: str,
@@ -209,9 +215,7 @@ def refresh_catalog(spark: SparkSession, property_landing: str, category_landing
     cats_v = versions.current_version(spark, ws.silver_categories)
     dim_in = f"silver_properties={props_v};silver_categories={cats_v}"
     if not versions.is_current_for(spark, ws.gold_products, dim_in):
-        current = versions.read_current(spark, ws.silver_properties)
-        if current is None:
-            current = spark.createDataFrame([], "timestamp bigint, itemid int, property string, value string")
+        current = current_properties_table(spark, ws)
         cats = versions.read_current(spark, ws.silver_categories)
         versions.write_version(catalog.product_dimension(current, cats), ws.gold_products, inputs=dim_in)
     return versions.read_current(spark, ws.gold_products)
@@ -250,33 +254,78 @@ def run_event_streams(spark: SparkSession, records: str, ws: Workspace, trigger:
             item_performance(spark, ws, trigger)]
 
 
+def last_batch(spark: SparkSession, path: str) -> int:
+    """Id of the newest batch a streaming file sink has committed to a table, -1 if none."""
+    ids = [n.split(".")[0] for n in fs.list_names(spark, f"{path}/_spark_metadata")]
+    return max((int(n) for n in ids if n.isdigit()), default=-1)
+
+
+def _rebuilt(ws: Workspace) -> str:
+    return ws.table("silver", "transform_events_rebuilt")
+
+
+def _replayed(ws: Workspace) -> str:
+    return ws.table("silver", "transform_events_replayed")
+
+
 def clean_event_table(spark: SparkSession, ws: Workspace) -> DataFrame:
-    """The silver event table as readers see it.
+    """The silver event table as readers see it: streamed rows and replayed ones.
 
     After a rebuild (``backfill_clean_events``) it is the newest rebuilt
-    snapshot plus the streamed rows loaded after that snapshot's last bronze
-    row; before any rebuild it is the streamed table."""
-    streamed = read_table(spark, ws.silver_events, CLEAN_EVENT_SCHEMA)
-    rebuilt = versions.read_current(spark, ws.table("silver", "transform_events_rebuilt"))
-    if rebuilt is None:
-        return streamed
-    covered = rebuilt.agg(F.max("ingestion_time")).scalar()
-    return rebuilt.unionByName(streamed.where(F.col("ingestion_time") > covered))
+    snapshot plus what its stored position does not cover."""
+    table = read_table(spark, ws.silver_events, CLEAN_EVENT_SCHEMA)
+    version, replays = versions.current_version(spark, _rebuilt(ws)), -1
+    if version is not None:
+        position = json.loads(versions.inputs_of(spark, _rebuilt(ws), version))
+        later = table.where(F.unix_micros("ingestion_time") > position["loaded_until"])
+        table, replays = versions.read_current(spark, _rebuilt(ws)).unionByName(later), position["replays"]
+    for number in versions.complete_versions(spark, _replayed(ws)):
+        if number > replays:
+            table = table.unionByName(spark.read.parquet(versions.version_path(_replayed(ws), number)))
+    return table
 
 
 def backfill_clean_events(spark: SparkSession, ws: Workspace) -> DataFrame:
     """Rebuild clean events in one batch from all bronze rows.
 
-    The rebuild becomes visible atomically as a new snapshot version; the
-    streamed rows it covers (bronze rows loaded up to its newest load time)
-    are hidden from ``clean_event_table`` so no row appears twice, and the
-    stream continues with the rows loaded after it."""
-    bronze = read_table(spark, ws.bronze_events, BRONZE_EVENT_SCHEMA)
-    root = ws.table("silver", "transform_events_rebuilt")
-    versions.write_version(events.clean_events(bronze), root)
+    The rebuild becomes visible atomically as a new snapshot version.  The
+    position it covers is stored with it: the last bronze batch, that batch's
+    load time, and the last replay of repaired records.  Streamed rows follow
+    from there, so none appears twice or is missed, whatever rows were valid."""
+    while True:  # a batch that is committed while the files are listed belongs to the next look
+        batch = last_batch(spark, ws.bronze_events)
+        bronze = read_table(spark, ws.bronze_events, BRONZE_EVENT_SCHEMA)
+        if last_batch(spark, ws.bronze_events) == batch:
+            break
+    clean = events.clean_events(bronze)
+    replays = versions.complete_versions(spark, _replayed(ws))
+    if replays:
+        repaired = spark.read.parquet(*[versions.version_path(_replayed(ws), n) for n in replays])
+        clean = clean.checkpoint()
+        clean = clean.unionByName(events.not_among(repaired, clean))
+    loaded = bronze.agg(F.unix_micros(F.max("ingestion_time"))).first()[0]
+    position = {"bronze_batch": batch, "loaded_until": -1 if loaded is None else loaded, "replays": max(replays, default=-1)}
+    versions.write_version(clean, _rebuilt(ws), inputs=json.dumps(position))
     return clean_event_table(spark, ws)
 
 
+def replay_quarantine(spark: SparkSession, ws: Workspace) -> DataFrame:
+    """Repair rejected records where the fault has one obvious correction, and add them to the clean events.
+
+    Returns the added rows.  Each run writes them as one version, which counts
+    once it is complete, so a run that broke off can be repeated.  Events that
+    the table holds already are not added again, and all rejected records stay
+    in quarantine."""
+    quarantine = ws.table("bronze", "quarantine_events")
+    seen = f"quarantine={last_batch(spark, quarantine)}"
+    if versions.is_current_for(spark, _replayed(ws), seen):
+        return spark.createDataFrame([], CLEAN_EVENT_SCHEMA)
+    rejected = read_table(spark, quarantine, QUARANTINE_SCHEMA)
+    added = events.not_among(events.repaired_events(rejected), clean_event_table(spark, ws)).select(*CLEAN_EVENT_SCHEMA.names)
+    version = versions.write_version(added, _replayed(ws), inputs=seen)
+    return spark.read.parquet(versions.version_path(_replayed(ws), version))
+
+
 # --- serving layer ---------------------------------------------------------------
 
 def user_activity(spark: SparkSession, ws: Workspace, trigger: dict = CAUGHT_UP,
@@ -299,7 +348,8 @@ def refresh_serving(spark: SparkSession, ws: Workspace) -> DataFrame:
     events and catalog, bring the traffic table up to date, then stop.
     Snapshots whose inputs are unchanged are left as they are."""
     events_in = f"silver_events={last_committed_batch(spark, ws.checkpoint('clean_events'))};" \
-                f"rebuilt={versions.current_version(spark, ws.table('silver', 'transform_events_rebuilt'))}"
+                f"rebuilt={versions.current_version(spark, _rebuilt(ws))};" \
+                f"replayed={versions.current_version(spark, _replayed(ws))}"
     clean = clean_event_table(spark, ws)
     if not versions.is_current_for(spark, ws.serving_funnel, events_in):
         versions.write_version(serving.sales_funnel(clean), ws.serving_funnel,
@@ -315,6 +365,28 @@ def refresh_serving(spark: SparkSession, ws: Workspace) -> DataFrame:
     return versions.read_current(spark, ws.serving_funnel).orderBy("funnel_stage")
 
 
+def refresh_item_totals(spark: SparkSession, ws: Workspace, hour: int = REFRESH_HOUR) -> int:
+    """Store the totals of every item up to the last daily cut, together with that cut.
+
+    The cut is the latest ``hour`` (UTC) that the clean events have reached;
+    returned in epoch microseconds.  Totals that have this cut are kept."""
+    clean = clean_event_table(spark, ws)
+    newest = clean.agg(F.unix_micros(F.max("event_time"))).first()[0] or 0
+    day, offset = 24 * 3600 * 10**6, hour * 3600 * 10**6
+    cut = (newest - offset) // day * day + offset
+    if not versions.is_current_for(spark, ws.serving_item_totals, f"cut={cut}"):
+        versions.write_version(serving.item_totals(clean, cut), ws.serving_item_totals, inputs=f"cut={cut}")
+    return cut
+
+
+def live_item_totals(spark: SparkSession, ws: Workspace) -> DataFrame:
+    """Stored item totals merged with the five-minute windows that closed since their cut."""
+    version = versions.current_version(spark, ws.serving_item_totals)
+    cut = int(versions.inputs_of(spark, ws.serving_item_totals, version).removeprefix("cut="))
+    windows = read_table(spark, ws.gold_item_performance, ITEM_PERFORMANCE_SCHEMA)
+    return serving.live_item_totals(versions.read_current(spark, ws.serving_item_totals), windows, cut)
+
+
 def daily_refresh(spark: SparkSession, property_landing: str, category_landing: str,
                   ws: Workspace) -> DataFrame:
     """The daily job: catalog refresh, then (only if it succeeded) serving refresh.

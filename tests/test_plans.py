@@ -5,6 +5,8 @@ happen before the shuffle, and per-visitor scans are windowed per key range."""
 from __future__ import annotations
 
 from clickwell import entrypoints as ep
+from clickwell.plans import catalog, events, serving
+from clickwell.sources import raw
 
 
 def _plan(df) -> str:
@@ -12,12 +14,15 @@ def _plan(df) -> str:
 
 
 def test_property_filter_reaches_the_scan(spark, sf0001):
-    plan = _plan(ep.product_dimension(spark, sf0001))
+    plan = _plan(catalog.product_dimension(catalog.current_properties(raw.bronze_properties(spark, sf0001)),
+                                           catalog.clean_categories(raw.bronze_categories(spark, sf0001))))
     assert "EqualTo(property,categoryid)" in plan
 
 
 def test_payload_is_parsed_once_and_columns_are_pruned(spark, sf0001):
-    plan = _plan(ep.sales_funnel(spark, sf0001))
+    bronze = raw.bronze_events(spark, sf0001)
+    assert _plan(events.quarantine_events(bronze)).count("from_json(") == 1
+    plan = _plan(serving.sales_funnel(events.clean_events(bronze)))
     assert plan.count("from_json(") == 1
     assert "ReadSchema: struct<data:binary>" in plan          # only the body is read
 

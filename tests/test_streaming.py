@@ -152,6 +152,44 @@ def test_backfill_replaces_and_stream_continues(spark):
     assert _minutes(jobs.clean_event_table(spark, ws)) == [1, 2, 3, 30]
 
 
+def test_rebuild_without_valid_rows_hides_nothing_later(spark):
+    ws = Workspace.under_checkpoint_dir(spark)
+    folder = ws.landing("records")
+    records(spark, ["not json"]).coalesce(1).write.mode("append").parquet(folder)
+    jobs.ingest_events(spark, folder, ws)
+    assert jobs.backfill_clean_events(spark, ws).count() == 0
+    _deliver(spark, folder, [5], 1)
+    jobs.ingest_events(spark, folder, ws)
+    jobs.clean_events(spark, ws)
+    assert _minutes(jobs.clean_event_table(spark, ws)) == [5]
+
+
+def test_repaired_records_are_added_once(spark):
+    ws = Workspace.under_checkpoint_dir(spark)
+    folder = ws.landing("records")
+    good = payload(BASE_MS)
+    bodies = [good, f"[{good}]",                                       # an event that is there already
+              f" [ {payload(BASE_MS + 60000)} ] ", f"[{good}, {good}]", f"[[{good}]]", f"[{good}] x", "[]", "[1]", "",
+              payload(BASE_MS + 120000, visitor="7.00", item=9.0), payload(BASE_MS + 120000, visitor="7", item="9.0"),
+              payload(BASE_MS + 180000, event="Add_To_Cart"), payload(BASE_MS + 240000, event="search"),
+              payload(BASE_MS + 240000, visitor="7.5"), payload(BASE_MS + 240000, visitor=None),
+              payload(None, visitor="8.0", event="VIEW")]
+    records(spark, bodies).coalesce(1).write.mode("append").parquet(folder)
+    jobs.ingest_events(spark, folder, ws)
+    jobs.clean_events(spark, ws)
+    live.run_quarantine(spark, ws)
+    added = {(r.visitorid, r.itemid, r.event, r.timestamp) for r in jobs.replay_quarantine(spark, ws).collect()}
+    assert added == {(1, 10, "view", BASE_MS + 60000), (7, 9, "view", BASE_MS + 120000),
+                     (1, 10, "addtocart", BASE_MS + 180000), (8, 10, "view", None)}
+    assert jobs.replay_quarantine(spark, ws).count() == 0 and jobs.clean_event_table(spark, ws).count() == 5
+    _deliver(spark, folder, [50], 100)
+    jobs.ingest_events(spark, folder, ws)
+    jobs.clean_events(spark, ws)
+    live.run_quarantine(spark, ws)
+    assert jobs.replay_quarantine(spark, ws).count() == 0
+    assert jobs.clean_event_table(spark, ws).count() == 6 == jobs.backfill_clean_events(spark, ws).count()
+
+
 def test_rule_failures_are_reported_per_batch(spark):
     ws = Workspace.under_checkpoint_dir(spark)
     folder = ws.landing("records")
@@ -189,6 +227,31 @@ def test_dashboard_reads_published_tables(spark, sf0001):
         jobs.read_table(spark, ws.silver_events, CLEAN_EVENT_SCHEMA).count()
 
 
+def test_published_tables_move_without_a_gap(spark, sf0001):
+    from clickwell.sources.catalog_tables import publish, table_overview
+    empty, ws = Workspace.under_checkpoint_dir(spark), Workspace.under_checkpoint_dir(spark)
+    assert {(r.comment != "", r.rows) for r in table_overview(spark, publish(spark, empty)).collect()} == {(True, 0)}
+    versions.write_version(ep.sales_funnel(spark, sf0001), ws.serving_funnel)
+    names = publish(spark, ws)
+    held = spark.table("serving.sales_funnel_summary")     # a reader that started before the next version
+    versions.write_version(ep.sales_funnel(spark, sf0001).limit(1), ws.serving_funnel)
+    assert publish(spark, ws) == names and len(names) == 11
+    assert held.count() == 3 and spark.table("serving.sales_funnel_summary").count() == 1
+
+
+def test_stored_tables_feed_the_reports(spark, sf0001):
+    shop = ep._shop(spark, sf0001)
+    for job, root in ((ep.clean_categories, shop.silver_categories), (ep.current_properties, shop.silver_properties),
+                      (ep.product_dimension, shop.gold_products), (ep.sales_funnel, shop.serving_funnel),
+                      (ep.product_leaderboard, shop.serving_leaderboard)):
+        rows = job(spark, sf0001).count()
+        assert rows > 0 and versions.read_current(spark, root).count() == rows
+    before = [versions.current_version(spark, root) for root in (shop.serving_funnel, shop.serving_leaderboard)]
+    assert ep.report_funnel_items(spark, sf0001).count() == 3
+    assert ep.report_leaderboard(spark, sf0001).count() == rows
+    assert before == [versions.current_version(spark, root) for root in (shop.serving_funnel, shop.serving_leaderboard)]
+
+
 def test_streamed_shard_load_and_quarantine(spark, sf0001):
     ws = Workspace.under_checkpoint_dir(spark)
     path = raw.table_path(sf0001, "event_records")
