@@ -156,6 +156,11 @@ def event_rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.event_rule_counts(raw.bronze_events(spark, tables_dir))
 
 
+@in_utc
+def payload_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.payload_fields(raw.bronze_events(spark, tables_dir))
+
+
 @in_utc
 def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.late_events(raw.bronze_events(spark, tables_dir))
@@ -437,6 +442,11 @@ def unavailable_item_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.unavailable_item_views(_clean(spark, tables_dir), _history(spark, tables_dir))
 
 
+@in_utc
+def restock_reminders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.restock_reminders(_clean_once(spark, tables_dir), _history(spark, tables_dir))
+
+
 # --- streaming jobs ----------------------------------------------------------------
 # Each call runs the jobs until caught up in a fresh workspace under the
 # cluster's spark.checkpoint.dir and returns the table they wrote.
@@ -557,6 +567,13 @@ def running_event_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.read_current(spark, live.live_table(ws, "running_event_totals"))
 
 
+@in_utc
+def recently_viewed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _speed(spark, tables_dir)
+    live.run_recently_viewed(spark, ws)
+    return versions.read_current(spark, live.live_table(ws, "recently_viewed"))
+
+
 @in_utc
 def stream_enriched_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = _speed(spark, tables_dir)

@@ -128,6 +128,24 @@ def event_rule_counts(bronze: DataFrame) -> DataFrame:
     )
 
 
+def payload_fields(bronze: DataFrame) -> DataFrame:
+    """Fields that event bodies carry on each UTC arrival day, with their JSON types and share of the day's objects.
+
+    Names are not known in advance, so each body is read as a variant and its
+    members become rows; they are counted map-side before the shuffle."""
+    objects = _checked(bronze).where(F.col("_object") & (F.col("_fence") >= 0)).select(
+        F.to_date("approximateArrivalTimestamp").alias("arrival_date"), F.try_parse_json("raw_payload").alias("body"))
+    members = objects.lateralJoin(bronze.sparkSession.tvf.variant_explode(F.col("body").outer()))
+    kind = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
+    json_type = F.when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean").when(kind == "VOID", "null") \
+        .when(kind == "OBJECT", "object").when(kind == "ARRAY", "array").otherwise("number")
+    counts = members.groupBy("arrival_date", F.col("key").alias("field"), json_type.alias("json_type")) \
+        .agg(F.count(F.lit(1)).alias("records"))
+    days = objects.groupBy(F.col("arrival_date").alias("_day")).agg(F.count(F.lit(1)).alias("_all"))
+    return counts.join(days, F.col("arrival_date") == F.col("_day")).select(
+        "arrival_date", "field", "json_type", "records", (F.col("records") / F.col("_all")).alias("share"))
+
+
 def rejection_reason() -> F.Column:
     """First failing check of a typed record, NULL when it is accepted."""
     return (F.when(~F.col("_object"), F.lit("unparsed"))
@@ -228,7 +246,8 @@ def duplicate_records(records: DataFrame) -> DataFrame:
         .groupBy("shardId", "arrival_date").agg(
             F.sum(F.when(F.col("arrival_date") == F.col("_first_date"), F.col("_n") - 1)
                   .otherwise(F.col("_n"))).alias("redelivered"))
-    # first distinct record per body, by (arrival, sequenceNumber)
+    # first distinct record per body, by (arrival, sequenceNumber); a digest stands for the body
+    distinct = distinct.withColumn("data", F.sha2("data", 256))
     first_of_body = distinct.groupBy("data").agg(
         F.min(F.struct("arrival", "sequenceNumber", "shardId")).alias("_b"))
     tagged = distinct.join(first_of_body, "data").withColumn(
@@ -316,6 +335,18 @@ WHERE j IS NULL OR visitorid IS NULL OR itemid IS NULL OR event IS NULL
    OR event NOT IN ('view', 'addtocart', 'transaction')
 """
 
+PAYLOAD_FIELDS_SQL = f"""
+WITH o AS (SELECT CAST(approximateArrivalTimestamp AS DATE) AS arrival_date, j FROM ({sql_common.TYPED_EVENTS_SQL})
+           WHERE j IS NOT NULL),
+n AS (SELECT arrival_date, count(*) AS total FROM o GROUP BY 1),
+m AS (SELECT arrival_date, field, json_type(j, '/' || replace(replace(field, '~', '~0'), '/', '~1')) AS t
+      FROM (SELECT arrival_date, j, unnest(json_keys(j)) AS field FROM o))
+SELECT arrival_date, field, CASE t WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+                                   WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type,
+       count(*) AS records, CAST(count(*) AS DOUBLE) / max(total) AS share
+FROM m JOIN n USING (arrival_date) GROUP BY 1, 2, 3
+"""
+
 LATE_EVENTS_SQL = f"""
 SELECT visitorid, itemid, event, event_time, approximateArrivalTimestamp, watermark,
        (epoch_us(watermark) - epoch_us(event_time)) // 1000 AS lateness_ms

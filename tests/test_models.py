@@ -23,6 +23,16 @@ def test_propensity_ranks_buyers_first(spark, sf001):
         assert auc >= 0.6
 
 
+def test_propensity_without_history_is_a_base_rate(spark):
+    start = dt.datetime(2024, 5, 1)
+    rows = [(1, 5, "addtocart", start), (1, 5, "transaction", start), (2, 5, "addtocart", start),
+            (2, 5, "view", start + dt.timedelta(days=8))]
+    clean = spark.createDataFrame(rows, "visitorid int, itemid int, event string, event_time timestamp")
+    scored = models.purchase_propensity(clean).collect()
+    assert {r.probability for r in scored} == {0.5} and all(r.label == 0 for r in scored)
+    assert models.purchase_propensity(clean.limit(0)).collect() == []
+
+
 def test_segments_cover_every_visitor_once(spark, sf001):
     seg = ep.visitor_segments(spark, sf001)
     summary = ep.visitor_summary(spark, sf001)
