@@ -266,21 +266,21 @@ def train_on(docs: DataFrame, labels: DataFrame) -> Network:
     return train([r["text"] for r in rows], [r["toxic"] for r in rows])
 
 
-def score_toxicity(docs: DataFrame, network: Network) -> DataFrame:
-    """``docs`` with ``score`` (0 to 1, the probability of being toxic) from all overlapping windows of ``text``.
+def score_toxicity(docs: DataFrame, network: Network, name: str = "score") -> DataFrame:
+    """``docs`` with the column ``name`` (0 to 1, the probability of being toxic) from all overlapping windows of ``text``.
 
     Null and empty texts are scored as a window without words.  Other columns
     pass through.
     """
     shared = docs.sparkSession.sparkContext.broadcast(network)
-    fields = [f for f in docs.schema.fields if f.name != "score"]
+    fields = [f for f in docs.schema.fields if f.name != name]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_slices(batch.column("text")):
                 part = batch.slice(texts.rows.start, len(texts.rows))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(shared.value.probability(texts), pa.float64())], names=[*part.schema.names, "score"])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(shared.value.probability(texts), pa.float64())], names=[*part.schema.names, name])
 
-    names = [f"`{f.name}`" for f in fields]
-    schema = ", ".join(f"{name} {f.dataType.simpleString()}" for name, f in zip(names, fields, strict=True))
-    return docs.select(*names).mapInArrow(run, f"{schema}, score double")
+    columns = [f"`{f.name}`" for f in fields]
+    schema = ", ".join(f"{column} {f.dataType.simpleString()}" for column, f in zip(columns, fields, strict=True))
+    return docs.select(*columns).mapInArrow(run, f"{schema}, `{name}` double")

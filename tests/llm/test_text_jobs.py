@@ -69,6 +69,25 @@ def test_secrets_are_found_and_redacted(spark):
     assert clean[0] == "[assign]' x" and clean[5] == "see [random] here" and clean[7] is None
 
 
+NAMES = """electroencephalograph2 release-notes-version-3-2-1 getUserAccountBalanceById2 2024-05-13-meeting-notes-final
+IMG_20240513_142233_Burst com/example/service/v2/Impl covid19-vaccination-statistics windows-server-2019-datacenter
+iso-8859-1-encoding-table linux-headers-5-15-0-generic Donaudampfschifffahrt1234 chapter10section4paragraph2
+MAX_BUFFER_SIZE_IN_BYTES_64 intercontinental-ballistic-7""".split()
+
+
+def test_ordinary_names_are_no_secrets(spark):
+    rng = random.Random(9)
+    keys = ["".join(rng.choice(secrets.ENCODINGS[e]) for _ in range(n)) for e, n in (("base64", 40), ("base64url", 32), ("base36", 32)) for _ in range(100)]
+    names = NAMES * 10 + [secrets.ordinary_name(rng) for _ in range(1000)]
+    texts = [f"see {x} here" for x in names + keys]
+    found = {r.doc_id for r in secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect() if r.spans}
+    assert not found & set(range(len(NAMES) * 10))
+    assert len([i for i in found if i < len(names)]) <= 5  # about one in a hundred of what is reported
+    assert len([i for i in found if i >= len(names)]) >= 0.95 * len(keys)
+    alone = secrets.redact_secrets(spark.createDataFrame(list(enumerate(NAMES)), "doc_id long, text string"))
+    assert sorted(r.text for r in alone.collect()) == sorted(NAMES)
+
+
 def test_network_gradients_match_differences():
     rng, net = np.random.default_rng(1), toxicity.Network()
     net.weights = {k: v.astype(np.float64) for k, v in net.weights.items()}
