@@ -20,47 +20,51 @@ from clickwell.llm.secrets import redact_secrets
 from clickwell.llm.toxicity import score_toxicity, train_on
 
 
+#: Columns that stages add and drop again, apart from any that documents may have.
+KEY, SCORE = "corpus_row_key", "corpus_toxicity_score"
+
+
 def _folder(spark: SparkSession, name: str) -> str:
     """A new path below the shared checkpoint folder."""
     return f"{spark.sparkContext.getCheckpointDir() or spark.conf.get('spark.checkpoint.dir')}/{name}-{uuid.uuid4()}"
 
 
 def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique ``row_key``, as ids can be null or repeated; written, so that each read has the same keys."""
+    """``docs`` with a unique ``KEY``, as ids can be null or repeated; written, so that each read has the same keys."""
     path = _folder(spark, "numbered")
-    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    docs.withColumn(KEY, F.monotonically_increasing_id()).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def _by_key(rows: DataFrame) -> DataFrame:
     """Texts of numbered rows, with their key for an id."""
-    return rows.select(F.col("row_key").alias("doc_id"), "text")
+    return rows.select(F.col(KEY).alias("doc_id"), "text")
 
 
 def _only(rows: DataFrame, kept: DataFrame) -> DataFrame:
     """Numbered rows whose key is among ``kept``, without the key."""
-    return rows.join(kept.select("row_key"), "row_key", "left_semi").drop("row_key")
+    return rows.join(kept.select(KEY), KEY, "left_semi").drop(KEY)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that are more likely harmless than toxic."""
     network = train_on(docs, table(spark, tables_dir, "labels"))
-    return score_toxicity(docs, network).where("score < 0.5").drop("score")
+    return score_toxicity(docs, network, SCORE).where(F.col(SCORE) < 0.5).drop(SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One row of each group that shares at least 80% of its five-word shingles: that with the smallest id, null first."""
     rows = _numbered(spark, docs)
-    groups = near_duplicates(_by_key(rows)).select(F.col("doc_id").alias("row_key"), "component_id")
-    first = groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first"))
-    return _only(rows, first.select("first.row_key"))
+    groups = near_duplicates(_by_key(rows)).select(F.col("doc_id").alias(KEY), "component_id")
+    first = groups.join(rows.select(KEY, "doc_id"), KEY).groupBy("component_id").agg(F.min(F.struct("doc_id", KEY)).alias("first"))
+    return _only(rows, first.select(f"first.{KEY}"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Rows without passages of the benchmark."""
     rows = _numbered(spark, docs)
     clean = find_contamination(_by_key(rows), table(spark, tables_dir, "benchmark")).where("n_hit = 0")
-    return _only(rows, clean.select(F.col("doc_id").alias("row_key")))
+    return _only(rows, clean.select(F.col("doc_id").alias(KEY)))
 
 
 def redact(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
