@@ -31,7 +31,7 @@ SAMPLE = 1000
 #: Longest text, in characters, that is used for training.
 LONGEST = 50_000
 #: Windows that are scored at once.
-BATCH = 1024
+BATCH = 4096
 
 
 def held_out(doc_id: Column) -> Column:
@@ -168,27 +168,35 @@ class Network:
         vectors = self.embed(windows.words, windows.trigrams, windows.starts)
         sides = []
         for side, order, part in (("right", range(WINDOW), slice(0, u)), ("left", range(WINDOW - 1, -1, -1), slice(u, None))):
-            inputs = vectors @ w[f"{side}_in"] + w[f"{side}_bias"]
-            gates = [(np.ascontiguousarray(inputs[:, i : i + u]), np.ascontiguousarray(w[f"{side}_state"][:, i : i + u])) for i in (0, u, 2 * u)]
-            sides.append((order, gates, np.stack([w["attention"][part], w["out"][part]], axis=1)))
+            inputs, state = (vectors @ w[f"{side}_in"] + w[f"{side}_bias"]).T.copy(), w[f"{side}_state"].T.copy()
+            inputs[: 2 * u] *= 0.5  # a sigmoid is a hyperbolic tangent of half the input
+            state[: 2 * u] *= 0.5
+            sides.append((order, inputs, state, np.stack([w["attention"][part], w["out"][part]])))
         for i in range(0, len(out), BATCH):
             words = np.ascontiguousarray(windows.table(slice(i, i + BATCH)).T)
-            read = np.zeros((WINDOW, words.shape[1], 2), dtype=np.float32)
-            for order, ((z_in, z_state), (r_in, r_state), (new_in, new_state)), reader in sides:
-                h = np.zeros((words.shape[1], u), dtype=np.float32)
+            n = words.shape[1]
+            read = np.zeros((WINDOW, 2, n), dtype=np.float32)
+            x, s = np.empty((3 * u, n), dtype=np.float32), np.empty((3 * u, n), dtype=np.float32)
+            for order, inputs, state, reader in sides:
+                h = np.zeros((u, n), dtype=np.float32)
                 for t in order:
-                    z = _sigmoid(z_in[words[t]] + h @ z_state)
-                    new = _sigmoid(r_in[words[t]] + h @ r_state)
-                    new *= h @ new_state
-                    new += new_in[words[t]]
+                    np.take(inputs, words[t], axis=1, out=x, mode="wrap")  # -1, no word, is the last column
+                    np.matmul(state, h, out=s)
+                    gates, new, candidate = x[: 2 * u], x[2 * u :], s[2 * u :]
+                    gates += s[: 2 * u]
+                    np.tanh(gates, out=gates)
+                    gates += 1
+                    gates *= 0.5
+                    candidate *= gates[u:]
+                    new += candidate
                     np.tanh(new, out=new)
                     h -= new
-                    h *= z
+                    h *= gates[:u]
                     h += new
-                    read[t] += h @ reader
-            weight = np.where(words >= 0, read[:, :, 0], np.float32(-30))
+                    read[t] += reader @ h
+            weight = np.where(words >= 0, read[:, 0], np.float32(-30))
             weight = np.exp(weight - weight.max(axis=0))
-            out[i : i + BATCH] = (weight * read[:, :, 1]).sum(axis=0) / weight.sum(axis=0) + w["bias"]
+            out[i : i + BATCH] = (weight * read[:, 1]).sum(axis=0) / weight.sum(axis=0) + w["bias"]
         return out
 
     def worst(self, texts: Texts) -> np.ndarray:
