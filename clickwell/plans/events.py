@@ -208,7 +208,9 @@ def late_events(bronze: DataFrame, delay_minutes: int = 10, partitions: int | No
     over the whole feed in arrival order, computed as a range-partitioned scan
     so no single task sees the whole feed.
     """
-    valid = valid_events(bronze).where(F.col("event_time").isNotNull())
+    # range partitioning reads its input twice; parse the bodies only once
+    valid = valid_events(bronze).where(F.col("event_time").isNotNull()).select(
+        "visitorid", "itemid", "event", "event_time", "approximateArrivalTimestamp").checkpoint()
     scanned = with_running_max(valid, [], "approximateArrivalTimestamp", "event_time", "_seen",
                                strictly_before=True, partitions=partitions)
     wm = F.col("_seen") - F.expr(f"INTERVAL {int(delay_minutes)} MINUTES")
