@@ -1,9 +1,10 @@
-"""Interpolated modified Kneser-Ney models over the bytes of texts.
+"""Interpolated modified Kneser-Ney models over the words of texts.
 
-An n-gram of a few bytes is kept as one integer, byte after byte, so the
-vocabulary is the same 256 symbols for every model and nothing is unknown.
-Spark counts the n-grams and smooths them by joins with the counts of their
-contexts and of the next shorter order.
+A word is a run without ASCII white space, with A-Z in lower case.  Its hash
+gives one of about two million symbols, which all models share, so nothing is
+unknown; rare words may share a symbol.  An n-gram of up to three words is one
+integer.  Spark counts the n-grams and smooths them by joins with the counts
+of their contexts and of the next shorter order.
 
 No task holds a whole model.  Texts are dealt to buckets of a few megabytes,
 and a join brings each bucket the losses of just those n-grams that its texts
@@ -16,24 +17,32 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickwell.llm.textarrays import Texts, text_slices
+from clickwell.llm.textarrays import SPACED, Texts, text_slices
 
 #: Bytes of text in a bucket, on average, and those whose n-grams are counted at once.
-BUCKET_BYTES, COUNTED_BYTES = 32 << 20, 4 << 20
+BUCKET_BYTES, COUNTED_BYTES = 16 << 20, 4 << 20
+#: Bits of a word's symbol; symbol 0 stands before a text begins.
+WORD_BITS = 21
+
+
+def symbols(hashes: np.ndarray) -> np.ndarray:
+    """Symbols of words from their 64-bit hashes, never 0."""
+    return np.maximum(hashes >> np.uint64(64 - WORD_BITS), np.uint64(1)).astype(np.int64)
 
 
 def grams(texts: Texts, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each byte, with null bytes before a text begins, and each byte's document."""
-    row = np.repeat(np.arange(len(texts.rows)), np.diff(texts.offsets))
-    place = np.arange(len(texts.data)) - texts.offsets[row]
-    out = texts.data.astype(np.int64)
+    """The n-gram that ends at each word, and each word's document."""
+    words = texts.words(SPACED, lower=True)
+    symbol, row = symbols(words.hashes()), words.document()
+    place = np.arange(len(symbol)) - words.offsets[row]
+    out = symbol.copy()
     for back in range(1, order):
         before = np.zeros(len(out), dtype=np.int64)
-        before[back:] = texts.data[:-back] if back < len(out) else 0
-        out |= np.where(place >= back, before, 0) << (8 * back)
+        before[back:] = symbol[:-back]
+        out |= np.where(place >= back, before, 0) << (WORD_BITS * back)
     return out, row
 
 
@@ -76,15 +85,19 @@ def count_in_buckets(texts: DataFrame, order: int) -> DataFrame:
     return texts.select("bucket", "text").groupBy("bucket").applyInArrow(count, "bucket long, gram long, n long")
 
 
+def _last_words(size: int) -> Column:
+    return F.col("gram").bitwiseAND((1 << (WORD_BITS * size)) - 1)
+
+
 def kneser_ney(counts: DataFrame, order: int) -> DataFrame:
-    """(``gram``, ``p``): smoothed probability of the last byte of each n-gram after its others.
+    """(``gram``, ``p``): smoothed probability of the last word of each n-gram after its others.
 
     ``counts`` (``gram``, ``n``) has each n-gram once.  A count of 0 asks for
     the probability of an n-gram that the model has not seen.
     """
     levels = [counts.select("gram", "n").checkpoint()]
     for size in range(order - 1, 0, -1):  # shorter grams count the different bytes before them
-        levels.append(levels[-1].groupBy(F.col("gram").bitwiseAND((1 << (8 * size)) - 1).alias("gram")).agg(F.count_if(F.col("n") > 0).alias("n")).checkpoint())
+        levels.append(levels[-1].groupBy(_last_words(size).alias("gram")).agg(F.count_if(F.col("n") > 0).alias("n")).checkpoint())
     shorter = None
     for size, level in zip(range(1, order + 1), reversed(levels), strict=True):
         few = level.agg(*(F.count_if(F.col("n") == i).alias(f"n{i}") for i in (1, 2, 3, 4))).first()
@@ -93,14 +106,14 @@ def kneser_ney(counts: DataFrame, order: int) -> DataFrame:
         # discounts of grams seen once, twice and more often, kept between 0 and what was seen
         cut = [min(max(x, 0.1), i - 0.05) for i, x in ((1, 1 - 2 * share * n2 / n1), (2, 2 - 3 * share * n3 / n2), (3, 3 - 4 * share * n4 / n3))]
         discount = F.when(F.col("n") == 0, 0.0).when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
-        level = level.select("gram", "n", discount.alias("cut"), F.shiftright("gram", 8).alias("context"))
+        level = level.select("gram", "n", discount.alias("cut"), F.shiftright("gram", WORD_BITS).alias("context"))
         # an unseen context leaves all weight to the next shorter order
         contexts = level.groupBy("context").agg(F.sum("n").alias("all"), F.coalesce(F.try_divide(F.sum("cut"), F.sum("n")), F.lit(1.0)).alias("rest"))
         joined = level.join(contexts, "context")
         if shorter is None:
-            lower = F.lit(1 / 256)
+            lower = F.lit(2.0**-WORD_BITS)
         else:
-            joined = joined.withColumn("tail", F.col("gram").bitwiseAND((1 << (8 * (size - 1))) - 1)).join(shorter.select(F.col("gram").alias("tail"), F.col("p").alias("lower")), "tail")
+            joined = joined.withColumn("tail", _last_words(size - 1)).join(shorter.select(F.col("gram").alias("tail"), F.col("p").alias("lower")), "tail")
             lower = F.col("lower")
         own = F.coalesce(F.try_divide(F.col("n") - F.col("cut"), F.col("all")), F.lit(0.0))
         shorter = joined.select("gram", (own + F.col("rest") * lower).alias("p")).checkpoint()
@@ -108,10 +121,10 @@ def kneser_ney(counts: DataFrame, order: int) -> DataFrame:
 
 
 def mean_losses(docs: DataFrame, corpora: dict[str, DataFrame], order: int) -> DataFrame:
-    """``doc_id`` and ``n_bytes`` of each row of ``docs``, and the mean bits for a byte under a model of each corpus.
+    """``doc_id`` and ``n_words`` of each row of ``docs``, and the mean bits for a word under a model of each corpus.
 
     ``corpora`` maps column names to frames with ``text``; all their texts are
-    counted.  Null and empty texts have null losses.
+    counted.  Texts without words have null losses.
     """
     names, texts = list(corpora), in_buckets(docs)
     present = count_in_buckets(texts, order).checkpoint()
@@ -132,16 +145,16 @@ def mean_losses(docs: DataFrame, corpora: dict[str, DataFrame], order: int) -> D
         out = []
         for batch in texts.to_batches():
             for part in text_slices(batch.column("text")):
-                size = np.diff(part.offsets)
                 gram, row = grams(part, order)
+                size = np.bincount(row, minlength=len(part.rows))
                 at = np.searchsorted(known, gram)
-                columns = {"doc_id": batch.column("doc_id").slice(part.rows.start, len(part.rows)), "n_bytes": pa.array(size, pa.int64())}
+                columns = {"doc_id": batch.column("doc_id").slice(part.rows.start, len(part.rows)), "n_words": pa.array(size, pa.int64())}
                 for name, values in bits.items():
                     total = np.bincount(row, values[at], len(size))
                     columns[name] = pa.array(total / np.maximum(size, 1), pa.float64(), mask=size == 0)
                 out.append(pa.record_batch(columns))
         return pa.Table.from_batches(out, schema=result)
 
-    result = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), *((name, pa.float64()) for name in names)])
+    result = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), *((name, pa.float64()) for name in names)])
     fields = "".join(f", {name} double" for name in names)
-    return texts.groupBy("bucket").cogroup(losses.groupBy("bucket")).applyInArrow(score, f"doc_id long, n_bytes long{fields}")
+    return texts.groupBy("bucket").cogroup(losses.groupBy("bucket")).applyInArrow(score, f"doc_id long, n_words long{fields}")

@@ -9,8 +9,10 @@ from clickwell.llm.ngrams import mean_losses
 
 #: Share of a language's trusted documents that its threshold keeps.
 KEEP = 0.98
-#: Bytes in an n-gram of all models.
-ORDER = 4
+#: Words in an n-gram of all models.
+ORDER = 3
+#: One in so many trusted documents sets the thresholds; the model counts the others.
+SET_ASIDE = 5
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -21,17 +23,21 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def classify_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``, ``lang``): its perplexity under a model of trusted text.
 
-    Returns ``doc_id``, ``lang``, ``perplexity`` (for a byte), ``threshold``
-    (the 98% quantile of the trusted documents of the language, or of all if it
-    has none) and ``kept``.  Null and empty texts have no perplexity and are
-    not kept.  Without any trusted text all others are kept.
+    Returns ``doc_id``, ``lang``, ``perplexity`` (for a word), ``threshold``
+    and ``kept``.  The threshold is the 98% quantile of the language's trusted
+    documents that the model has not counted, chosen by a hash of their text;
+    without any, that of such documents of all languages, and without these no
+    limit.  Texts without words have no perplexity and are not kept.  Equal
+    rows get equal results.
     """
-    scored = mean_losses(docs, {"bits": trusted_documents(docs, labels)}, ORDER).select("doc_id", F.pow(F.lit(2.0), "bits").alias("perplexity")).checkpoint()
+    aside = F.pmod(F.xxhash64("text"), F.lit(SET_ASIDE)) == 0
+    trusted = trusted_documents(docs, labels)
+    scored = mean_losses(docs, {"bits": trusted.where(~aside)}, ORDER).select("doc_id", F.pow(F.lit(2.0), "bits").alias("perplexity")).checkpoint()
     known = docs.select("doc_id", "lang").where("doc_id is not null").groupBy("doc_id").agg(F.min("lang").alias("lang"))
     scored = scored.join(known, "doc_id", "left")
-    trusted = trusted_documents(scored, labels)
-    limits = trusted.groupBy(F.col("lang").alias("language")).agg(F.percentile_approx("perplexity", KEEP, 10000).alias("own"))
-    overall = trusted.agg(F.percentile_approx("perplexity", KEEP, 10000).alias("overall"))
+    unseen = scored.join(trusted.where(aside).select("doc_id"), "doc_id", "left_semi")
+    limits = unseen.groupBy(F.col("lang").alias("language")).agg(F.percentile_approx("perplexity", KEEP, 10000).alias("own"))
+    overall = unseen.agg(F.percentile_approx("perplexity", KEEP, 10000).alias("overall"))
     limit = F.coalesce("own", F.lit(overall.first()["overall"]).cast("double"), F.lit(float("inf")))
     joined = scored.join(limits, F.col("lang").eqNullSafe(F.col("language")), "left")
     return joined.select("doc_id", "lang", "perplexity", limit.alias("threshold"), F.coalesce(F.col("perplexity") <= limit, F.lit(False)).alias("kept"))
@@ -42,9 +48,9 @@ def compare_with_target(docs: DataFrame, target: DataFrame) -> DataFrame:
 
     Both models have the same order and vocabulary; one is counted on all texts
     of ``target``, the other on all of ``docs``.  Returns ``doc_id``,
-    ``n_bytes``, ``target_bits`` and ``background_bits`` (for a byte), and
-    ``score``, their difference: the lower, the more like the target.  Null and
-    empty texts have null scores.
+    ``n_words``, ``target_bits`` and ``background_bits`` (for a word), and
+    ``score``, their difference: the lower, the more like the target.  Texts
+    without words have null scores.  Equal rows get equal results.
     """
     scored = mean_losses(docs, {"target_bits": target, "background_bits": docs}, ORDER)
     return scored.withColumn("score", F.col("target_bits") - F.col("background_bits"))

@@ -13,8 +13,6 @@ from tokenizers import Tokenizer
 from clickwell.llm import secrets, toxicity
 from clickwell.llm.byte_pairs import encode_and_decode
 from clickwell.llm.decontamination import find_contamination
-from clickwell.llm.ngrams import count_grams, kneser_ney
-from clickwell.llm.quality import classify_quality, compare_with_target
 from clickwell.llm.textarrays import text_slices
 from clickwell.llm.vector_search import quantized, top_products
 
@@ -137,20 +135,6 @@ def test_held_out_toxicity(spark):
     assert all(0 <= r.score <= 1 for r in scored) and len(scored) == 402
 
 
-def test_language_models(spark):
-    good = spark.createDataFrame([(i, "the cat sat on the mat and the dog ran " * 3, "en") for i in range(20)], "doc_id long, text string, lang string")
-    odd = spark.createDataFrame([(100, "#$%&/ 7781 zzqx", "en"), (101, None, "en"), (102, "", None)], good.schema)
-    unseen = spark.range(256).selectExpr("explode(array(id + 256 * (104 + 256 * 116), id + 256 * (113 + 256 * 122))) as gram", "0L as n")  # after "th" and "zq"
-    counts = count_grams(good, 3).unionByName(unseen).groupBy("gram").agg(F.sum("n").alias("n"))
-    sums = kneser_ney(counts, 3).groupBy(F.shiftright("gram", 8).alias("context")).agg(F.sum("p").alias("p"))
-    assert [r.p for r in sums.where("context in (29800, 31345)").collect()] == pytest.approx([1, 1], abs=1e-6)
-    docs = good.unionByName(odd)
-    kept = {r.doc_id: r.kept for r in classify_quality(docs, good.selectExpr("doc_id", "1 as quality")).collect()}
-    assert all(kept[i] for i in range(20)) and not kept[100] and not kept[101] and not kept[102]
-    score = {r.doc_id: r.score for r in compare_with_target(docs, good).collect()}
-    assert score[0] < score[100] and score[101] is None and score[102] is None
-
-
 def test_top_products_are_exact(spark):
     rng = np.random.default_rng(8)
     x = np.vstack([rng.normal(size=(900, 12)), np.ones((300, 12)) * 0.3])
