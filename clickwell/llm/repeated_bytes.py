@@ -33,6 +33,8 @@ ANCHOR = 24
 CHUNK_BYTES = 6 << 20
 #: Stretches of text that are compared whole at once; those with one anchor stay together.
 TOGETHER = 5000
+#: Windows of such stretches that are compared at once; equal ones stay together.
+COMPARED = 500_000
 
 _SENT = "bucket long, shared binary, lengths binary, rests binary, lefts binary, befores binary, keys binary, places binary, known_keys binary, known_places binary, known_lengths binary"
 _RESULT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary()), ("kept_sha256", pa.string())])
@@ -255,35 +257,45 @@ def _later_copies(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray,
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
+def _window_hashes(whole: list[bytes], length: int) -> np.ndarray:
+    """Hash of each window of each stretch, one stretch after the other."""
+    windows = np.array([len(x) - length + 1 for x in whole])
+    before = np.repeat(np.arange(len(whole)) * (length - 1), windows)  # the last bytes of a stretch begin no window
+    return byte_hash(np.frombuffer(b"".join(whole), dtype=np.uint8)).windows(length)[np.arange(len(before)) + before]
+
+
 def _compare(whole: list[bytes], key: np.ndarray, begins: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Marks the windows of these stretches that also start earlier; ``begins`` has the places where they begin."""
-    data = np.frombuffer(b"".join(whole), dtype=np.uint8)
-    size = np.array([len(x) for x in whole])
-    begin = np.cumsum(size) - size
-    windows = size - length + 1
-    row = np.repeat(np.arange(len(size)), windows)
-    step = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
-    hashes = byte_hash(data).windows(length)[begin[row] + step]
-    # the anchor's offset in the window need not be compared: equal windows have the same
-    start = begins[row] + step
-    offset = start & ex.OFFSET_MASK
+    """Marks the windows of these stretches that also start earlier; ``begins`` has the places where they begin.
+
+    A common string brings very many stretches here.  Only a hash and a
+    position are held for each of their windows; all else is worked out for
+    one range of hashes after another.
+    """
+    bounds = np.cumsum([0, *(len(x) - length + 1 for x in whole)])
+    hashes = np.concatenate([_window_hashes(whole[i : i + TOGETHER], length) for i in range(0, len(whole), TOGETHER)])
     order = np.argsort(hashes)
-    new = np.ones(len(order), dtype=bool)
-    new[1:] = np.diff(hashes[order]) != 0
-    group = np.cumsum(new) - 1
-    heads = np.flatnonzero(new)
-    ids = key[row][order]
-    least_id = np.minimum.reduceat(ids, heads)
-    least_offset = np.minimum.reduceat(np.where(ids == least_id[group], offset[order], np.iinfo(np.int64).max), heads)
+    hashes = hashes[order]
+    cuts = np.unique(np.searchsorted(hashes, hashes[::COMPARED])).tolist()
     later = np.zeros(len(order), dtype=bool)
-    later[order] = (ids != least_id[group]) | (offset[order] != least_offset[group])
+    for a, b in zip(cuts, [*cuts[1:], len(order)], strict=True):
+        # the anchor's offset in the window need not be compared: equal windows have the same
+        window = order[a:b]
+        row = np.searchsorted(bounds, window, "right") - 1
+        ids, offset = key[row], (begins[row] + window - bounds[row]) & ex.OFFSET_MASK
+        new = np.ones(b - a, dtype=bool)
+        new[1:] = hashes[a + 1 : b] != hashes[a : b - 1]
+        group, heads = np.cumsum(new) - 1, np.flatnonzero(new)
+        least_id = np.minimum.reduceat(ids, heads)[group]
+        least_offset = np.minimum.reduceat(np.where(ids == least_id, offset, np.iinfo(np.int64).max), heads)[group]
+        later[window] = (ids != least_id) | (offset != least_offset)
     # windows that follow each other in one stretch merge into one mark
-    first = later.copy()
-    first[1:] &= ~(later[:-1] & (row[1:] == row[:-1]))
-    last = later.copy()
-    last[:-1] &= ~(later[1:] & (row[1:] == row[:-1]))
-    lengths = start[last] - start[first] + length
-    return key[row][first], start[first], lengths
+    first, last = later.copy(), later.copy()
+    first[1:] &= ~later[:-1]
+    last[:-1] &= ~later[1:]
+    first[bounds[:-1]], last[bounds[1:] - 1] = later[bounds[:-1]], later[bounds[1:] - 1]
+    first, last = np.flatnonzero(first), np.flatnonzero(last)
+    row = np.searchsorted(bounds, first, "right") - 1
+    return key[row], begins[row] + first - bounds[row], last - first + length
 
 
 def _cut(batch: pa.RecordBatch, marks: ex.Marks, keep_bytes: bool) -> Iterator[pa.RecordBatch]:

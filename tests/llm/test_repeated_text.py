@@ -39,9 +39,10 @@ def docs(spark):
     return spark.createDataFrame(corpus(), "doc_id long, text string, bucket string").repartition(5)
 
 
-def test_strings_seen_earlier_are_removed(docs):
+def without_earlier_strings(rows):
+    """Sizes, removed bytes, removed runs and what is left, from a set of all strings seen."""
     seen, want = set(), {}
-    for i, text, _ in corpus():
+    for i, text, _ in rows:
         data = (text or "").encode()
         gone = bytearray(len(data))
         for k in range(len(data) - 99):
@@ -50,11 +51,27 @@ def test_strings_seen_earlier_are_removed(docs):
             seen.add(data[k : k + 100])
         spans = len([x for x in bytes(gone).split(b"\0") if x])
         want[i] = (len(data), sum(gone), spans, bytes(b for b, g in zip(data, gone, strict=True) if not g))
+    return want
+
+
+def test_strings_seen_earlier_are_removed(docs):
+    want = without_earlier_strings(corpus())
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeated_strings(docs).collect()}
     assert got == want
     assert sum(x[1] for x in want.values()) > 1000
 
 
+def test_a_short_string_that_thousands_of_documents_share(spark):
+    rng = random.Random(8)
+    line = "".join(rng.choice("abcdefgh ") for _ in range(60))
+    ends = ["".join(rng.choice("xyz") for _ in range(60)) for _ in range(3000)]
+    rows = [(i, f"{rng.random():.15f}{rng.random():.15f}{line}{rng.choice(ends)}", None) for i in range(9000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, bucket string").repartition(3)
+    want = without_earlier_strings(rows)
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeated_strings(docs).collect()} == want
+    assert sum(x[1] > 0 for x in want.values()) > 5000
+
+
 def test_merged_runs_are_sorted_and_know_shared_prefixes():
     rng = random.Random(1)
     runs = [sorted("".join(rng.choice("ab") for _ in range(rng.randint(1, 9))).encode() for _ in range(n)) for n in (40, 0, 7, 25, 1)]
