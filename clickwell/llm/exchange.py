@@ -27,7 +27,7 @@ OFFSET_MASK = (1 << OFFSET_BITS) - 1
 NO_ID = -(1 << 63)
 
 _PRIME, _FACTOR = (1 << 31) - 1, 48271
-_ZSTD = pa.Codec("zstd", compression_level=1)
+_ZSTD = pa.Codec("zstd", compression_level=3)
 
 
 def pack(values: np.ndarray) -> bytes:

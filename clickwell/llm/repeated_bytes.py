@@ -30,11 +30,13 @@ from clickwell.llm.textarrays import byte_hash, least_in_windows, text_slices
 #: Length of the short string that makes an anchor.
 ANCHOR = 24
 #: Bytes of text whose anchors a task sorts together.
-CHUNK_BYTES = 6 << 20
+CHUNK_BYTES = 4 << 20
+#: Bytes of text whose anchors are searched at once; one longer document is taken alone.
+SEARCHED_BYTES = 1 << 18
 #: Stretches of text that are compared whole at once; those with one anchor stay together.
-TOGETHER = 5000
+TOGETHER = 2000
 #: Windows of such stretches that are compared at once; equal ones stay together.
-COMPARED = 500_000
+COMPARED = 200_000
 
 _SENT = "bucket long, shared binary, lengths binary, rests binary, lefts binary, befores binary, keys binary, places binary, known_keys binary, known_places binary, known_lengths binary"
 _RESULT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary()), ("kept_sha256", pa.string())])
@@ -64,7 +66,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, keep_bytes: bool
         waiting: list[tuple[np.ndarray, ...]] = []
         for batch in batches:
             key, tag = batch.column("key").to_numpy(), batch.column("tag").to_numpy()
-            for texts in text_slices(batch.column("text")):
+            for texts in text_slices(batch.column("text"), SEARCHED_BYTES):
                 waiting.append(_anchors(texts, key[texts.rows], tag[texts.rows], length, buckets))
                 if sum(x[-1] for x in waiting) >= CHUNK_BYTES:
                     yield _run([np.concatenate(x) for x in list(zip(*waiting, strict=True))[:-1]], length, buckets)
