@@ -58,9 +58,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, keep_bytes: bool
     """
     if length <= ANCHOR:
         raise ValueError(f"length must be over {ANCHOR}")
-    buckets = ex.bucket_count(docs.sparkSession)  # of suffixes; half as many of documents keep the marks' rows few
-    homes = buckets // 2
-    buckets *= 2
+    homes = ex.bucket_count(docs.sparkSession)  # of documents
+    buckets = 8 * homes  # of suffixes; a task unpacks a whole bucket, which takes ten times its size
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple[np.ndarray, ...]] = []
