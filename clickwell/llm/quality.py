@@ -51,6 +51,10 @@ def compare_with_target(docs: DataFrame, target: DataFrame) -> DataFrame:
     ``n_words``, ``target_bits`` and ``background_bits`` (for a word), and
     ``score``, their difference: the lower, the more like the target.  Texts
     without words have null scores.  Equal rows get equal results.
+
+    A model predicts texts that it has counted better than new ones.  All of
+    ``docs`` are in the background, so texts that are also in the target rank
+    ahead of others like them; compare scores within either group.
     """
     scored = mean_losses(docs, {"target_bits": target, "background_bits": docs}, ORDER)
     return scored.withColumn("score", F.col("target_bits") - F.col("background_bits"))
