@@ -65,6 +65,32 @@ def test_losses_equal_those_of_a_plain_model(spark):
                 assert row[name] is None
 
 
+def test_losses_do_not_depend_on_how_ngrams_are_dealt(spark, monkeypatch):
+    rng = random.Random(9)
+    rows = [(i, " ".join(f"w{int(rng.paretovariate(0.7))}" for _ in range(rng.randint(0, 80)))) for i in range(300)]
+    docs = spark.createDataFrame([*rows, (None, "w1 w2"), (3, "w1 w2 w3"), (900, None)], "doc_id long, text string")
+    corpora = {"other": docs.where("doc_id < 100"), "own": docs}
+
+    def losses():
+        return sorted((r.doc_id or -1, r.n_words, round(r.other or 0, 4), round(r.own or 0, 4)) for r in ngrams.mean_losses(docs, corpora, 3).collect())
+
+    expected = losses()
+    monkeypatch.setattr(ngrams, "BUCKET_UNIT", 500)
+    monkeypatch.setattr(ngrams, "SECTION", 700)
+    found = losses()
+    assert len(found) == 303
+    assert all(a[:2] == b[:2] and a[2:] == pytest.approx(b[2:], abs=2e-4) for a, b in zip(found, expected, strict=True))
+
+
+def test_ngrams_take_less_room_than_their_texts_when_sent(spark):
+    rng = random.Random(4)
+    texts = [" ".join(f"word{int(rng.paretovariate(0.8))}" for _ in range(400)) for _ in range(500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    codes = spark.sparkContext.broadcast(ngrams._codes(ngrams._count_symbols(docs)))
+    sent = ngrams._occurrences(docs, 3, codes, 4).selectExpr("sum(octet_length(grams) + octet_length(numbers))").first()[0]
+    assert sent < 0.8 * sum(map(len, texts))
+
+
 def test_quality_and_likeness_depend_on_the_order_of_words(spark):
     rng = random.Random(5)
     starts, ends = ["the cat sat", "a dog ran", "my horse stood", "one bird sang"], ["on the mat", "in the yard", "near a tree", "by the old house"]
