@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from clickwell.llm import ngrams
 from clickwell.llm.quality import classify_quality, compare_with_target
@@ -91,6 +92,23 @@ def test_ngrams_take_less_room_than_their_texts_when_sent(spark):
     assert sent < 0.8 * sum(map(len, texts))
 
 
+def test_tasks_hold_the_ngrams_of_little_text_at_once(spark, monkeypatch):
+    rng = random.Random(6)
+    rows = [(i, " ".join(f"w{rng.randint(1, 40)}" for _ in range(50))) for i in range(200)] + [(200, "w1 w2 " * 900), (201, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    marked = F.col("doc_id") % 3 == 0
+
+    def losses(corpus):
+        return {r.doc_id: r.bits or 0 for r in ngrams.mean_losses(docs, {"bits": corpus}, 3).collect()}
+
+    expected = losses(docs.where(marked))
+    monkeypatch.setattr(ngrams, "SENT_BYTES", 4000)
+    assert losses(marked) == pytest.approx(expected, abs=2e-4)
+    codes = spark.sparkContext.broadcast(ngrams._codes(ngrams._count_symbols(docs)))
+    words = [len(ngrams._unpack_grams(r.grams)) for r in ngrams._occurrences(docs, 3, codes, 1).where("grams is not null").collect()]
+    assert sum(words) == 200 * 50 + 1800 and sorted(words)[-2] <= 4000 / 3
+
+
 def test_quality_and_likeness_depend_on_the_order_of_words(spark):
     rng = random.Random(5)
     starts, ends = ["the cat sat", "a dog ran", "my horse stood", "one bird sang"], ["on the mat", "in the yard", "near a tree", "by the old house"]
