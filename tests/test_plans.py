@@ -4,9 +4,12 @@ happen before the shuffle, and per-visitor scans are windowed per key range."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from clickwell import entrypoints as ep
+from clickwell.operators import dedup
 from clickwell.plans import catalog, events, serving
-from clickwell.sources import raw
+from clickwell.sources import fs, raw
 
 
 def _plan(df) -> str:
@@ -36,3 +39,14 @@ def test_visitor_scans_are_windowed_per_key_range(spark, sf0001):
     plan = _plan(ep.visitor_sessions(spark, sf0001))
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows and all("_part" in line for line in windows)
+
+
+def test_large_inputs_are_deduplicated_by_more_tasks(spark, sf0001, monkeypatch):
+    bronze = raw.bronze_events(spark, sf0001).drop("ingestion_time").withColumn("ingestion_time", F.lit(None).cast("timestamp"))
+    few = events.clean_events(bronze)
+    size = fs.total_size(spark, bronze.inputFiles())
+    monkeypatch.setattr(dedup, "TASK_BYTES", size // 40)
+    many = events.clean_events(bronze)
+    assert _plan(many).count("Exchange") == 1
+    assert few.rdd.getNumPartitions() <= 8 and many.rdd.getNumPartitions() >= 40
+    assert few.count() == many.count() and few.exceptAll(many).isEmpty()
