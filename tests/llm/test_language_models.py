@@ -109,6 +109,12 @@ def test_tasks_hold_the_ngrams_of_little_text_at_once(spark, monkeypatch):
     assert sum(words) == 200 * 50 + 1800 and sorted(words)[-2] <= 4000 / 3
 
 
+def test_each_bucket_of_ngrams_has_a_task_of_its_own(spark):
+    sent = spark.range(64).select((F.col("id") % 16).cast("int").alias("bucket"))
+    tasks = ngrams._by_bucket(sent, 16).applyInArrow(lambda table: table.slice(0, 1), "bucket int").select(F.spark_partition_id()).collect()
+    assert len(tasks) == len(set(tasks)) == 16
+
+
 def test_quality_and_likeness_depend_on_the_order_of_words(spark):
     rng = random.Random(5)
     starts, ends = ["the cat sat", "a dog ran", "my horse stood", "one bird sang"], ["on the mat", "in the yard", "near a tree", "by the old house"]
