@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -115,6 +116,21 @@ def test_each_bucket_of_ngrams_has_a_task_of_its_own(spark):
     assert len(tasks) == len(set(tasks)) == 16
 
 
+def test_counting_for_a_model_leaves_no_shuffle_files(spark):
+    def files():
+        found = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {found.apply(i).getName() for i in range(found.size()) if found.apply(i).getName().startswith("shuffle_")}
+
+    before = files()
+    docs = spark.createDataFrame([(i, f"some words {i} of a text") for i in range(50)], "doc_id long, text string")
+    losses = ngrams.mean_losses(docs, {"bits": docs}, 3)
+    end = time.monotonic() + 20  # Spark removes them in the background
+    while files() - before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not files() - before
+    assert losses.count() == 50
+
+
 def test_quality_and_likeness_depend_on_the_order_of_words(spark):
     rng = random.Random(5)
     starts, ends = ["the cat sat", "a dog ran", "my horse stood", "one bird sang"], ["on the mat", "in the yard", "near a tree", "by the old house"]
